@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) of the catalog and account jobs."""
 
 from tagwise.plans.lexicon_sql import BOARD
-from tagwise.plans.profile_sql import PROFILE_CTES
+from tagwise.plans.profile_sql import PROFILE_CTES, profile_ctes
 from tagwise.plans.sql_common import POSTS, tokens_expr, with_ctes
 
 # Title tokens of every video and best-first ranking of matches.
@@ -77,3 +77,37 @@ SELECT user_id, recency_rank, post_id, ts, text FROM (
          cp.post_id, cp.ts, cp.text
   FROM cp WHERE cp.user_id IN (SELECT user_id FROM ra)
 ) WHERE recency_rank <= 10"""
+
+
+# Items with a string text of stored timeline pages whose body is a JSON
+# object with a 'data' array.
+TIMELINE = """
+pj AS (SELECT page_id, user_id, CASE WHEN json_valid(body) THEN body END::JSON AS j
+       FROM timeline_pages),
+pv AS (SELECT page_id, user_id, CAST(json_extract(j, '$.data') AS JSON[]) AS items FROM pj
+       WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.data') = 'ARRAY'),
+pi AS (SELECT page_id, user_id, unnest(items) AS item,
+              CAST(unnest(range(len(items))) AS INTEGER) AS item_pos FROM pv),
+titems AS (SELECT page_id, user_id, item_pos, json_extract_string(item, '$.id') AS item_id,
+                  json_extract_string(item, '$.text') AS text FROM pi
+           WHERE json_type(item, '$.text') = 'VARCHAR')"""
+
+TIMELINE_ITEMS = with_ctes(TIMELINE) + " SELECT page_id, user_id, item_pos, item_id, text FROM titems"
+
+_REQUEST_HISTORY = """
+rr AS (SELECT rn.request_id, a.user_id FROM rn JOIN accounts a ON lower(a.username) = rn.k
+       WHERE rn.k <> ''),
+hist AS (SELECT DISTINCT t.item_id AS post_id, t.user_id, t.text FROM titems t
+         WHERE t.user_id IN (SELECT user_id FROM ra))"""
+
+REQUEST_ITEMS = profile_ctes("hist", TIMELINE, RESOLVED, _REQUEST_HISTORY) + "," + ",".join(
+    [_VIDEO_TOKENS, _BOARD_KEYS, _hits("bk", "keyword")]
+) + """,
+items AS (
+  SELECT k.user_id,
+         CAST(row_number() OVER (PARTITION BY k.user_id ORDER BY k.tag_rank, h.hit_rank) AS INTEGER)
+           AS item_rank,
+         k.tag_rank, h.keyword, h.hit_rank, h.video_id, h.title
+  FROM kw k JOIN hits h ON h.keyword = k.tag)
+SELECT rr.request_id, i.user_id, i.item_rank, i.tag_rank, i.keyword, i.hit_rank, i.video_id, i.title
+FROM rr JOIN items i ON i.user_id = rr.user_id"""

@@ -1,0 +1,62 @@
+"""Loading, export, payload and stream jobs against their reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from tagwise.plans import catalog_jobs, catalog_sql, io_jobs, io_sql, lexicon_jobs
+from tagwise.streaming import jobs as stream_jobs
+from tagwise.streaming import stream_sql
+
+from conftest import assert_same_rows, data_dir, duck
+
+CASES = {
+    "load_posts": (io_jobs.load_posts, io_sql.CLEAN_POSTS),
+    "preview_posts": (io_jobs.preview_posts, io_sql.FIRST_POSTS),
+    "scan_posts_csv": (io_jobs.scan_posts_csv, io_sql.ALL_POSTS),
+    "scan_lexicon_csv": (io_jobs.scan_lexicon_csv, io_sql.LABELED_LEXICON),
+    "export_topic_matrix": (io_jobs.export_topic_matrix, io_sql.WIDE_TOPIC_MATRIX),
+    "export_lexicon_csv": (io_jobs.export_lexicon_csv, io_sql.LEXICON_ROWS),
+    "export_user_keywords": (io_jobs.export_user_keywords, io_sql.KEYWORD_LINES),
+    "export_video_titles": (io_jobs.export_video_titles, io_sql.TITLE_LINES),
+    "flatten_timelines": (io_jobs.flatten_timelines, catalog_sql.TIMELINE_ITEMS),
+    "recommend_videos_by_request": (
+        catalog_jobs.recommend_videos_by_request,
+        catalog_sql.REQUEST_ITEMS,
+    ),
+    "parse_statuses": (io_jobs.parse_statuses, stream_sql.PARSED_STATUSES),
+    "ingest_status_stream": (stream_jobs.ingest_status_stream, stream_sql.STATUS_ARCHIVE),
+    "stream_tag_keys": (stream_jobs.stream_tag_keys, stream_sql.STATUS_KEYS),
+    "filter_tracked_statuses": (stream_jobs.filter_tracked_statuses, stream_sql.TRACKED_STATUSES),
+    "stream_tag_words": (stream_jobs.stream_tag_words, stream_sql.STATUS_TAG_WORDS),
+    "stream_tag_word_counts": (
+        stream_jobs.stream_tag_word_counts,
+        stream_sql.WINDOW_TAG_WORD_COUNTS,
+    ),
+    "stream_split_words": (stream_jobs.stream_split_words, stream_sql.WINDOW_PIECES),
+    "top_stream_tags_per_window": (
+        stream_jobs.top_stream_tags_per_window,
+        stream_sql.TOP_WINDOW_TAGS,
+    ),
+}
+
+FOLDERS = ["sf0.001", "odd"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, name, folder):
+    job, sql = CASES[name]
+    path = data_dir(folder)
+    assert_same_rows(job(spark, path), duck(path), sql)
+
+
+def test_scan_topic_matrix_round_trip(spark):
+    """The wide CSV read back and turned long again equals the board."""
+    from tagwise.sources import files
+
+    path = data_dir("sf0.001")
+    wide = io_jobs.export_topic_matrix(spark, path)
+    back = files.long_topic_matrix(wide)
+    direct = lexicon_jobs.scan_topic_matrix(spark, path)
+    assert sorted(back.collect()) == sorted(direct.collect())
