@@ -3,32 +3,42 @@
 Each user has a topic mixture, each tagged post one topic ``z``, and each tag
 occurrence a switch saying whether it comes from the post's topic or from a
 background distribution shared by all posts (the Twitter-LDA model of Zhao et
-al., ECIR 2011). It is fitted by collapsed Gibbs sampling, restated as a
-synchronous sweep over DataFrames:
+al., ECIR 2011), fitted by collapsed Gibbs sampling on DataFrames:
 
 * the state is long: one row per tag occurrence (post_id, user_id, position,
-  tag, z, topical), partitioned by ``post_id``;
-* counts are sparse aggregates, folded into one length-K vector per tag and
-  per user, so a post's posterior over all K topics is built with array
-  expressions from one row per tag occurrence instead of occurrences x K rows;
-* a sweep first redraws every post's topic against the previous state's
-  counts less the post's own, then every occurrence's switch against the
-  counts after that draw less the occurrence itself;
-* draws are seeded uniforms of (seed, purpose, sweep, post, position), so a
-  sweep is a pure function of the previous state: replays and recomputation
-  after a lost executor give the same result;
-* the state is checkpointed to the shared checkpoint folder after each sweep,
-  which keeps the plan from growing with the number of sweeps.
-
-Only K + 2 totals per half-sweep and the vocabulary size reach the driver.
-Probabilities are formed as sums of logarithms, so long posts cannot
-underflow, and each post's terms are summed in position order.
+  tag, z, topical);
+* counts are sparse aggregates folded into one length-K vector per tag and
+  per user (``tag_vectors``, ``user_vectors``); only K + 2 totals and the
+  numbers of tags and users reach the driver;
+* draws are seeded uniforms of (seed, purpose, sweep, post, position), so
+  every step is a pure function of its input: replays and recomputation
+  after a lost executor give the same result.
+
+Two sweep forms share those pieces:
+
+* the synchronous half-sweeps (``resample_post_topics``,
+  ``resample_token_switches``) redraw every post's topic, then every
+  occurrence's switch, against the previous state's counts less the
+  element's own, entirely with built-in array expressions; posteriors
+  (``post_topic_posterior``, ``token_background_probability``) are exact for
+  a given state and sum logarithms, so long posts cannot underflow;
+* ``fit`` runs approximate distributed Gibbs sampling (AD-LDA, Newman et al.,
+  JMLR 2009): posts are hashed into shards, each shard is swept serially
+  (topics, then switches) in ``applyInPandas`` against the previous sweep's
+  global counts, which Spark computes, joins and checkpoints. A serial chain
+  has no built-in expression, which is why this one step runs in pandas.
+
+The state is checkpointed to the shared checkpoint folder after every sweep,
+which keeps the plan from growing with the number of sweeps.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +56,9 @@ class TopicModelConfig:
     gamma: float = 0.01
     seed: int = 42
     top_tags: int = 15
+    # Shards of a fitting sweep (posts hashed by id); None uses the session's
+    # shuffle partition count. Each shard must fit in one task's memory.
+    shards: int | None = None
 
 
 @dataclass(frozen=True)
@@ -371,7 +384,10 @@ def post_topic_posterior(state: DataFrame, cfg: TopicModelConfig, tot: Totals |
 
 
 def resample_post_topics(
-    state: DataFrame, cfg: TopicModelConfig, sweep: int, tot: Totals | None = None
+    state: DataFrame,
+    cfg: TopicModelConfig,
+    sweep: int,
+    tot: Totals | None = None,
 ) -> DataFrame:
     """Redraw every post's topic from its posterior: the first topic whose
     cumulative probability reaches u(seed:z:sweep:post:0), or the last topic
@@ -437,31 +453,146 @@ def resample_token_switches(
     )
 
 
+SHARD_STATE_SCHEMA = (
+    "post_id long, user_id string, position int, tag string, z int, topical boolean"
+)
+
+
+def _shard_sweeper(cfg: TopicModelConfig, tot: Totals):
+    """A function that runs one serial Gibbs sweep over one shard: every
+    post's topic in post_id order, then every occurrence's switch, each draw
+    against counts that already include the shard's earlier draws. Counts of
+    other shards are those of the previous sweep (AD-LDA, Newman et al.,
+    JMLR 2009)."""
+    # Only plain numbers are captured, so executors need no import of this
+    # package to run the function.
+    k_topics = int(cfg.topics)
+    a, b, bb, g = float(cfg.alpha), float(cfg.beta), float(cfg.beta_b), float(cfg.gamma)
+    v = float(tot.vocabulary)
+    nk_start = np.asarray(tot.topic_tokens, dtype=float)
+    background, topical_total = float(tot.background), float(tot.topical)
+
+    def sweep(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["post_id", "position"], kind="mergesort")
+        tags = pdf["tag"].to_numpy()
+        users = pdf["user_id"].to_numpy()
+        post_ids = pdf["post_id"].to_numpy()
+        z = pdf["z"].to_numpy().astype(np.int64)
+        x = pdf["topical"].to_numpy().astype(bool)
+        u_z = pdf["u_z"].to_numpy()
+        u_x = pdf["u_x"].to_numpy()
+        nkw, bw, nuk, du = {}, {}, {}, {}
+        for t, vec, c in zip(tags, pdf["nkw"], pdf["b_w"]):
+            if t not in nkw:
+                nkw[t] = np.asarray(vec, dtype=float)
+                bw[t] = float(c)
+        for u, vec, d in zip(users, pdf["nuk"], pdf["d_u"]):
+            if u not in nuk:
+                nuk[u] = np.asarray(vec, dtype=float)
+                du[u] = float(d)
+        nk = nk_start.copy()
+        n_b, n_t = background, topical_total
+
+        starts = np.flatnonzero(np.r_[True, post_ids[1:] != post_ids[:-1]])
+        ends = np.r_[starts[1:], len(pdf)]
+        for s0, e0 in zip(starts, ends):
+            user, k_old = users[s0], z[s0]
+            topical = [i for i in range(s0, e0) if x[i]]
+            nuk[user][k_old] -= 1
+            for i in topical:
+                nkw[tags[i]][k_old] -= 1
+            nk[k_old] -= len(topical)
+            logp = np.log(nuk[user] + a)
+            seen: dict[str, int] = {}
+            for pos, i in enumerate(topical):
+                j = seen.get(tags[i], 0)
+                seen[tags[i]] = j + 1
+                logp += np.log(nkw[tags[i]] + b + j) - np.log(nk + v * b + pos)
+            p = np.exp(logp - logp.max())
+            p /= p.sum()
+            k_new = min(int((np.cumsum(p) < u_z[s0]).sum()), k_topics - 1)
+            z[s0:e0] = k_new
+            nuk[user][k_new] += 1
+            for i in topical:
+                nkw[tags[i]][k_new] += 1
+            nk[k_new] += len(topical)
+
+        for i in range(len(pdf)):
+            w, k = tags[i], z[i]
+            if x[i]:
+                nkw[w][k] -= 1
+                nk[k] -= 1
+                n_t -= 1
+            else:
+                bw[w] -= 1
+                n_b -= 1
+            p0 = (n_b + g) * (bw[w] + bb) / (n_b + v * bb)
+            p1 = (n_t + g) * (nkw[w][k] + b) / (nk[k] + v * b)
+            x[i] = u_x[i] > p0 / (p0 + p1)
+            if x[i]:
+                nkw[w][k] += 1
+                nk[k] += 1
+                n_t += 1
+            else:
+                bw[w] += 1
+                n_b += 1
+        return pd.DataFrame(
+            {
+                "post_id": post_ids,
+                "user_id": users,
+                "position": pdf["position"].to_numpy(),
+                "tag": tags,
+                "z": z.astype(np.int32),
+                "topical": x,
+            }
+        )
+
+    return sweep
+
+
+def sharded_sweep(state: DataFrame, cfg: TopicModelConfig, sweep: int, tot: Totals) -> DataFrame:
+    """One fitting sweep: each occurrence row gets its tag's and its user's
+    count vectors (broadcast when small) and its seeded uniforms, rows are
+    grouped into shards by a hash of post_id, and each shard is swept
+    serially by ``_shard_sweeper``."""
+    spark = state.sparkSession
+    k = cfg.topics
+    shards = cfg.shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tv = _maybe_broadcast(tag_vectors(state, k), tot.vocabulary, k)
+    uv = _maybe_broadcast(user_vectors(state, k), tot.users, k)
+    rows = (
+        state.join(tv, "tag", "inner")
+        .join(uv, "user_id", "inner")
+        .withColumn("u_z", uniform(draw_key(cfg.seed, "z", sweep, F.col("post_id"), 0)))
+        .withColumn(
+            "u_x", uniform(draw_key(cfg.seed, "x", sweep, F.col("post_id"), F.col("position")))
+        )
+        .withColumn("shard", F.pmod(F.xxhash64("post_id"), F.lit(shards)))
+    )
+    return rows.groupBy("shard").applyInPandas(_shard_sweeper(cfg, tot), SHARD_STATE_SCHEMA)
+
+
 def fit(
     occurrences: DataFrame, cfg: TopicModelConfig, checkpoint: bool = True
 ) -> DataFrame:
     """Run ``cfg.sweeps`` sweeps from the seeded start and return the final
-    state (post_id, user_id, position, tag, z, topical). Each sweep draws the
-    topics, then the switches, and checkpoints the state."""
+    state (post_id, user_id, position, tag, z, topical).
+
+    Each sweep redraws topics, then switches, serially within hash shards of
+    posts against the previous sweep's global counts, and checkpoints the
+    state. Draws are seeded by (seed, purpose, sweep, post, position), so a
+    fit depends only on its input, configuration and shard count."""
     spark = occurrences.sparkSession
     if checkpoint:
         checkpoint_root(spark)
-    # An explicit partition count keeps the sweep's per-post array work spread
-    # over the cluster even when the state is small enough that adaptive
-    # execution would coalesce it into a few tasks.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    state = init_assignments(occurrences, cfg).repartition(parts, "post_id")
+    state = init_assignments(occurrences, cfg)
     if checkpoint:
         state = state.checkpoint(eager=True)
     vocabulary = state.select("tag").distinct().count()
     users = state.select("user_id").distinct().count()
     for sweep in range(1, cfg.sweeps + 1):
         tot = totals(state, cfg.topics, vocabulary, users)
-        state = resample_post_topics(state, cfg, sweep, tot)
-        if checkpoint:
-            state = state.checkpoint(eager=True)
-        tot = totals(state, cfg.topics, vocabulary, users)
-        state = resample_token_switches(state, cfg, sweep, tot)
+        state = sharded_sweep(state, cfg, sweep, tot)
         if checkpoint:
             state = state.checkpoint(eager=True)
     return state
