@@ -32,7 +32,9 @@ def _lines(spark: SparkSession, data_dir: str, max_files: int | None = None) ->
 def _run_to_folders(stream: DataFrame, label: str, output_mode: str = "append") -> str:
     spark = stream.sparkSession
     base = work_path(spark, label)
-    runs.start_folders(stream, f"{base}/out", f"{base}/checkpoint", output_mode=output_mode).awaitTermination()
+    runs.run_to_end(
+        runs.start_folders(stream, f"{base}/out", f"{base}/checkpoint", output_mode=output_mode)
+    )
     return f"{base}/out"
 
 
@@ -87,9 +89,11 @@ def ingest(
 def ingest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status archive after the whole stream is consumed."""
     base = work_path(spark, "status-ingest")
-    ingest(
-        spark, data_dir, f"{base}/archive", f"{base}/rejects", f"{base}/checkpoint", STATUS_FILES
-    ).awaitTermination()
+    runs.run_to_end(
+        ingest(
+            spark, data_dir, f"{base}/archive", f"{base}/rejects", f"{base}/checkpoint", STATUS_FILES
+        )
+    )
     return spark.read.parquet(f"{base}/archive").drop("batch_id")
 
 
@@ -146,10 +150,7 @@ def stream_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words per key in one-minute windows of status creation time, with a
     60-second watermark: statuses created more than a minute before the
     newest one seen are dropped, and a window is emitted once closed."""
-    s = st.status_texts(_lines(spark, data_dir)).where(F.col("created_at").isNotNull())
-    pairs = st.tag_words(s.drop("arrived_at").withColumnRenamed("created_at", "arrived_at"))
-    pairs = pairs.withColumnRenamed("arrived_at", "created_at")
-    windows = st.window_tag_words(pairs, time_col="created_at", watermark="60 seconds")
+    windows = st.event_time_tag_words(st.status_texts(_lines(spark, data_dir)))
     return _folders(windows, "stream-event-windows")
 
 
@@ -189,9 +190,11 @@ def stream_refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model versions published by the refresh stream:
     (model_version, topic_id, tag_rank, tag, phi)."""
     base = work_path(spark, "stream-refresh")
-    refresh_model(
-        spark, data_dir, f"{base}/archive", f"{base}/models", f"{base}/checkpoint", STATUS_FILES
-    ).awaitTermination()
+    runs.run_to_end(
+        refresh_model(
+            spark, data_dir, f"{base}/archive", f"{base}/models", f"{base}/checkpoint", STATUS_FILES
+        )
+    )
     models = spark.read.parquet(f"{base}/models")
     return models.select(
         F.col("batch_id").alias("model_version"), "topic_id", "tag_rank", "tag", "phi"

@@ -45,6 +45,14 @@ def _trigger(writer, live: bool):
     return writer.trigger(processingTime=MICRO_BATCH) if live else writer.trigger(availableNow=True)
 
 
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a bounded (available-now) query to finish and release it."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 

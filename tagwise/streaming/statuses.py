@@ -127,3 +127,13 @@ def tracked(statuses: DataFrame, terms: list[str] | None = None, lang: str = "en
 def split_pieces(lines: DataFrame) -> DataFrame:
     """Raw space-separated pieces of each status text."""
     return lines.select("line_id", F.explode(F.split("text", " ", -1)).alias("piece"))
+
+
+def event_time_tag_words(statuses: DataFrame, watermark: str = "60 seconds") -> DataFrame:
+    """Words per key in one-minute windows of status creation time. Statuses
+    created more than ``watermark`` before the newest creation time seen are
+    late and dropped; a window is final once the watermark passes its end."""
+    timed = statuses.where(F.col("created_at").isNotNull())
+    pairs = tag_words(timed.drop("arrived_at").withColumnRenamed("created_at", "arrived_at"))
+    pairs = pairs.withColumnRenamed("arrived_at", "created_at")
+    return window_tag_words(pairs, time_col="created_at", watermark=watermark)
