@@ -2,11 +2,10 @@
 
 ``count(t, w)`` is, over posts having both a hashtag and a content word, the
 occurrences of tag ``t`` times the occurrences of content word ``w``, summed.
-It is computed from per-post counts (``(post, tag, tc)`` joined with
-``(post, word, wc)`` on ``post_id``), so a post contributes one row per
-distinct tag-word pair rather than one per pair of occurrences. Both sides stay
-partitioned by ``post_id``; only the final sum by ``(tag, word)`` shuffles,
-after map-side partial aggregation.
+Words are first counted per post, so a post contributes one row per tag
+occurrence and distinct word rather than one per pair of occurrences. The
+corpus stays partitioned by ``post_id``; only the final sum by ``(tag, word)``
+shuffles, after map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -51,32 +50,23 @@ def tagged_posts(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def post_tag_counts(posts: DataFrame) -> DataFrame:
-    """(post_id, tag, tc): occurrences of each tag in each tagged post."""
-    return (
-        tagged_posts(posts)
-        .select("post_id", F.explode("tags").alias("tag"))
-        .groupBy("post_id", "tag")
-        .agg(F.count(F.lit(1)).alias("tc"))
-    )
-
-
-def post_word_counts(posts: DataFrame, res: WordResources) -> DataFrame:
-    """(post_id, word, wc): occurrences of each content word in each tagged
-    post. Untagged posts are dropped before any word work."""
-    rows = content_word_rows(tagged_posts(posts).drop("tags"), res)
-    return rows.groupBy("post_id", F.col("lemma").alias("word")).agg(
+def tag_word_counts(posts: DataFrame, res: WordResources) -> DataFrame:
+    """Tag context table: (tag, word, n = count(tag, word)) with n > 0.
+
+    One pass over the corpus: untagged posts are dropped before any word
+    work; each content-word occurrence carries its post's tag list; words
+    are counted per (post, word) without a shuffle (the corpus is already
+    partitioned by post_id); each count is then spread over the post's tags,
+    repeats included, and summed by (tag, word) after partial aggregation."""
+    tagged = tagged_posts(posts)
+    rows = content_word_rows(tagged, res, keep=["post_id", "tags"])
+    per_post = rows.groupBy("post_id", "tags", F.col("lemma").alias("word")).agg(
         F.count(F.lit(1)).alias("wc")
     )
-
-
-def tag_word_counts(posts: DataFrame, res: WordResources) -> DataFrame:
-    """Tag context table: (tag, word, n = count(tag, word)) with n > 0."""
-    tc = post_tag_counts(posts)
-    wc = post_word_counts(posts, res)
-    pairs = tc.join(wc, "post_id", "inner")
-    return pairs.groupBy("tag", "word").agg(
-        F.sum(F.col("tc") * F.col("wc")).alias("n")
+    return (
+        per_post.select(F.explode("tags").alias("tag"), "word", "wc")
+        .groupBy("tag", "word")
+        .agg(F.sum("wc").alias("n"))
     )
 
 
