@@ -111,3 +111,9 @@ items AS (
   FROM kw k JOIN hits h ON h.keyword = k.tag)
 SELECT rr.request_id, i.user_id, i.item_rank, i.tag_rank, i.keyword, i.hit_rank, i.video_id, i.title
 FROM rr JOIN items i ON i.user_id = rr.user_id"""
+
+UNRESOLVED_REQUESTS = with_ctes(RESOLVED) + """
+SELECT r.request_id, r.username,
+       CASE WHEN rn.k IS NULL OR rn.k = '' THEN 'empty name' ELSE 'unknown account' END AS reason
+FROM requests r JOIN rn ON rn.request_id = r.request_id
+WHERE rn.k IS NULL OR rn.k = '' OR rn.k NOT IN (SELECT lower(username) FROM accounts)"""

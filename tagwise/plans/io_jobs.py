@@ -112,3 +112,16 @@ def quarantined_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.where(F.col("user_id").isNull()).select(
         "post_id", F.lit("null user_id").alias("reason")
     ).dropDuplicates(["post_id"])
+
+
+def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored timeline responses that carry no usable items: (page_id,
+    reason), reason one of 'invalid json', 'error response', 'no data'."""
+    return payloads.timeline_rejects(read_table(spark, data_dir, "timeline_pages"))
+
+
+def status_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw stream lines that are not statuses with a text: (line_id, reason),
+    reason one of 'invalid json', 'delete notice', 'limit notice',
+    'no text'."""
+    return payloads.status_rejects(read_table(spark, data_dir, "status_stream"))

@@ -25,6 +25,10 @@ CASES = {
         catalog_sql.REQUEST_ITEMS,
     ),
     "parse_statuses": (io_jobs.parse_statuses, stream_sql.PARSED_STATUSES),
+    "quarantined_posts": (io_jobs.quarantined_posts, io_sql.QUARANTINED_POSTS),
+    "page_rejects": (io_jobs.page_rejects, io_sql.PAGE_REJECTS),
+    "status_rejects": (io_jobs.status_rejects, io_sql.STATUS_REJECTS),
+    "unresolved_requests": (catalog_jobs.unresolved_requests, catalog_sql.UNRESOLVED_REQUESTS),
     "ingest_status_stream": (stream_jobs.ingest_status_stream, stream_sql.STATUS_ARCHIVE),
     "stream_tag_keys": (stream_jobs.stream_tag_keys, stream_sql.STATUS_KEYS),
     "filter_tracked_statuses": (stream_jobs.filter_tracked_statuses, stream_sql.TRACKED_STATUSES),
@@ -60,3 +64,13 @@ def test_scan_topic_matrix_round_trip(spark):
     back = files.long_topic_matrix(wide)
     direct = lexicon_jobs.scan_topic_matrix(spark, path)
     assert sorted(back.collect()) == sorted(direct.collect())
+
+
+def test_rejects_complement_parsed_rows(spark):
+    """Every line is either a status or a reject, never both."""
+    path = data_dir("sf0.01")
+    good = io_jobs.parse_statuses(spark, path).select("line_id")
+    bad = io_jobs.status_rejects(spark, path).select("line_id")
+    lines = spark.read.parquet(f"{path}/status_stream.parquet").select("line_id")
+    assert good.join(bad, "line_id").count() == 0
+    assert good.count() + bad.count() == lines.count()
