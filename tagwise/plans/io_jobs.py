@@ -64,9 +64,29 @@ def export_lexicon_csv(
 
 
 def preview_posts(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The ``n`` clean posts with the smallest post_id."""
-    posts = read_clean_posts(spark, data_dir, ["post_id", "user_id", "text"])
-    return posts.orderBy("post_id").limit(n)
+    """The ``n`` clean posts with the smallest post_id.
+
+    The corpus is not de-duplicated as a whole: a top-k over post ids (each
+    task keeps its k smallest) finds the ``n`` smallest distinct ids, asking
+    for twice as many only when copies leave fewer than ``n``, and only those
+    posts are read back and de-duplicated."""
+    authored = (
+        read_table(spark, data_dir, "posts")
+        .where(F.col("user_id").isNotNull())
+        .select("post_id", "user_id", "text")
+    )
+    take = n
+    while True:
+        ids = [r[0] for r in authored.select("post_id").orderBy("post_id").limit(take).collect()]
+        first = sorted(set(ids))[:n]
+        if len(first) >= n or len(ids) < take:
+            break
+        take *= 2
+    return (
+        authored.where(F.col("post_id").isin(first))
+        .dropDuplicates(["post_id"])
+        .orderBy("post_id")
+    )
 
 
 def flatten_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
