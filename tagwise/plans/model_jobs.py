@@ -124,3 +124,32 @@ def refit_small_topic_model(
     top = publish_topics(spark, occurrences(spark, data_dir), SMALL, f"{path}/matrix")
     version = path.rstrip("/").rsplit("/", 1)[-1]
     return top.withColumn("model_version", F.lit(version))
+
+
+def train_topics(
+    spark: SparkSession, data_dir: str, cfg: TopicModelConfig = DEFAULT
+) -> tuple[DataFrame, DataFrame]:
+    """The whole training job: fit the model on the clean corpus's tagged
+    posts, rank each topic's top tags, and widen those topics into a lexicon
+    of co-occurring content words. Returns (topic_tags, lexicon) with
+    topic_tags (topic_id, tag_rank, tag, phi) and lexicon (topic_id, word,
+    frequency)."""
+    from tagwise.operators import lexicon as lx
+    from tagwise.operators.words import WordResources
+
+    posts = read_clean_posts(spark, data_dir, ["post_id", "user_id", "text"])
+    occ = cp.tag_occurrences(cp.tagged_posts(posts))
+    state = tm.fit(occ, cfg)
+    top = tm.top_topic_tags(state, cp.build_vocabulary(occ), cfg).checkpoint(eager=True)
+    board = files.wide_topic_matrix(top, cfg.topics)
+    board = board.select(
+        F.col("rank").alias("pos"), *[F.col(f"Topic{k}").alias(f"topic{k}") for k in range(cfg.topics)]
+    )
+    tag_words = lx.tag_word_counts(posts, WordResources.read(spark, data_dir))
+    return top, lx.topic_lexicon(tag_words, board)
+
+
+def trained_topic_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lexicon of freshly trained topics (30 topics, 20 sweeps, 15 tags
+    each): (topic_id, word, frequency)."""
+    return train_topics(spark, data_dir)[1]

@@ -8,7 +8,7 @@ and need no further shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagwise.sources.tables import read_table
@@ -64,3 +64,29 @@ def write_clean_posts(
     quarantined_posts(posts).write.mode("overwrite").parquet(quarantine_path)
     spark = posts.sparkSession
     return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+
+
+def project_posts(
+    df: DataFrame,
+    user_col: str = "user_id",
+    text_col: str = "text",
+    id_col: str | None = None,
+) -> DataFrame:
+    """Posts (post_id, user_id, text) from any input with a user and a text
+    column, the user id cast to a string.
+
+    Without an id column the id is derived from the content: a 64-bit hash of
+    user and text, plus the row's index among identical rows so that two equal
+    posts stay two posts. Numbering identical rows groups by the hash, so
+    only exact copies share a group."""
+    base = df.select(
+        F.col(user_col).cast("string").alias("user_id"), F.col(text_col).alias("text"),
+        *([F.col(id_col).cast("long").alias("post_id")] if id_col else []),
+    )
+    if id_col:
+        return base.select("post_id", "user_id", "text")
+    keyed = base.withColumn("_h", F.xxhash64("user_id", "text"))
+    copies = Window.partitionBy("_h", "user_id", "text").orderBy("_h")
+    return keyed.select(
+        (F.col("_h") + F.row_number().over(copies) - 1).alias("post_id"), "user_id", "text"
+    )

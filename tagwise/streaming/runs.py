@@ -53,6 +53,16 @@ def run_to_end(query: StreamingQuery) -> None:
         query.stop()
 
 
+def run_for(query: StreamingQuery, seconds: float) -> None:
+    """Let a live query run for ``seconds`` (an hour, say), then stop it
+    gracefully: the batch in flight completes and is committed to the
+    checkpoint, so a later start resumes right after it."""
+    try:
+        query.awaitTermination(seconds)
+    finally:
+        query.stop()
+
+
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 

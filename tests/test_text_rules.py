@@ -74,3 +74,16 @@ def test_username_keys(spark):
     )
     got = {r["id"]: r["k"] for r in df.select("id", tx.normalize_username("name").alias("k")).collect()}
     assert got == {1: "plawil_0", 2: "plawil_0", 3: None, 4: None, 5: "@x"}
+
+
+def test_project_posts_derives_ids_for_copies(spark):
+    from tagwise.sources.posts import project_posts
+
+    # Made-up input with another column layout and an exact copy.
+    raw = spark.createDataFrame(
+        [(7, "a #x"), (7, "a #x"), (8, "b")], "uid long, tweet string"
+    )
+    posts = project_posts(raw, "uid", "tweet")
+    rows = posts.collect()
+    assert len(rows) == 3 and len({r["post_id"] for r in rows}) == 3
+    assert {r["user_id"] for r in rows} == {"7", "8"}

@@ -98,3 +98,15 @@ def test_recovers_planted_topics(spark):
     majority = z.groupBy("z", "planted").count().groupBy("z").agg(F.max("count").alias("m"))
     purity = majority.agg(F.sum("m")).first()[0] / posts.count()
     assert purity >= 0.8, purity
+
+
+def test_trained_lexicon_uses_trained_topics(spark):
+    from tagwise.plans import model_jobs
+    from conftest import data_dir
+
+    cfg = tm.TopicModelConfig(topics=4, sweeps=2, top_tags=5)
+    top, lexicon = model_jobs.train_topics(spark, data_dir("sf0.001"), cfg)
+    tags = {(r["topic_id"], r["tag"]) for r in top.collect()}
+    own = lexicon.join(top.select("topic_id", F.col("tag").alias("word")), ["topic_id", "word"])
+    assert own.count() > 0
+    assert {(r["topic_id"], r["word"]) for r in own.collect()} <= tags
