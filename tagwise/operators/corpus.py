@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagwise.functions.text import hashtags
-from tagwise.session import checkpoint_root
+from tagwise.session import materialize
 
 # monotonically_increasing_id puts the partition index above bit 33 and the
 # row's index within its partition below it.
@@ -87,8 +87,7 @@ def build_vocabulary(occurrences: DataFrame, partitions: int | None = None) -> D
     )
     # Materialize once: range bounds come from a sample of the input, so the
     # local numbers and the partition sizes must come from the same copy.
-    checkpoint_root(spark)
-    ranged = ranged.checkpoint(eager=True)
+    ranged, _ = materialize(ranged, "tag-vocabulary")
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size")).collect()
     offsets, total = [], 0
     for row in sorted(sizes, key=lambda r: r["_part"]):

@@ -28,8 +28,9 @@ Two sweep forms share those pieces:
   global counts, which Spark computes, joins and checkpoints. A serial chain
   has no built-in expression, which is why this one step runs in pandas.
 
-The state is checkpointed to the shared checkpoint folder after every sweep,
-which keeps the plan from growing with the number of sweeps.
+A fit checkpoints its state to the shared checkpoint folder after every
+sweep, which cuts the lineage (the plan does not grow with the number of
+sweeps) and survives the loss of any executor.
 """
 
 from __future__ import annotations
@@ -569,7 +570,13 @@ def sharded_sweep(state: DataFrame, cfg: TopicModelConfig, sweep: int, tot: Tota
         )
         .withColumn("shard", F.pmod(F.xxhash64("post_id"), F.lit(shards)))
     )
-    return rows.groupBy("shard").applyInPandas(_shard_sweeper(cfg, tot), SHARD_STATE_SCHEMA)
+    # An explicit partition count keeps one task per shard: adaptive
+    # execution would merge small shards, and each shard's sweep is CPU-bound.
+    return (
+        rows.repartition(shards, "shard")
+        .groupBy("shard")
+        .applyInPandas(_shard_sweeper(cfg, tot), SHARD_STATE_SCHEMA)
+    )
 
 
 def fit(
@@ -582,9 +589,8 @@ def fit(
     posts against the previous sweep's global counts, and checkpoints the
     state. Draws are seeded by (seed, purpose, sweep, post, position), so a
     fit depends only on its input, configuration and shard count."""
-    spark = occurrences.sparkSession
     if checkpoint:
-        checkpoint_root(spark)
+        checkpoint_root(occurrences.sparkSession)
     state = init_assignments(occurrences, cfg)
     if checkpoint:
         state = state.checkpoint(eager=True)

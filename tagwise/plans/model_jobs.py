@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tagwise.operators import corpus as cp
 from tagwise.operators import topic_model as tm
 from tagwise.operators.topic_model import TopicModelConfig
-from tagwise.session import work_path
+from tagwise.session import checkpoint_root, materialize, work_path
 from tagwise.sources import files
 from tagwise.sources.posts import read_clean_posts
 
@@ -29,7 +29,12 @@ def occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_state(spark: SparkSession, data_dir: str, cfg: TopicModelConfig = DEFAULT) -> DataFrame:
-    return tm.init_assignments(occurrences(spark, data_dir), cfg)
+    """The seeded starting state, written once to the shared checkpoint
+    folder: the estimates below read it several times (counts, totals,
+    vocabulary size), and re-deriving it from the raw corpus each time would
+    repeat the scan, de-duplication and hashtag extraction."""
+    checkpoint_root(spark)
+    return tm.init_assignments(occurrences(spark, data_dir), cfg).checkpoint(eager=True)
 
 
 def init_topic_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +108,7 @@ def publish_topics(
     CSV and return (topic_id, tag_rank, tag, phi)."""
     state = tm.fit(occ, cfg)
     top = tm.top_topic_tags(state, cp.build_vocabulary(occ), cfg)
-    top = top.checkpoint(eager=True)
+    top, _ = materialize(top, "topic-top-tags")
     path = out_path or work_path(spark, "topic-matrix")
     files.write_topic_matrix(top, path, cfg.topics)
     return top
@@ -140,7 +145,7 @@ def train_topics(
     posts = read_clean_posts(spark, data_dir, ["post_id", "user_id", "text"])
     occ = cp.tag_occurrences(cp.tagged_posts(posts))
     state = tm.fit(occ, cfg)
-    top = tm.top_topic_tags(state, cp.build_vocabulary(occ), cfg).checkpoint(eager=True)
+    top, _ = materialize(tm.top_topic_tags(state, cp.build_vocabulary(occ), cfg), "topic-top-tags")
     board = files.wide_topic_matrix(top, cfg.topics)
     board = board.select(
         F.col("rank").alias("pos"), *[F.col(f"Topic{k}").alias(f"topic{k}") for k in range(cfg.topics)]

@@ -70,3 +70,17 @@ def record(df: DataFrame, label: str) -> str:
     path = work_path(df.sparkSession, label)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def materialize(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once as Parquet to a new folder under the shared
+    checkpoint folder and return it read back, with the folder's path.
+
+    Like a reliable checkpoint it cuts the lineage and survives the loss of
+    any executor; unlike one, later readers see exactly the rows written,
+    even where recomputing the plan could give other ones (sampled range
+    bounds, generated ids)."""
+    path = work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
