@@ -64,19 +64,22 @@ def long_tokens(text: Column | str, min_len: int = 5) -> Column:
     return F.filter(tokens(text), lambda w: F.length(w) >= min_len)
 
 
-def stream_tag_keys(text: Column | str) -> Column:
+def stream_tag_keys(text: Column | str, compat: bool = False) -> Column:
     """Hashtag keys of a streamed status, '#' kept.
 
     Raw '#word' runs (Unicode letters, digits, '_') are joined with single
     spaces, lower-cased, every character other than '#', '_' and a-z becomes a
     space, the result is split at each single space, and only pieces that are
     '#' followed by a-z or '_' are kept. Digits therefore end a key
-    ('#covid19' gives '#covid') and a key starting with a digit vanishes."""
+    ('#covid19' gives '#covid') and a key starting with a digit vanishes.
+    With ``compat`` every piece is kept, empty ones and fragments included."""
     raw = F.regexp_extract_all(
         F.coalesce(_col(text), F.lit("")), F.lit(RAW_STREAM_TAG_PATTERN), 0
     )
     cleaned = normalize_text(F.array_join(raw, " "))
     pieces = F.split(cleaned, " ", -1)
+    if compat:
+        return F.when(F.size(raw) > 0, pieces).otherwise(F.array().cast("array<string>"))
     return F.filter(pieces, lambda p: p.rlike(STREAM_KEY_PATTERN))
 
 

@@ -60,6 +60,12 @@ class TopicModelConfig:
     # Shards of a fitting sweep (posts hashed by id); None uses the session's
     # shuffle partition count. Each shard must fit in one task's memory.
     shards: int | None = None
+    # Compatibility with the original formulas: the switch draw uses the
+    # background probability in both branches (so the tag cancels out), the
+    # smoothing width is the number of tag occurrences instead of distinct
+    # tags, and every topic's tag distribution is normalized by the last
+    # topic's total.
+    compat: bool = False
 
 
 @dataclass(frozen=True)
@@ -77,6 +83,15 @@ class Totals:
     def tokens(self) -> int:
         return self.background + self.topical
 
+    def width(self, cfg: "TopicModelConfig") -> int:
+        """Smoothing width W: distinct tags, or occurrences in compat mode."""
+        return self.tokens if cfg.compat else self.vocabulary
+
+
+def _topic_total(nk: Column, topic: Column, cfg: TopicModelConfig, k: int) -> Column:
+    """n_k of a topic, or of the last topic for every topic in compat mode."""
+    return F.get(nk, F.lit(k - 1)) if cfg.compat else F.get(nk, topic)
+
 
 STATE_COLUMNS = ["post_id", "user_id", "position", "tag", "z", "topical"]
 
@@ -215,11 +230,12 @@ def topic_tag_probs(state: DataFrame, cfg: TopicModelConfig, tot: Totals | None
     k = cfg.topics
     tot = tot or totals(state, k)
     nk = _lit_array(tot.topic_tokens)
-    vb = tot.vocabulary * cfg.beta
+    vb = tot.width(cfg) * cfg.beta
     tv = tag_vectors(state, k)
     phis = F.transform(
         _topics(k),
-        lambda t: (F.get("nkw", t) + F.lit(cfg.beta)) / (F.get(nk, t) + F.lit(vb)),
+        lambda t: (F.get("nkw", t) + F.lit(cfg.beta))
+        / (_topic_total(nk, t, cfg, k) + F.lit(vb)),
     )
     return tv.select("tag", F.posexplode(phis).alias("topic_id", "phi")).select(
         F.col("topic_id").cast("int"), "tag", "phi"
@@ -229,7 +245,7 @@ def topic_tag_probs(state: DataFrame, cfg: TopicModelConfig, tot: Totals | None
 def background_tag_probs(state: DataFrame, cfg: TopicModelConfig, tot: Totals | None = None) -> DataFrame:
     """phi_b(w) = (b_w + beta_b) / (n_B + V beta_b) for every distinct tag."""
     tot = tot or totals(state, cfg.topics)
-    denom = tot.background + tot.vocabulary * cfg.beta_b
+    denom = tot.background + tot.width(cfg) * cfg.beta_b
     return state.groupBy("tag").agg(
         ((F.count_if(~F.col("topical")) + F.lit(cfg.beta_b)) / F.lit(denom)).alias("phi_b")
     )
@@ -280,7 +296,7 @@ def top_topic_tags(
     order = Window.partitionBy("topic_id").orderBy(F.desc("n_kw"), "word_id")
     nk = _lit_array(tot.topic_tokens)
     phi = (F.col("n_kw") + F.lit(cfg.beta)) / (
-        F.get(nk, F.col("topic_id")) + F.lit(tot.vocabulary * cfg.beta)
+        _topic_total(nk, F.col("topic_id"), cfg, k) + F.lit(tot.width(cfg) * cfg.beta)
     )
     return (
         cands.withColumn("tag_rank", F.row_number().over(order).cast("int"))
@@ -299,7 +315,7 @@ def post_log_posterior(state: DataFrame, cfg: TopicModelConfig, tot: Totals) ->
     earlier topical occurrences of the same tag in the post."""
     k = cfg.topics
     a, b = cfg.alpha, cfg.beta
-    vb = tot.vocabulary * b
+    vb = tot.width(cfg) * b
     nk = _lit_array(tot.topic_tokens)
 
     tv = _maybe_broadcast(tag_vectors(state, k).select("tag", "nkw"), tot.vocabulary, k)
@@ -423,9 +439,9 @@ def token_background_probability(
     p0 = (n_B + g) pb, p1 = (n_T + g) pt, p_background = p0 / (p0 + p1)."""
     k = cfg.topics
     tot = tot or totals(state, k)
-    v = tot.vocabulary
+    v = tot.width(cfg)
     nk = _lit_array(tot.topic_tokens)
-    tv = _maybe_broadcast(tag_vectors(state, k), v, k)
+    tv = _maybe_broadcast(tag_vectors(state, k), tot.vocabulary, k)
     rows = state.join(tv, "tag", "inner")
     is_t = F.col("topical")
     one_t = F.when(is_t, F.lit(1)).otherwise(F.lit(0))
@@ -438,7 +454,7 @@ def token_background_probability(
     pb = (b_w + F.lit(cfg.beta_b)) / (n_b + F.lit(v * cfg.beta_b))
     pt = (n_zw + F.lit(cfg.beta)) / (n_z + F.lit(v * cfg.beta))
     p0 = (n_b + F.lit(cfg.gamma)) * pb
-    p1 = (n_t + F.lit(cfg.gamma)) * pt
+    p1 = (n_t + F.lit(cfg.gamma)) * (pb if cfg.compat else pt)
     return rows.select(*STATE_COLUMNS, (p0 / (p0 + p1)).alias("p_background"))
 
 
@@ -469,7 +485,8 @@ def _shard_sweeper(cfg: TopicModelConfig, tot: Totals):
     # package to run the function.
     k_topics = int(cfg.topics)
     a, b, bb, g = float(cfg.alpha), float(cfg.beta), float(cfg.beta_b), float(cfg.gamma)
-    v = float(tot.vocabulary)
+    v = float(tot.width(cfg))
+    compat = bool(cfg.compat)
     nk_start = np.asarray(tot.topic_tokens, dtype=float)
     background, topical_total = float(tot.background), float(tot.topical)
 
@@ -527,8 +544,10 @@ def _shard_sweeper(cfg: TopicModelConfig, tot: Totals):
             else:
                 bw[w] -= 1
                 n_b -= 1
-            p0 = (n_b + g) * (bw[w] + bb) / (n_b + v * bb)
-            p1 = (n_t + g) * (nkw[w][k] + b) / (nk[k] + v * b)
+            p_b = (bw[w] + bb) / (n_b + v * bb)
+            p_t = p_b if compat else (nkw[w][k] + b) / (nk[k] + v * b)
+            p0 = (n_b + g) * p_b
+            p1 = (n_t + g) * p_t
             x[i] = u_x[i] > p0 / (p0 + p1)
             if x[i]:
                 nkw[w][k] += 1

@@ -87,3 +87,10 @@ def test_project_posts_derives_ids_for_copies(spark):
     rows = posts.collect()
     assert len(rows) == 3 and len({r["post_id"] for r in rows}) == 3
     assert {r["user_id"] for r in rows} == {"7", "8"}
+
+
+def test_compat_stream_keys_keep_every_piece(spark):
+    df = spark.createDataFrame([(1, "#COVID19 #2022goals"), (2, "no tags")], "id int, text string")
+    got = {r["id"]: r["k"] for r in df.select("id", tx.stream_tag_keys("text", compat=True).alias("k")).collect()}
+    assert got[1] == ["#covid", "", "", "#", "", "", "", "goals"]
+    assert got[2] == []

@@ -110,3 +110,19 @@ def test_trained_lexicon_uses_trained_topics(spark):
     own = lexicon.join(top.select("topic_id", F.col("tag").alias("word")), ["topic_id", "word"])
     assert own.count() > 0
     assert {(r["topic_id"], r["word"]) for r in own.collect()} <= tags
+
+
+COMPAT = tm.TopicModelConfig(topics=2, alpha=0.5, beta=0.5, beta_b=0.5, gamma=0.5, compat=True)
+
+
+def test_compat_formulas(state):
+    post = {(r["post_id"], r["topic_id"]): r["p"] for r in tm.post_topic_posterior(state, COMPAT).collect()}
+    assert close(post[(1, 0)], "45/47")
+    bg = tm.token_background_probability(state, COMPAT).where("post_id = 2 AND position = 1").first()
+    assert close(bg["p_background"], "1/12")
+    phi = {(r["topic_id"], r["tag"]): r["phi"] for r in tm.topic_tag_probs(state, COMPAT).collect()}
+    assert close(phi[(0, "a")], "7/10") and close(phi[(1, "b")], "3/10") and close(phi[(1, "a")], "1/10")
+    phib = {r["tag"]: r["phi_b"] for r in tm.background_tag_probs(state, COMPAT).collect()}
+    assert close(phib["b"], "3/8") and close(phib["c"], "1/8")
+    theta = {(r["user_id"], r["topic_id"]): r["theta"] for r in tm.user_topic_mix(state, COMPAT).collect()}
+    assert close(theta[("u1", 0)], "5/6")
