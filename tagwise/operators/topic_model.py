@@ -381,7 +381,7 @@ def _with_probabilities(lp: DataFrame, k: int) -> DataFrame:
 
     Lambdas here see only their own arguments: a column used inside a lambda
     is evaluated once per element, and Catalyst may inline the expensive
-    ``logp`` into such a reference. Per-row scalars enter through
+    ``logp`` into such a column use. Per-row scalars enter through
     ``array_repeat`` and ``zip_with`` instead."""
     top = F.array_repeat(F.array_max("logp"), k)
     e = F.zip_with("logp", top, lambda x, m: F.exp(x - m))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the catalog and account jobs."""
+"""Result SQL (DuckDB): what the catalog and account jobs return."""
 
 from tagwise.plans.lexicon_sql import BOARD
 from tagwise.plans.profile_sql import PROFILE_CTES, profile_ctes

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the corpus jobs."""
+"""Result SQL (DuckDB): what the corpus jobs return."""
 
 from tagwise.plans.sql_common import POSTS, tags_expr, with_ctes
 

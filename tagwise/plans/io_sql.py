@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the loading, round-trip and export jobs."""
+"""Result SQL (DuckDB): what the loading, round-trip and export jobs return."""
 
 from tagwise.plans.catalog_sql import USER_VIDEO_ITEMS
 from tagwise.plans.profile_sql import USER_KEYWORDS

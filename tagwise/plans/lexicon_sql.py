@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the lexicon jobs."""
+"""Result SQL (DuckDB): what the lexicon jobs return."""
 
 from tagwise.plans.sql_common import CONTENT_ROWS, POSTS, WORD_MAP, tags_expr, token_rows, with_ctes
 

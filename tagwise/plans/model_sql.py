@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the topic-model jobs over the seeded starting
+"""Result SQL (DuckDB): what the topic-model jobs return over the seeded starting
 state (30 topics, seed 42, priors 0.01)."""
 
 from tagwise.plans.corpus_sql import TAGGED

@@ -1,7 +1,7 @@
-"""Common table expressions shared by the reference SQL of the jobs.
+"""Common table expressions shared by the result SQL of the jobs.
 
-The reference SQL restates, for DuckDB over the same tables registered as
-views under their names, what each job returns. Tests run both and compare.
+The result SQL states, for DuckDB over the same tables registered as views
+under their names, what each job returns. Tests run both and compare.
 DuckDB's regular expressions are RE2, whose ``\\s`` is ASCII only, so Unicode
 white space is spelled out as ``[\\s\\x{0B}\\x{85}\\p{Z}]``.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the per-post text jobs."""
+"""Result SQL (DuckDB): what the per-post text jobs return."""
 
 from tagwise.plans.sql_common import (
     CONTENT_ROWS,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the status-stream jobs, run as batch queries
+"""Result SQL (DuckDB): what the status-stream jobs return, run as batch queries
 over the whole ``status_stream`` table."""
 
 from tagwise.plans.sql_common import tags_expr, tokens_expr, with_ctes

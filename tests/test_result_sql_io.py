@@ -1,4 +1,4 @@
-"""Loading, export, payload and stream jobs against their reference SQL."""
+"""Loading, export, payload and stream jobs against their result SQL."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ FOLDERS = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_result_sql(spark, name, folder):
     job, sql = CASES[name]
     path = data_dir(folder)
     assert_same_rows(job(spark, path), duck(path), sql)
