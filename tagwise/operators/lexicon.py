@@ -81,19 +81,20 @@ def topic_tag_context(tag_words: DataFrame, board: DataFrame) -> DataFrame:
 def topic_lexicon(tag_words: DataFrame, board: DataFrame) -> DataFrame:
     """(topic_id, word, frequency): co-occurring word counts summed over the
     topic's tags, plus 1 for each of its tags that occurs in a post with
-    both a tag and a content word."""
-    sets = topic_tag_sets(board)
-    words = tag_words.join(sets, "tag", "inner").select(
-        "topic_id", "word", F.col("n").alias("frequency")
+    both a tag and a content word.
+
+    A tag occurs in such a post exactly when it has a row in ``tag_words``,
+    so one pass suffices: every (topic, tag, word) row contributes its count
+    to the word and a marker to the tag, and the topic's total for a word is
+    its summed count plus 1 if any marker names it."""
+    joined = tag_words.join(topic_tag_sets(board), "tag", "inner")
+    entries = F.array(
+        F.struct(F.col("word").alias("w"), F.col("n").alias("c"), F.lit(False).alias("own")),
+        F.struct(F.col("tag").alias("w"), F.lit(0).cast("long").alias("c"), F.lit(True).alias("own")),
     )
-    seen_tags = tag_words.select("tag").distinct()
-    own = seen_tags.join(sets, "tag", "inner").select(
-        "topic_id", F.col("tag").alias("word"), F.lit(1).cast("long").alias("frequency")
-    )
-    return (
-        words.unionByName(own)
-        .groupBy("topic_id", "word")
-        .agg(F.sum("frequency").alias("frequency"))
+    rows = joined.select("topic_id", F.explode(entries).alias("e"))
+    return rows.groupBy("topic_id", F.col("e.w").alias("word")).agg(
+        (F.sum("e.c") + F.max(F.col("e.own").cast("long"))).alias("frequency")
     )
 
 
