@@ -57,8 +57,9 @@ class TopicModelConfig:
     gamma: float = 0.01
     seed: int = 42
     top_tags: int = 15
-    # Shards of a fitting sweep (posts hashed by id); None uses the session's
-    # shuffle partition count. Each shard must fit in one task's memory.
+    # Shards of a fitting sweep (posts hashed by id). None sizes them from the
+    # data: at least the cluster's default parallelism, and enough shards that
+    # none holds more than SHARD_ROWS tag occurrences.
     shards: int | None = None
     # Compatibility with the original formulas: the switch draw uses the
     # background probability in both branches (so the tag cancels out), the
@@ -470,6 +471,21 @@ def resample_token_switches(
     )
 
 
+# Tag occurrences per fitting shard when the shard count follows the data:
+# each row carries two K-vectors, so a shard of this size is a few hundred MB
+# of pandas data at K = 30.
+SHARD_ROWS = 1_000_000
+
+
+def shard_count(spark, cfg: TopicModelConfig, tot: Totals) -> int:
+    """Shards of a fitting sweep: ``cfg.shards`` if set, else enough for the
+    data and for the cluster's parallelism."""
+    if cfg.shards:
+        return int(cfg.shards)
+    by_size = -(-tot.tokens // SHARD_ROWS)
+    return max(int(spark.sparkContext.defaultParallelism), by_size, 1)
+
+
 SHARD_STATE_SCHEMA = (
     "post_id long, user_id string, position int, tag string, z int, topical boolean"
 )
@@ -577,7 +593,7 @@ def sharded_sweep(state: DataFrame, cfg: TopicModelConfig, sweep: int, tot: Tota
     serially by ``_shard_sweeper``."""
     spark = state.sparkSession
     k = cfg.topics
-    shards = cfg.shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = shard_count(spark, cfg, tot)
     tv = _maybe_broadcast(tag_vectors(state, k), tot.vocabulary, k)
     uv = _maybe_broadcast(user_vectors(state, k), tot.users, k)
     rows = (

@@ -163,10 +163,13 @@ def refresh_model(
     file_glob: str | None = None,
     cfg: tm.TopicModelConfig = REFIT,
     live: bool = False,
+    interval: str = "2 minutes",
 ):
     """On each batch: archive its statuses (replaceable folder per batch),
     refit the topic model from the whole archive, and publish the top tags
-    as model version ``batch_id``."""
+    as model version ``batch_id``. A live stream refits every ``interval``
+    rather than every few seconds, since each refit reads the whole
+    archive."""
     lines = runs.read_status_stream(spark, source, file_glob)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -183,7 +186,7 @@ def refresh_model(
         top = tm.top_topic_tags(state, cp.build_vocabulary(occ), cfg)
         top.write.mode("overwrite").parquet(runs.batch_folder(models, batch_id))
 
-    return runs.start_batches(lines, handle, checkpoint, live)
+    return runs.start_batches(lines, handle, checkpoint, live, interval=interval)
 
 
 def stream_refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,10 +39,10 @@ def read_status_stream(
     return reader.parquet(source)
 
 
-def _trigger(writer, live: bool):
-    """5-second micro-batches for a live stream; otherwise process what is
-    available now and stop."""
-    return writer.trigger(processingTime=MICRO_BATCH) if live else writer.trigger(availableNow=True)
+def _trigger(writer, live: bool, interval: str = MICRO_BATCH):
+    """Micro-batches every ``interval`` (5 seconds by default) for a live
+    stream; otherwise process what is available now and stop."""
+    return writer.trigger(processingTime=interval) if live else writer.trigger(availableNow=True)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -73,6 +73,7 @@ def start_batches(
     checkpoint: str,
     live: bool = False,
     output_mode: str = "append",
+    interval: str = MICRO_BATCH,
 ) -> StreamingQuery:
     """Start ``stream`` with ``handle(batch, batch_id)`` for every batch."""
     writer = (
@@ -80,7 +81,7 @@ def start_batches(
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, live).start()
+    return _trigger(writer, live, interval).start()
 
 
 def start_folders(
