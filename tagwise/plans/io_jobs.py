@@ -10,7 +10,7 @@ from tagwise.plans.catalog_jobs import recommend_videos
 from tagwise.plans.profile_jobs import keyword_rows
 from tagwise.session import record, work_path
 from tagwise.sources import files, payloads
-from tagwise.sources.posts import read_clean_posts, write_clean_posts
+from tagwise.sources.posts import write_clean_posts
 from tagwise.sources.tables import read_table, topic_columns
 
 

@@ -134,3 +134,17 @@ def test_window_counts_stream_equals_batch(spark):
     streamed = jobs.stream_tag_word_counts(spark, path)
     batch = st.window_tag_word_counts(st.status_texts(read_table(spark, path, "status_stream")))
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_live_ingest_stops_gracefully_and_resumes(spark):
+    base = tempfile.mkdtemp(prefix="live-")
+    source = os.path.join(base, "source")
+    lines = read_table(spark, data_dir("sf0.001"), "status_stream")
+    _split_into_files(spark, lines, source, 2)
+    archive, rejects, cp = (os.path.join(base, n) for n in ("archive", "rejects", "cp"))
+    live = jobs.ingest(spark, source + "/*", archive, rejects, cp, live=True, max_files_per_trigger=1)
+    runs.run_for(live, 12)
+    runs.run_to_end(jobs.ingest(spark, source + "/*", archive, rejects, cp))
+    got = spark.read.parquet(archive)
+    assert got.count() == got.select("line_id").distinct().count()
+    assert got.count() == payloads.statuses(lines).count()

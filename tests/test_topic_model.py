@@ -126,3 +126,16 @@ def test_compat_formulas(state):
     assert close(phib["b"], "3/8") and close(phib["c"], "1/8")
     theta = {(r["user_id"], r["topic_id"]): r["theta"] for r in tm.user_topic_mix(state, COMPAT).collect()}
     assert close(theta[("u1", 0)], "5/6")
+
+
+def test_decoding_encoded_tags_gives_them_back(spark):
+    from conftest import data_dir
+    from tagwise.sources.posts import read_clean_posts
+
+    posts = read_clean_posts(spark, data_dir("odd"), ["post_id", "user_id", "text"])
+    occ = cp.tag_occurrences(cp.tagged_posts(posts))
+    vocab = cp.build_vocabulary(occ)
+    ids = [r["word_id"] for r in vocab.collect()]
+    assert sorted(ids) == list(range(len(ids)))
+    back = cp.decode_tags(cp.encode_tags(occ, vocab), vocab)
+    assert sorted(back.collect()) == sorted(occ.select("post_id", "user_id", "position", "tag").collect())
