@@ -148,3 +148,41 @@ def test_live_ingest_stops_gracefully_and_resumes(spark):
     got = spark.read.parquet(archive)
     assert got.count() == got.select("line_id").distinct().count()
     assert got.count() == payloads.statuses(lines).count()
+
+
+def _brute_force_windows(lines):
+    """The live tag view recomputed in plain Python from the raw lines."""
+    import hashlib
+    import re
+    from collections import defaultdict
+
+    def u(key):
+        return (int(hashlib.md5(key.encode()).hexdigest()[:8], 16) + 0.5) / 2**32
+
+    rows = defaultdict(list)
+    for line_id, arrived, value in sorted(lines, key=lambda r: (r[1], r[0])):
+        try:
+            doc = json.loads(value)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or "delete" in doc or "limit" in doc:
+            continue
+        text = doc.get("text")
+        if not isinstance(text, str) or u(f"42:sample:{line_id}") >= 0.25:
+            continue
+        raw = " ".join(re.findall(r"#\w+", text))
+        pieces = re.sub(r"[^#_a-z]", " ", raw.lower()).split(" ")
+        keys = [p for p in pieces if re.fullmatch(r"#[a-z_]+", p)]
+        stripped = re.sub(r"@\S+", "", re.sub(r"http\S+", "", text))
+        words = [w for w in re.findall(r"[a-z_]+", stripped.lower()) if len(w) >= 5]
+        start = arrived.replace(second=0, microsecond=0)
+        for key in keys:
+            rows[(start, key)].extend(words)
+    return dict(rows)
+
+
+def test_tag_word_windows_match_brute_force(spark):
+    path = data_dir("sf0.001")
+    got = {(r["window_start"], r["tag"]): r["words"] for r in jobs.stream_tag_word_windows(spark, path).collect()}
+    lines = [(r["line_id"], r["arrived_at"], r["value"]) for r in read_table(spark, path, "status_stream").collect()]
+    assert got == _brute_force_windows(lines)

@@ -139,3 +139,27 @@ def test_decoding_encoded_tags_gives_them_back(spark):
     assert sorted(ids) == list(range(len(ids)))
     back = cp.decode_tags(cp.encode_tags(occ, vocab), vocab)
     assert sorted(back.collect()) == sorted(occ.select("post_id", "user_id", "position", "tag").collect())
+
+
+def _u(key):
+    import hashlib
+
+    return (int(hashlib.md5(key.encode()).hexdigest()[:8], 16) + 0.5) / 2**32
+
+
+def test_half_sweeps_match_brute_force(state):
+    cfg = tm.TopicModelConfig(topics=2, alpha=0.5, beta=0.5, beta_b=0.5, gamma=0.5, seed=3)
+    post = {(r["post_id"], r["topic_id"]): r["p"] for r in tm.post_topic_posterior(state, cfg).collect()}
+    drawn = {r["post_id"]: r["z"] for r in tm.resample_post_topics(state, cfg, sweep=1).where("position = 0").collect()}
+    for d in (1, 2, 3):
+        u, acc, z = _u(f"3:z:1:{d}:0"), 0.0, 1
+        for k in (0, 1):
+            acc += post[(d, k)]
+            if acc >= u:
+                z = k
+                break
+        assert drawn[d] == z, (d, u, post)
+    probs = {(r["post_id"], r["position"]): r["p_background"] for r in tm.token_background_probability(state, cfg).collect()}
+    switched = {(r["post_id"], r["position"]): r["topical"] for r in tm.resample_token_switches(state, cfg, sweep=1).collect()}
+    for (d, i), p in probs.items():
+        assert switched[(d, i)] == (_u(f"3:x:1:{d}:{i}") > p)
