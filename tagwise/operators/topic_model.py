@@ -58,8 +58,9 @@ class TopicModelConfig:
     seed: int = 42
     top_tags: int = 15
     # Shards of a fitting sweep (posts hashed by id). None sizes them from the
-    # data: at least the cluster's default parallelism, and enough shards that
-    # none holds more than SHARD_ROWS tag occurrences.
+    # data: at least two per core of the cluster (so one slow shard does not
+    # hold a sweep back), and enough that none holds more than SHARD_ROWS tag
+    # occurrences.
     shards: int | None = None
     # Compatibility with the original formulas: the switch draw uses the
     # background probability in both branches (so the tag cancels out), the
@@ -479,11 +480,11 @@ SHARD_ROWS = 1_000_000
 
 def shard_count(spark, cfg: TopicModelConfig, tot: Totals) -> int:
     """Shards of a fitting sweep: ``cfg.shards`` if set, else enough for the
-    data and for the cluster's parallelism."""
+    data and two per core of the cluster."""
     if cfg.shards:
         return int(cfg.shards)
     by_size = -(-tot.tokens // SHARD_ROWS)
-    return max(int(spark.sparkContext.defaultParallelism), by_size, 1)
+    return max(2 * int(spark.sparkContext.defaultParallelism), by_size, 1)
 
 
 SHARD_STATE_SCHEMA = (
