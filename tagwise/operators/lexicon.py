@@ -120,3 +120,30 @@ def topic_tag_overlap(board: DataFrame) -> DataFrame:
         .where(F.col("topics") >= 2)
         .select("tag", "topics", "topic_ids", F.col("best_rank").cast("int"))
     )
+
+
+def board_match(trained: DataFrame, board: DataFrame) -> DataFrame:
+    """For each trained topic (rows topic_id, tag), the published topic of
+    ``board`` whose tag set overlaps it most: (topic_id, published_id,
+    shared tags, jaccard = shared / size of the union). Ties go to the lower
+    published id; a trained topic sharing no tag gets no row. Both sides
+    hold at most a board's worth of tags per topic."""
+    published = topic_tag_sets(board).select(F.col("topic_id").alias("published_id"), "tag")
+    mine = trained.select("topic_id", "tag").distinct()
+    sizes_t = mine.groupBy("topic_id").agg(F.count(F.lit(1)).alias("_nt"))
+    sizes_p = published.groupBy("published_id").agg(F.count(F.lit(1)).alias("_np"))
+    shared = (
+        mine.join(published, "tag", "inner")
+        .groupBy("topic_id", "published_id")
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .join(sizes_t, "topic_id")
+        .join(F.broadcast(sizes_p), "published_id")
+        .withColumn("jaccard", F.col("shared") / (F.col("_nt") + F.col("_np") - F.col("shared")))
+    )
+    best = F.max(F.struct("jaccard", (-F.col("published_id")).alias("_neg"), "shared"))
+    return shared.groupBy("topic_id").agg(best.alias("_b")).select(
+        "topic_id",
+        (-F.col("_b._neg")).cast("int").alias("published_id"),
+        F.col("_b.shared").alias("shared"),
+        F.col("_b.jaccard").alias("jaccard"),
+    )

@@ -158,3 +158,16 @@ def trained_topic_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lexicon of freshly trained topics (30 topics, 20 sweeps, 15 tags
     each): (topic_id, word, frequency)."""
     return train_topics(spark, data_dir)[1]
+
+
+def topic_board_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a fresh fit (30 topics, 20 sweeps, 15 tags each) lies from
+    the published board: for each trained topic, the published topic sharing
+    most of its top tags (Jaccard)."""
+    from tagwise.operators import lexicon as lx
+    from tagwise.sources.tables import read_table
+
+    posts = read_clean_posts(spark, data_dir, ["post_id", "user_id", "text"])
+    occ = cp.tag_occurrences(cp.tagged_posts(posts))
+    top = tm.top_topic_tags(tm.fit(occ, DEFAULT), cp.build_vocabulary(occ), DEFAULT)
+    return lx.board_match(top, read_table(spark, data_dir, "topic_board"))

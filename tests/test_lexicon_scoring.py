@@ -64,3 +64,30 @@ def test_repeated_lexicon_rows_add_up(spark):
     )
     got = {(r["topic_id"], r["word"]): (r["frequency"], r["pieces"]) for r in lx.merge_lexicons(lexicon).collect()}
     assert got == {(0, "a"): (4, 2), (1, "A"): (5, 1)}
+
+
+def test_board_match_against_brute_force(spark):
+    board = spark.createDataFrame(
+        [(0, "a", "c", "e"), (1, "b", "d", "a"), (2, "x", "c", "e")],
+        "pos int, topic0 string, topic1 string, topic2 string",
+    )
+    trained = spark.createDataFrame(
+        [(0, "a"), (0, "b"), (0, "x"), (1, "c"), (1, "d"), (2, "zzz"), (3, "e"), (3, "a")],
+        "topic_id int, tag string",
+    )
+    got = {r["topic_id"]: (r["published_id"], r["shared"], round(r["jaccard"], 9))
+           for r in lx.board_match(trained, board).collect()}
+    cols = {}
+    for row in board.collect():
+        for k in range(3):
+            cols.setdefault(k, set()).add(row[f"topic{k}"])
+    mine = {}
+    for t, tag in [(0, "a"), (0, "b"), (0, "x"), (1, "c"), (1, "d"), (2, "zzz"), (3, "e"), (3, "a")]:
+        mine.setdefault(t, set()).add(tag)
+    want = {}
+    for t, tags in mine.items():
+        scored = [(len(tags & p) / len(tags | p), -k, len(tags & p)) for k, p in cols.items() if tags & p]
+        if scored:
+            j, negk, n = max(scored)
+            want[t] = (-negk, n, round(j, 9))
+    assert got == want
