@@ -10,6 +10,7 @@ from tagwise.plans.catalog_jobs import recommend_videos
 from tagwise.plans.profile_jobs import keyword_rows
 from tagwise.session import record, work_path
 from tagwise.sources import files, payloads
+from tagwise.sources import posts as posts_source
 from tagwise.sources.posts import write_clean_posts
 from tagwise.sources.tables import read_table, topic_columns
 
@@ -127,11 +128,8 @@ def export_video_titles(
 
 
 def quarantined_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Authorless post rows set aside by ``load_posts``."""
-    posts = read_table(spark, data_dir, "posts")
-    return posts.where(F.col("user_id").isNull()).select(
-        "post_id", F.lit("null user_id").alias("reason")
-    ).dropDuplicates(["post_id"])
+    """Authorless post rows set aside by ``load_posts``: (post_id, reason)."""
+    return posts_source.quarantined_posts(read_table(spark, data_dir, "posts"))
 
 
 def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
