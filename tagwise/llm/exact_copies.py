@@ -75,6 +75,27 @@ def find_copies(docs: DataFrame, hash_text: Callable[[Column], Column] = content
     )
 
 
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each group of equal texts, all columns kept.
+
+    The row that stays is the one that ``find_copies`` names; of rows that also
+    repeat its id, one stays.
+    """
+    plain = without_white_space()
+    rows = docs.select(F.struct("*").alias("row"), content_hash(plain).alias("content"), plain.alias("plain"))
+    repeated = rows.groupBy("content").count().where("count > 1").select("content")
+    repeated = checked_broadcast(materialize(repeated, "repeated-hashes")[0], limit=BROADCAST_HASHES)
+    text, doc_id = F.col("row.text"), F.col("row.doc_id")
+    order = F.struct(-F.length(text_or_empty(text)), doc_id.isNull(), doc_id)
+    copies = rows.join(repeated, "content", "left_semi").groupBy("content", "plain")
+    return (
+        rows.join(repeated, "content", "left_anti")
+        .select("row")
+        .union(copies.agg(F.min_by("row", order).alias("row")).select("row"))
+        .select("row.*")
+    )
+
+
 def _clashing_hashes(docs: DataFrame, marks: DataFrame, hash_text: Callable[[Column], Column]) -> DataFrame:
     """Hashes shared by texts that differ in their bytes.
 

@@ -3,9 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tagwise.llm import exact_copies, packing, quality, token_counts, toxicity, web_archive
+from tagwise.llm import (
+    exact_copies,
+    near_copies,
+    packing,
+    pieces,
+    privacy,
+    quality,
+    repeated_passages,
+    token_counts,
+    toxicity,
+    web_archive,
+)
 from tagwise.llm.documents import read_documents
 
 
@@ -38,11 +48,29 @@ def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality counts and verdict."""
-    docs = read_documents(spark, folder).select("doc_id", "text")
-    judged = quality.judge_documents(docs, trusted_ids(spark, folder))
-    return judged.select("doc_id", "quality_verdict.*")
+    return quality.judge_documents(read_documents(spark, folder), trusted_ids(spark, folder))
 
 
 def archive_web_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's record in a WARC archive that stores each payload once."""
     return web_archive.archive_pages(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data and the words that disclose it."""
+    return privacy.personal_data_report(read_documents(spark, folder))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as ids of subword pieces."""
+    return pieces.encode_documents(read_documents(spark, folder))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    return repeated_passages.remove_repeats(read_documents(spark, folder))
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates."""
+    return near_copies.group_near_copies(read_documents(spark, folder))

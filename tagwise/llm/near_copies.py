@@ -178,6 +178,16 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     )
 
 
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with the first document of each class, all columns kept.
+
+    Rows without an id stay.
+    """
+    later = group_near_copies(docs).where("doc_id != class_id").select("doc_id").distinct()
+    later, _ = materialize(later, "near-copies")
+    return docs.join(checked_broadcast(later, limit=BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)
+
+
 def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame | None:
     """Links ``a, b`` between similar nodes, enough to connect their classes."""
     keyed = nodes.select(F.explode("keys").alias("key"), "bag")

@@ -138,16 +138,16 @@ def _words_of(docs: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, identifiers, spans`` for each document.
+    """``docs`` with ``identifiers`` and ``spans`` of each document's text.
 
     ``identifiers`` holds email addresses, IP addresses, card and phone numbers
     by kind and place. ``spans`` adds words that corpus co-occurrence shows to
     disclose an identifier: ``clue`` for those to generalise, ``giveaway`` for
-    those to remove, wherever they stand outside identifiers. Null texts are
+    those to remove, wherever they stand outside identifiers. Null texts become
     empty and have no spans. Repeated rows are treated alike; rows without an
-    id get identifiers only.
+    id get identifiers only. Columns of these two names are replaced.
     """
-    plain = docs.select("doc_id", text_or_empty().alias("text"))
+    plain = docs.withColumn("text", text_or_empty())
     found = plain.withColumn("identifiers", F.concat(*identifier_spans(F.col("text")).values()))
     words = disclosing_words(plain, found)
     if words.isEmpty():
@@ -168,7 +168,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         return F.when(F.size(words) > 0, spans).otherwise(F.array().cast(SPANS))
 
     spans = F.concat("identifiers", spans_of("clue", "clues"), spans_of("giveaway", "giveaways"))
-    return joined.select("doc_id", "text", "identifiers", spans.alias("spans"))
+    return joined.withColumn("spans", spans).select(*found.columns, "spans")
 
 
 def written_spans(spans: str) -> Column:
@@ -206,3 +206,17 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
         F.sha2(written_spans("identifiers"), 256).alias("base_sha256"),
         written_spans("spans").alias("spans"),
     )
+
+
+def redact_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with personal data taken out of ``text``, all columns kept.
+
+    ``n_chars``, if there is such a column, is the length of the new text. A
+    null text becomes empty.
+    """
+    found = find_personal_data(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    text = redacted("text", "spans")
+    changed = {"text": text}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return found.select([changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

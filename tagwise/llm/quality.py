@@ -132,26 +132,37 @@ def measure(ratios: np.ndarray, text: str | Column = "text") -> Column:
     return F.arrow_udf(judge, kinds)(utf8(text))
 
 
-def judge_documents(docs: DataFrame, trusted_ids: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
-    """``docs`` with a struct column of each document's counts and verdict.
+def verdict(ratios: np.ndarray, text: str | Column = "text", least_ratio: float = LEAST_RATIO) -> Column:
+    """Struct of a text's counts, ``ratio``, ``base_failed`` and ``kept``.
 
     The base rules reject texts of under ``MIN_WORDS`` words and texts of which
     over half the words lie in repeated three-word windows. Of the others,
     those whose word n-grams are much rarer in texts like the trusted ones than
     in the corpus are rejected: their log-likelihood ratio, a mean over the
     n-grams and so independent of length, is under ``least_ratio``. The same
-    text always gets the same verdict.
+    text always gets the same verdict. Null and empty texts have no words and
+    are rejected.
+    """
+    found = measure(ratios, text)
+    repeated = 100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"]
+    failed = (found["n_words"] < MIN_WORDS) | repeated
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio"]
+    return F.struct(
+        *[found[name].alias(name) for name in names],
+        failed.alias("base_failed"),
+        (~failed & (found["ratio"] >= least_ratio)).alias("kept"),
+    )
+
+
+def judge_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """``doc_id`` and the fields of ``verdict`` for each document.
 
     ``trusted_ids`` names the trusted documents in ``doc_id``; without any, no
-    text is preferred. Null and empty texts have no words and are rejected. The
-    new column is ``quality_verdict``; other columns and repeated rows stay.
+    text is preferred. Repeated rows are judged alike.
     """
-    measured = docs.withColumn("quality_verdict", measure(fit_ratios(docs, trusted_ids)))
-    found = F.col("quality_verdict")
-    failed = (found["n_words"] < MIN_WORDS) | (
-        100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"]
-    )
-    return measured.withColumn(
-        "quality_verdict",
-        found.withField("base_failed", failed).withField("kept", ~failed & (found["ratio"] >= least_ratio)),
-    )
+    return docs.select("doc_id", verdict(fit_ratios(docs, trusted_ids)).alias("verdict")).select("doc_id", "verdict.*")
+
+
+def keep_good_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose verdict is to keep them, with all columns."""
+    return docs.where(verdict(fit_ratios(docs, trusted_ids))["kept"])
