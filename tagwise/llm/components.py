@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagwise.llm.groups import join_groups
+from tagwise.llm.groups import ONE_TASK_ROWS, join_groups
 from tagwise.session import materialize
 
 
@@ -21,11 +21,12 @@ def connect(links: DataFrame) -> DataFrame:
     links, _ = materialize(links.where("a != b").select("a", "b").distinct(), "links")
     before = None
     while True:
-        both = links.union(links.select("b", "a"))
-        larger = _to_smallest(both).where("b > a").select("b", "least")
-        links, _ = materialize(_renamed(larger), "links")
-        down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        smaller = _to_smallest(down)
+        total = 2 * links.count()
+        larger = _to_smallest(links.union(links.select("b", "a")), total).where("b > a").select("b", "least")
+        larger = _renamed(larger)
+        if total > ONE_TASK_ROWS:
+            larger, _ = materialize(larger, "links")
+        smaller = _to_smallest(larger, total)
         own = smaller.select("a", "least").union(smaller.select("b", "least"))
         links, _ = materialize(_renamed(own), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -34,10 +35,12 @@ def connect(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _to_smallest(links: DataFrame) -> DataFrame:
+def _to_smallest(links: DataFrame, total: int) -> DataFrame:
     """Links with ``least``, the smallest of ``a`` and all nodes it links to."""
     smallest = links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count("*").alias("links"))
-    return join_groups(links, materialize(smallest, "smallest")[0], "a", "links", links.count())
+    if total > ONE_TASK_ROWS:
+        smallest, _ = materialize(smallest, "smallest")
+    return join_groups(links, smallest, "a", "links", total)
 
 
 def _renamed(pairs: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # A group is large when it holds more than one row in this many, so there are
 # never more large groups than this, whatever the size of the table.
 LARGE_GROUPS = 1000
+# Tables of up to this many rows fit one task whatever their groups are.
+ONE_TASK_ROWS = 1_000_000
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
@@ -17,8 +19,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     group by broadcast and stay where they are; at most ``LARGE_GROUPS`` groups
     can be that large, which bounds what is broadcast. All other rows are
     joined by a shuffle on the key, where no key is then heavy. Rows without a
-    group, or with a null key, keep null group columns.
+    group, or with a null key, keep null group columns. ``rows`` should be
+    narrow: of a table with up to ``ONE_TASK_ROWS`` rows, all may have one key.
     """
+    if total <= ONE_TASK_ROWS:
+        return rows.join(groups, key, "left")
     bound = total / LARGE_GROUPS
     large = F.broadcast(groups.where(F.col(size) > bound))
     small = groups.where(F.col(size) <= bound)

@@ -43,12 +43,13 @@ class PieceModel:
         self.score = {piece: model.get_score(i) for i, piece in self.piece.items()}
         if any("\n" in p or SPACE in p.lstrip(SPACE) for p in self.score):
             raise ValueError("pieces that go on over spaces or line breaks are not supported")
+        self.letters = {piece for piece in self.number if len(piece) == 1}
         self.automaton = ahocorasick.Automaton()
         for i, piece in self.piece.items():
             self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
-        self.fits = Remembered(self._fits, limit=2_000_000)
-        self.encoded = Remembered(self._encode_part)
+        self.fits = Remembered(self._fits, limit=1_000_000)
+        self.encoded = Remembered(self._encode_part, limit=400_000)
         self.text_of = {i: piece.replace(SPACE, " ").encode() for i, piece in self.piece.items()}
         self.text_of |= {i: bytes([byte]) for byte, i in self.bytes_at.items()}
 
@@ -62,36 +63,35 @@ class PieceModel:
             at = min(joined)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _fits(self, pair: tuple) -> bool:
-        pieces = [self.piece[i] for i in pair if i is not None]
+    def _fits(self, pair: int) -> bool:
+        before, piece = pair >> 32, self.piece[pair & 0xFFFFFFFF]
+        pieces = [self.piece[before - 1], piece] if before else [piece]
         return self.merged("".join(pieces)) == pieces
 
     def segment(self, text: str) -> list[int | str]:
         """Ids of the pieces of a text, and its characters that are in none."""
-        last: list = [None] * (len(text) + 1)  # last piece of the best path, and its start
-        reached = -1
+        # The best path to each position ends with this piece, which starts there.
+        # Numbers are ids plus 1; 0 stands for the start or an unknown character.
+        last: list = [None] * (len(text) + 1)
+        starts = [0] * (len(text) + 1)
+        last[0] = 0
+        if not self.letters.issuperset(text):
+            for at, letter in enumerate(text):
+                if letter not in self.letters:
+                    last[at + 1], starts[at + 1] = 0, at
+        fits = self.fits
         for end, (piece, length) in self.automaton.iter(text):
-            end += 1
-            self._skip_unknown(text, last, reached, end - 1)
-            reached = max(reached, end - 1)
-            start = end - length
-            if last[end] is None and (start == 0 or last[start] is not None):
-                before = last[start][0] if start else None
-                if self.fits[(None if isinstance(before, str) else before, piece)]:
-                    last[end] = (piece, start)
-        self._skip_unknown(text, last, reached, len(text))
+            if last[end + 1] is None:
+                start = end + 1 - length
+                before = last[start]
+                if before is not None and fits[before << 32 | piece]:
+                    last[end + 1], starts[end + 1] = piece + 1, start
         path, end = [], len(text)
         while end:
-            piece, end = last[end]
-            path.append(piece)
+            path.append(last[end] - 1 if last[end] else text[starts[end] : end])
+            end = starts[end]
         return path[::-1]
 
-    def _skip_unknown(self, text: str, last: list, reached: int, end: int) -> None:
-        """Characters that end no piece stand for themselves."""
-        for at in range(reached + 1, end):
-            if text[at] not in self.number:
-                last[at + 1] = (text[at], at)
-
     def _encode_part(self, part: bytes) -> bytes:
         ids: list[int] = []
         for piece in self.segment(part.decode().replace(" ", SPACE)):

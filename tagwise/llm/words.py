@@ -8,7 +8,7 @@ from collections.abc import Callable
 class Remembered(dict):
     """Results of ``compute`` by word, each computed when first asked for.
 
-    Holds up to ``limit`` words of up to ``longest`` bytes, so that its memory
+    Holds up to ``limit`` words (or numbers) of up to ``longest`` bytes, so that its memory
     stays bounded however many words a worker sees; it starts anew when full.
     """
 
@@ -16,9 +16,9 @@ class Remembered(dict):
         super().__init__()
         self.compute, self.limit, self.longest = compute, limit, longest
 
-    def __missing__(self, word: bytes):
+    def __missing__(self, word: bytes | int):
         value = self.compute(word)
-        if len(word) <= self.longest:
+        if not isinstance(word, bytes) or len(word) <= self.longest:
             if len(self) >= self.limit:
                 self.clear()
             self[word] = value
