@@ -397,7 +397,7 @@ def post_topic_posterior(state: DataFrame, cfg: TopicModelConfig, tot: Totals |
     other posts' assignments."""
     tot = tot or totals(state, cfg.topics)
     probs = _with_probabilities(post_log_posterior(state, cfg, tot), cfg.topics)
-    return probs.select("post_id", F.posexplode("p").alias("topic_id", "p")).select(
+    return probs.select("post_id", F.posexplode_outer("p").alias("topic_id", "p")).select(
         "post_id", F.col("topic_id").cast("int"), "p"
     )
 
@@ -472,19 +472,21 @@ def resample_token_switches(
     )
 
 
-# Tag occurrences per fitting shard when the shard count follows the data:
-# each row carries two K-vectors, so a shard of this size is a few hundred MB
-# of pandas data at K = 30.
-SHARD_ROWS = 1_000_000
+# Tag occurrences per fitting shard. Small corpora get shards of SHARD_ROWS, so
+# that they spread over many tasks; beyond MANY_SHARDS shards grow with the
+# corpus up to MOST_ROWS, where each row's two K-vectors make a few hundred MB.
+SHARD_ROWS = 8_000
+MANY_SHARDS = 1_024
+MOST_ROWS = 1_000_000
 
 
-def shard_count(spark, cfg: TopicModelConfig, tot: Totals) -> int:
-    """Shards of a fitting sweep: ``cfg.shards`` if set, else enough for the
-    data and two per core of the cluster."""
+def shard_count(cfg: TopicModelConfig, tokens: int) -> int:
+    """Shards of a fitting sweep: ``cfg.shards`` if set, else from the number
+    of tag occurrences alone. Topics depend on the shards, so the cluster's
+    size must not decide them."""
     if cfg.shards:
         return int(cfg.shards)
-    by_size = -(-tot.tokens // SHARD_ROWS)
-    return max(2 * int(spark.sparkContext.defaultParallelism), by_size, 1)
+    return max(1, min(-(-tokens // SHARD_ROWS), MANY_SHARDS), -(-tokens // MOST_ROWS))
 
 
 SHARD_STATE_SCHEMA = (
@@ -592,9 +594,8 @@ def sharded_sweep(state: DataFrame, cfg: TopicModelConfig, sweep: int, tot: Tota
     count vectors (broadcast when small) and its seeded uniforms, rows are
     grouped into shards by a hash of post_id, and each shard is swept
     serially by ``_shard_sweeper``."""
-    spark = state.sparkSession
     k = cfg.topics
-    shards = shard_count(spark, cfg, tot)
+    shards = shard_count(cfg, tot.tokens)
     tv = _maybe_broadcast(tag_vectors(state, k), tot.vocabulary, k)
     uv = _maybe_broadcast(user_vectors(state, k), tot.users, k)
     rows = (

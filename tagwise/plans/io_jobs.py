@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.operators.lexicon import topic_tags
-from tagwise.plans.catalog_jobs import recommend_videos
+from tagwise.plans.catalog_jobs import recommended_items
 from tagwise.plans.profile_jobs import keyword_rows
 from tagwise.session import record, work_path
 from tagwise.sources import files, payloads
@@ -122,7 +122,7 @@ def export_video_titles(
     """Write every user's recommended titles as 'user<TAB>title' lines,
     grouped by user in item order, and return the lines read back."""
     path = path or work_path(spark, "video-titles")
-    items = recommend_videos(spark, data_dir)
+    items = recommended_items(spark, data_dir)
     files.write_grouped_lines(items, "user_id", "item_rank", "title", path)
     return files.read_grouped_lines(spark, path, "user_id", "item_rank")
 

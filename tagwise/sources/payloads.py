@@ -1,7 +1,7 @@
 """JSON payloads: stored timeline responses and raw stream lines.
 
-Both are parsed with ``from_json`` against declared schemas. A schema field
-named ``_corrupt`` receives lines that are not valid JSON, so broken inputs
+A document is parsed whole and strictly, then each needed field is read on its
+own, so a field of an unexpected type never spoils the others. Broken inputs
 become rows of a rejects table with a reason instead of stopping the job.
 """
 
@@ -9,81 +9,41 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_S, _L = T.StringType(), T.LongType()
-
-TIMELINE_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "data",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("id", _S),
-                        T.StructField("created_at", _S),
-                        T.StructField("text", _S),
-                    ]
-                )
-            ),
-        ),
-        T.StructField("errors", T.ArrayType(T.MapType(_S, _S))),
-        T.StructField("_corrupt", _S),
-    ]
-)
-
-STATUS_SCHEMA = T.StructType(
-    [
-        T.StructField("created_at", _S),
-        T.StructField("id", _L),
-        T.StructField("id_str", _S),
-        T.StructField("text", _S),
-        T.StructField("lang", _S),
-        T.StructField("truncated", T.BooleanType()),
-        T.StructField(
-            "user",
-            T.StructType(
-                [
-                    T.StructField("id", _L),
-                    T.StructField("id_str", _S),
-                    T.StructField("screen_name", _S),
-                ]
-            ),
-        ),
-        T.StructField("delete", T.MapType(_S, _S)),
-        T.StructField("limit", T.MapType(_S, _S)),
-        T.StructField("timestamp_ms", _S),
-        T.StructField("_corrupt", _S),
-    ]
-)
-
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 # created_at of a status, e.g. 'Mon Mar 04 10:00:05 +0000 2024', after the
 # leading day name: the offset makes the instant independent of time zone.
 STATUS_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
-def _is_object(raw: Column) -> Column:
-    """True for a JSON document whose top level is an object."""
-    return F.ltrim(raw).startswith("{")
+def _document(raw: str) -> Column:
+    """The JSON object that a text consists of as a variant; null for anything
+    else. Within brackets, a second document or trailing text is an error."""
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(raw), F.lit("]")))
+    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(alone & F.col(raw).rlike(r"^\s*\{"), F.variant_get(listed, "$[0]", "variant"))
+
+
+def _string(document: Column, path: str) -> Column:
+    """A field that holds a JSON string; null for other types."""
+    field = F.try_variant_get(document, path, "variant")
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(document, path, "string"))
+
+
+def _present(document: Column, path: str) -> Column:
+    """Whether a field is there and not JSON null."""
+    return F.coalesce(F.schema_of_variant(F.try_variant_get(document, path, "variant")) != "VOID", F.lit(False))
 
 
 def parse_timeline_pages(pages: DataFrame) -> DataFrame:
-    """Add ``doc`` (parsed body) and ``reject_reason`` (null when usable)."""
-    doc = F.from_json("body", TIMELINE_SCHEMA, _JSON_OPTIONS)
-    parsed = pages.withColumn("doc", doc)
+    """Add ``items`` (the body's data array) and ``reject_reason`` (null when usable)."""
+    parsed = pages.withColumn("doc", _document("body"))
+    parsed = parsed.withColumn("items", F.try_variant_get("doc", "$.data", "array<variant>"))
     reason = (
-        F.when(
-            F.col("doc").isNull()
-            | F.col("doc._corrupt").isNotNull()
-            | ~_is_object(F.col("body")),
-            F.lit("invalid json"),
-        )
-        .when(F.col("doc.errors").isNotNull() & F.col("doc.data").isNull(), F.lit("error response"))
-        .when(F.col("doc.data").isNull(), F.lit("no data"))
+        F.when(F.col("doc").isNull(), F.lit("invalid json"))
+        .when(F.col("items").isNull() & _present(F.col("doc"), "$.errors"), F.lit("error response"))
+        .when(F.col("items").isNull(), F.lit("no data"))
     )
-    return parsed.withColumn("reject_reason", reason)
+    return parsed.withColumn("reject_reason", reason).drop("doc")
 
 
 def timeline_items(pages: DataFrame) -> DataFrame:
@@ -92,15 +52,16 @@ def timeline_items(pages: DataFrame) -> DataFrame:
     text (JSON-unescaped)."""
     parsed = parse_timeline_pages(pages).where(F.col("reject_reason").isNull())
     items = parsed.select(
-        "page_id", "user_id", F.posexplode("doc.data").alias("item_pos", "item")
+        "page_id", "user_id", F.posexplode("items").alias("item_pos", "item")
     )
-    return items.where(F.col("item.text").isNotNull()).select(
+    item = F.col("item")
+    return items.select(
         "page_id",
         "user_id",
         F.col("item_pos").cast("int").alias("item_pos"),
-        F.col("item.id").alias("item_id"),
-        F.col("item.text").alias("text"),
-    )
+        F.try_variant_get(item, "$.id", "string").alias("item_id"),
+        _string(item, "$.text").alias("text"),
+    ).where("text is not null")
 
 
 def timeline_rejects(pages: DataFrame) -> DataFrame:
@@ -113,20 +74,29 @@ def timeline_rejects(pages: DataFrame) -> DataFrame:
 
 
 def parse_status_lines(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``status`` (parsed line) and ``reject_reason`` (null for a status
-    with a string text). Works on batch and streaming DataFrames."""
-    parsed = lines.withColumn("status", F.from_json(value, STATUS_SCHEMA, _JSON_OPTIONS))
-    s = F.col("status")
+    """Add ``status`` (fields of the parsed line) and ``reject_reason`` (null for
+    a status with a string text). Works on batch and streaming DataFrames."""
+    parsed = lines.withColumn("doc", _document(value))
+    doc = F.col("doc")
+    user = F.struct(
+        _string(doc, "$.user.id_str").alias("id_str"), _string(doc, "$.user.screen_name").alias("screen_name")
+    )
+    status = F.struct(
+        F.try_variant_get(doc, "$.id", "bigint").alias("id"),
+        _string(doc, "$.created_at").alias("created_at"),
+        _string(doc, "$.text").alias("text"),
+        _string(doc, "$.lang").alias("lang"),
+        user.alias("user"),
+    )
+    # A notice has no text; a status may carry fields of the same names.
+    no_text = _string(doc, "$.text").isNull()
     reason = (
-        F.when(
-            s.isNull() | s["_corrupt"].isNotNull() | ~_is_object(F.col(value)),
-            F.lit("invalid json"),
-        )
-        .when(s["delete"].isNotNull(), F.lit("delete notice"))
-        .when(s["limit"].isNotNull(), F.lit("limit notice"))
-        .when(s["text"].isNull(), F.lit("no text"))
+        F.when(doc.isNull(), F.lit("invalid json"))
+        .when(no_text & _present(doc, "$.delete"), F.lit("delete notice"))
+        .when(no_text & _present(doc, "$.limit"), F.lit("limit notice"))
+        .when(no_text, F.lit("no text"))
     )
-    return parsed.withColumn("reject_reason", reason)
+    return parsed.withColumn("status", status).withColumn("reject_reason", reason).drop("doc")
 
 
 def status_created_at(created_at: Column) -> Column:

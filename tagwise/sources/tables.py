@@ -40,7 +40,6 @@ SCHEMAS: dict[str, T.StructType] = {
         ("published_at", _TS),
         ("views", _L),
     ),
-    "topic_board": _schema(("pos", _I), *[(f"topic{k}", _S) for k in range(30)]),
     "published_lexicon": _schema(("topic_num", _I), ("word", _S), ("frequency", _L)),
     "word_list": _schema(("word", _S)),
     "stop_words": _schema(("word", _S)),
@@ -54,8 +53,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read table ``name`` from ``data_dir`` with its declared schema. The topic
+    board has none: it has as many topic columns as its model has topics."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def topic_columns(board: DataFrame) -> list[str]:

@@ -20,13 +20,14 @@ from tagwise.sources.tables import read_table
 from tagwise.streaming import runs
 from tagwise.streaming import statuses as st
 
-STATUS_FILES = "status_stream.parquet"
+# A pattern, so that the stream source takes a single file as well as a folder.
+STATUS_FILES = "status_stream.parque[t]"
 # The scheduled refit of the stream's topics.
 REFIT = tm.TopicModelConfig(topics=5, sweeps=5, top_tags=30)
 
 
 def _lines(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    return runs.read_status_stream(spark, data_dir, STATUS_FILES, max_files)
+    return runs.read_status_stream(spark, f"{data_dir}/{STATUS_FILES}", max_files_per_trigger=max_files)
 
 
 def _run_to_folders(stream: DataFrame, label: str, output_mode: str = "append") -> str:
@@ -91,7 +92,7 @@ def ingest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_path(spark, "status-ingest")
     runs.run_to_end(
         ingest(
-            spark, data_dir, f"{base}/archive", f"{base}/rejects", f"{base}/checkpoint", STATUS_FILES
+            spark, f"{data_dir}/{STATUS_FILES}", f"{base}/archive", f"{base}/rejects", f"{base}/checkpoint"
         )
     )
     return spark.read.parquet(f"{base}/archive").drop("batch_id")
@@ -195,7 +196,7 @@ def stream_refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_path(spark, "stream-refresh")
     runs.run_to_end(
         refresh_model(
-            spark, data_dir, f"{base}/archive", f"{base}/models", f"{base}/checkpoint", STATUS_FILES
+            spark, f"{data_dir}/{STATUS_FILES}", f"{base}/archive", f"{base}/models", f"{base}/checkpoint"
         )
     )
     models = spark.read.parquet(f"{base}/models")
