@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 LARGE_GROUPS = 1000
 # Tables of up to this many rows fit one task whatever their groups are.
 ONE_TASK_ROWS = 1_000_000
+# Groups of a table of up to this many rows are few enough to broadcast.
+BROADCAST_ROWS = 200_000
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
-    """``rows`` left-joined to ``groups``, which holds one row per ``key``.
+    """``rows``, ``total`` in number, left-joined to ``groups``, which holds one
+    row per ``key`` of theirs.
 
     Rows of large groups (``size`` over a thousandth of ``total``) meet their
     group by broadcast and stay where they are; at most ``LARGE_GROUPS`` groups
@@ -22,6 +25,8 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     group, or with a null key, keep null group columns. ``rows`` should be
     narrow: of a table with up to ``ONE_TASK_ROWS`` rows, all may have one key.
     """
+    if total <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(groups), key, "left")
     if total <= ONE_TASK_ROWS:
         return rows.join(groups, key, "left")
     bound = total / LARGE_GROUPS

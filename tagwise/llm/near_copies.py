@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwise.llm.components import connect
@@ -23,8 +23,9 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_VALUES = 5
 VALUES = BANDS * BAND_VALUES
-# Turns in which texts that share a band are held against a central one.
-TURNS = 4
+# Texts of a band that are held against all others of it in the first turn after
+# the central one; each further turn takes 16 times as many.
+FIRST_STRAYS = 64
 BROADCAST_IDS = 500_000
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -116,7 +117,8 @@ def bag_name(bag: tuple[np.ndarray, np.ndarray]) -> bytes | None:
 
 
 def sign_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, bag, keys``: each document's bag of shingles and band keys."""
+    """``doc_id, bag, words, keys``: each document's bag of shingles, how many it
+    holds, and its band keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,13 +127,14 @@ def sign_documents(docs: DataFrame) -> DataFrame:
                 bags = [shingles(text.as_py()) for text in part["text"]]
                 names = [bag_name(b) for b in bags]
                 keys = [k.tolist() if name else [] for k, name in zip(band_keys(bag_signatures(bags)), names)]
+                sizes = pa.array([int(counts.sum()) for _, counts in bags], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(names, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "bag", "keys"],
+                    [part["doc_id"], pa.array(names, pa.binary()), sizes, pa.array(keys, pa.list_(pa.int64()))],
+                    ["doc_id", "bag", "words", "keys"],
                 )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"))
-    return texts.mapInArrow(sign, "doc_id long, bag binary, keys array<long>")
+    return texts.mapInArrow(sign, "doc_id long, bag binary, words long, keys array<long>")
 
 
 def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -140,11 +143,13 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     Documents are linked when the weighted Jaccard similarity of their
     five-word shingles is at least ``similarity``; a class is what links
     connect. Texts with the same shingles are one node, however many copies
-    there are. Nodes that share a signature band are candidates. In each turn
-    the most central node of a band, the one that meets most others in all its
-    bands, is held against the band's nodes of other classes by their exact
-    shingles, so the work of a turn is at most one comparison per node and band
-    and no group is expanded into pairs.
+    there are. Nodes that share a signature band are candidates. First the most
+    central node of a band, the one that meets most others in all its bands, is
+    held against the rest of the band by their exact shingles. That joins a
+    group of copies without expanding it into pairs. Strays, the nodes then in
+    another class than their band's centre, are held against all nodes of other
+    classes in the band, some in each turn, until no band has any left: every two
+    candidates are compared or already in one class.
 
     Returns ``doc_id, class_id, class_size``, a row per input row. ``class_id``
     is the smallest ``doc_id`` of the class. A text without words, null
@@ -152,7 +157,10 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     """
     signed, _ = materialize(sign_documents(docs), "signatures")
     nodes = signed.where("bag is not null").groupBy("bag").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("keys").alias("keys")
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
+        F.first("words").alias("words"),
+        F.first("keys").alias("keys"),
     )
     nodes, _ = materialize(nodes, "distinct-texts")
     links = _link_nodes(docs, nodes, similarity)
@@ -190,40 +198,52 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
 
 def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame | None:
     """Links ``a, b`` between similar nodes, enough to connect their classes."""
-    keyed = nodes.select(F.explode("keys").alias("key"), "bag")
+    keyed = nodes.select(F.explode("keys").alias("key"), "bag", "words")
     sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     sizes, _ = materialize(sizes, "shared-bands")
     shared, _ = materialize(
-        join_groups(keyed, sizes, "key", "size", 24 * nodes.count()).where("size is not null"), "band-members"
+        join_groups(keyed, sizes, "key", "size", BANDS * nodes.count()).where("size is not null"), "band-members"
     )
     central = shared.groupBy("bag").agg(F.sum("size").alias("met"))
-    members, _ = materialize(shared.join(central, "bag"), "candidates")
+    central, _ = materialize(central, "candidate-texts")
+    central = checked_broadcast(central, limit=BROADCAST_IDS)
+    members = shared.join(central, "bag")
+    total = shared.count()
+    if not total:
+        return None
     bags = _bags_of(docs, nodes.join(central, "bag", "left_semi"))
-    members = members.withColumn("root", F.col("bag"))
-    links = None
-    for _ in range(TURNS):
-        centre = F.max(F.struct("met", "bag", "root"))
-        bands = members.groupBy("key").agg(
-            centre.alias("centre"), F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")
-        )
-        bands, _ = materialize(
-            bands.where("low != high").select("key", "centre", F.col("size").alias("left")), "open-bands"
-        )
-        members = join_groups(members, bands, "key", "left", max(1, members.count())).where("centre is not null")
-        members, _ = materialize(members.where(F.col("bag") != F.col("centre.bag")), "open-members")
-        pairs = members.where(F.col("root") != F.col("centre.root"))
-        pairs = pairs.select(F.col("centre.bag").alias("a"), F.col("bag").alias("b")).distinct()
+    centres = members.groupBy("key").agg(
+        F.max(F.struct("met", "bag", "words")).alias("centre"), F.first("size").alias("held")
+    )
+    members = join_groups(members, centres, "key", "held", total)
+    members = members.select(
+        "key", "bag", "words", "met", F.col("centre.bag").alias("centre"), F.col("centre.words").alias("centre_words")
+    )
+    members, _ = materialize(members, "centred-members")
+    pairs = members.selectExpr("centre a", "centre_words words_a", "bag b", "words words_b")
+    links, _ = materialize(_similar(pairs, bags, similarity), "new-links")
+    taken = FIRST_STRAYS
+    while True:
+        # Strays are in another class than the centre of their band.
+        roots = connect(links)
+        roots = checked_broadcast(roots, limit=BROADCAST_IDS)
+        own, main = roots.toDF("bag", "root"), roots.toDF("centre", "main")
+        placed = members.join(own, "bag", "left").join(main, "centre", "left")
+        placed = placed.withColumns({"root": F.coalesce("root", "bag"), "main": F.coalesce("main", "centre")})
+        placed, _ = materialize(placed, "placed-members")
+        strays = placed.where("root != main")
+        order = Window.partitionBy("key").orderBy(F.desc("met"), "bag")
+        strays = strays.withColumn("place", F.row_number().over(order)).where(F.col("place") <= taken)
+        strays, _ = materialize(strays.select("key", "bag", "words", "root"), "strays")
+        if strays.isEmpty():
+            return links
+        pairs = strays.toDF("key", "a", "words_a", "root_a").join(placed, "key").where("root_a != root")
+        pairs = pairs.selectExpr("a", "words_a", "bag b", "words words_b")
         new, _ = materialize(_similar(pairs, bags, similarity), "new-links")
-        members = members.drop("centre", "left")
-        if not new.isEmpty():
-            links = new if links is None else links.union(new)
-            roots = connect(links).withColumnRenamed("node", "bag")
-            members = members.drop("root").join(roots, "bag", "left")
-            members = members.withColumn("root", F.coalesce("root", "bag"))
-        members, _ = materialize(members, "open-members")
-        if members.isEmpty():
-            break
-    return links
+        links = links.union(new)
+        open_bands = strays.select("key").distinct()
+        members = placed.drop("root", "main").join(open_bands, "key", "left_semi").join(strays, ["key", "bag"], "left_anti")
+        taken *= 16
 
 
 def _bags_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -250,7 +270,13 @@ def _bags_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` whose multisets overlap enough."""
+    """Pairs ``a, b`` whose multisets overlap enough.
+
+    Multisets whose sizes ``words_a`` and ``words_b`` differ too much can't.
+    """
+    near = F.least("words_a", "words_b") >= similarity * F.greatest("words_a", "words_b")
+    pairs = pairs.where(near & (F.col("a") != F.col("b")))
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     def overlap(*columns: pa.Array) -> pa.Array:
         found = []

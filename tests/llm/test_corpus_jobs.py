@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -248,6 +249,33 @@ def test_near_copies(spark):
     assert left.columns == docs.columns and left.count() == 9
 
 
+def test_near_copies_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "FIRST_STRAYS", 1)
+    draw = random.Random(5)
+    texts = []
+    for family in range(4):
+        base = [f"w{family}x{k}" for k in range(120)]
+        for _ in range(25):
+            words = list(base)
+            for at in draw.sample(range(120), draw.choice([0, 1, 2, 3, 4, 6])):
+                words[at] = f"new{draw.random()}"
+            texts.append(" ".join(words))
+    bags = []
+    for text in texts:
+        words = text.split()
+        bags.append(Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4)))
+    expected = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total() and expected[a] != expected[b]:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if root == high else root for root in expected]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_copies.group_near_copies(docs).collect()}
+    assert len(set(expected)) > 4
+    assert [found[k] for k in range(len(texts))] == expected
+
+
 def test_empty_tables(empty, spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     results = [
