@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagwise.llm.components import connect
@@ -23,9 +23,8 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_VALUES = 5
 VALUES = BANDS * BAND_VALUES
-# Texts of a band that are held against all others of it in the first turn after
-# the central one; each further turn takes 16 times as many.
-FIRST_STRAYS = 64
+# Shingles that can count as frequent, at most.
+FREQUENT_SHINGLES = 50_000
 BROADCAST_IDS = 500_000
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -147,9 +146,9 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     central node of a band, the one that meets most others in all its bands, is
     held against the rest of the band by their exact shingles. That joins a
     group of copies without expanding it into pairs. Strays, the nodes then in
-    another class than their band's centre, are held against all nodes of other
-    classes in the band, some in each turn, until no band has any left: every two
-    candidates are compared or already in one class.
+    another class than the centre of one of their bands, are held against every
+    node of another class with which they share one of their rarest shingles, as
+    any two similar texts do. So no link between candidates is lost.
 
     Returns ``doc_id, class_id, class_size``, a row per input row. ``class_id``
     is the smallest ``doc_id`` of the class. A text without words, null
@@ -222,28 +221,62 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: float) -> DataFra
     members, _ = materialize(members, "centred-members")
     pairs = members.selectExpr("centre a", "centre_words words_a", "bag b", "words words_b")
     links, _ = materialize(_similar(pairs, bags, similarity), "new-links")
-    taken = FIRST_STRAYS
-    while True:
-        # Strays are in another class than the centre of their band.
-        roots = connect(links)
-        roots = checked_broadcast(roots, limit=BROADCAST_IDS)
-        own, main = roots.toDF("bag", "root"), roots.toDF("centre", "main")
-        placed = members.join(own, "bag", "left").join(main, "centre", "left")
-        placed = placed.withColumns({"root": F.coalesce("root", "bag"), "main": F.coalesce("main", "centre")})
-        placed, _ = materialize(placed, "placed-members")
-        strays = placed.where("root != main")
-        order = Window.partitionBy("key").orderBy(F.desc("met"), "bag")
-        strays = strays.withColumn("place", F.row_number().over(order)).where(F.col("place") <= taken)
-        strays, _ = materialize(strays.select("key", "bag", "words", "root"), "strays")
-        if strays.isEmpty():
-            return links
-        pairs = strays.toDF("key", "a", "words_a", "root_a").join(placed, "key").where("root_a != root")
-        pairs = pairs.selectExpr("a", "words_a", "bag b", "words words_b")
-        new, _ = materialize(_similar(pairs, bags, similarity), "new-links")
-        links = links.union(new)
-        open_bands = strays.select("key").distinct()
-        members = placed.drop("root", "main").join(open_bands, "key", "left_semi").join(strays, ["key", "bag"], "left_anti")
-        taken *= 16
+    # Strays are in another class than the centre of some band of theirs.
+    roots = checked_broadcast(connect(links), limit=BROADCAST_IDS)
+    own, main = roots.toDF("bag", "root"), roots.toDF("centre", "main")
+    placed = members.join(own, "bag", "left").join(main, "centre", "left")
+    strays = placed.where(F.coalesce("root", "bag") != F.coalesce("main", "centre")).select("bag").distinct()
+    strays, _ = materialize(strays, "strays")
+    rare = _rare_shingles(bags, similarity).join(own, "bag", "left")
+    rare, _ = materialize(rare.withColumn("root", F.coalesce("root", "bag")), "rare-shingles")
+    near = F.least("words_a", "words_b") >= similarity * F.greatest("words_a", "words_b")
+    first = rare.join(checked_broadcast(strays, limit=BROADCAST_IDS), "bag", "left_semi")
+    first = first.selectExpr("shingle", "bag a", "words words_a", "root root_a")
+    pairs = first.join(rare.selectExpr("shingle", "bag b", "words words_b", "root root_b"), "shingle")
+    pairs = pairs.where(near & (F.col("root_a") != F.col("root_b"))).drop("shingle")
+    new, _ = materialize(_similar(pairs, bags, similarity), "new-links")
+    return links.union(new)
+
+
+def _rare_shingles(bags: DataFrame, similarity: float) -> DataFrame:
+    """``bag, words, shingle``: the rarest shingles of each multiset, enough that
+    any two with the similarity have one of these in common.
+
+    Shingles have one order, frequent ones last. What comes after the first ones
+    weighs less than the part that two similar multisets share, so the first
+    shingle that they share is among these in both.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for value in batch["shingles"]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(value.as_py(), np.int64))], ["shingle"])
+
+    total = bags.agg(F.sum(F.length("shingles") / 8)).first()[0] or 0
+    times = bags.select("shingles").mapInArrow(spread, "shingle long").groupBy("shingle").count()
+    # No more than FREQUENT_SHINGLES can be over this bound.
+    times = times.where(F.col("count") > max(20, total / FREQUENT_SHINGLES)).toPandas().sort_values("shingle")
+    frequent = bags.sparkSession.sparkContext.broadcast((times["shingle"].to_numpy(np.int64), times["count"].to_numpy(np.int64)))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, known_times = frequent.value
+        for batch in batches:
+            for bag, shingles, counts in zip(batch["bag"], batch["shingles"], batch["counts"]):
+                own, weights = np.frombuffer(shingles.as_py(), np.int64), np.frombuffer(counts.as_py(), np.int32)
+                often = np.zeros(len(own), np.int64)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                    often = np.where(known[at] == own, known_times[at], 0)
+                order = np.lexsort((own, often))
+                words = int(weights.sum())
+                enough = np.searchsorted(np.cumsum(weights[order]), (1 - similarity) * words + 1e-6, "right") + 1
+                chosen = own[order[:enough]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([bag.as_py()] * len(chosen), pa.binary()), pa.array(np.full(len(chosen), words)), pa.array(chosen)],
+                    ["bag", "words", "shingle"],
+                )
+
+    return bags.mapInArrow(choose, "bag binary, words long, shingle long")
 
 
 def _bags_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -249,8 +249,7 @@ def test_near_copies(spark):
     assert left.columns == docs.columns and left.count() == 9
 
 
-def test_near_copies_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(near_copies, "FIRST_STRAYS", 1)
+def test_near_copies_equal_brute_force(spark):
     draw = random.Random(5)
     texts = []
     for family in range(4):
