@@ -9,6 +9,8 @@ checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,12 +32,10 @@ def _lines(spark: SparkSession, data_dir: str, max_files: int | None = None) ->
     return runs.read_status_stream(spark, f"{data_dir}/{STATUS_FILES}", max_files_per_trigger=max_files)
 
 
-def _run_to_folders(stream: DataFrame, label: str, output_mode: str = "append") -> str:
+def _run_to_folders(stream: DataFrame, label: str) -> str:
     spark = stream.sparkSession
     base = work_path(spark, label)
-    runs.run_to_end(
-        runs.start_folders(stream, f"{base}/out", f"{base}/checkpoint", output_mode=output_mode)
-    )
+    runs.run_to_end(runs.start_folders(stream, f"{base}/out", f"{base}/checkpoint"))
     return f"{base}/out"
 
 
@@ -45,10 +45,27 @@ def _folders(stream: DataFrame, label: str) -> DataFrame:
     return runs.read_folders(stream.sparkSession, path, schema).drop("batch_id")
 
 
-def _latest(stream: DataFrame, label: str, keys: list[str]) -> DataFrame:
-    schema = stream.schema
-    path = _run_to_folders(stream, label, output_mode="update")
-    return runs.read_latest(stream.sparkSession, path, schema, keys)
+def window_totals(
+    lines: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    total: str,
+    folder: str,
+) -> DataFrame:
+    """Totals per key over all lines that arrived so far.
+
+    Each batch writes its own partial counts to ``folder`` and reading adds
+    them up, so files may come in any order and batches may be of any size.
+    A later call with the same folder goes on where the last one stopped.
+    """
+    schema = summarize(lines).schema
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        summarize(batch).write.mode("overwrite").parquet(runs.batch_folder(f"{folder}/out", batch_id))
+
+    runs.run_to_end(runs.start_batches(lines, handle, f"{folder}/checkpoint"))
+    parts = runs.read_folders(lines.sparkSession, f"{folder}/out", schema)
+    return parts.groupBy(*keys).agg(F.sum(total).alias(total))
 
 
 def ingest(
@@ -114,30 +131,40 @@ def stream_tag_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live tag view: words per one-minute arrival window and key over a
     25% sample of the stream."""
     pairs = st.tag_words(st.sample(st.status_texts(_lines(spark, data_dir))))
-    return _latest(st.window_tag_words(pairs), "stream-tag-windows", ["window_start", "tag"])
+    return st.window_tag_words(_folders(pairs, "stream-tag-windows"))
 
 
 def stream_tag_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(window_start, tag, word, n) over the whole stream, with state of one
-    count per window, key and word."""
-    counts = st.window_tag_word_counts(st.status_texts(_lines(spark, data_dir)))
-    return _latest(counts, "stream-tag-counts", ["window_start", "tag", "word"])
+    """(window_start, tag, word, n) over the whole stream."""
+    return window_totals(
+        _lines(spark, data_dir),
+        lambda lines: st.window_tag_word_counts(st.status_texts(lines)),
+        ["window_start", "tag", "word"],
+        "n",
+        work_path(spark, "stream-tag-counts"),
+    )
 
 
 def stream_split_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """(window_start, piece, n): raw space-separated pieces per window."""
-    pieces = st.window_split_pieces(st.status_texts(_lines(spark, data_dir)))
-    return _latest(pieces, "stream-pieces", ["window_start", "piece"])
+    return window_totals(
+        _lines(spark, data_dir),
+        lambda lines: st.window_split_pieces(st.status_texts(lines)),
+        ["window_start", "piece"],
+        "n",
+        work_path(spark, "stream-pieces"),
+    )
 
 
 def top_stream_tags_per_window(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The ``n`` keys carried by the most statuses in each window. The
-    stream keeps one count per (window, key); ranking runs on the stored
-    counts, since ranking windows are not available on streams."""
-    counts = _latest(
-        st.window_key_statuses(st.status_texts(_lines(spark, data_dir))),
-        "stream-key-counts",
+    """The ``n`` keys carried by the most statuses in each window, ranked on
+    the stored counts, since ranking windows are not available on streams."""
+    counts = window_totals(
+        _lines(spark, data_dir),
+        lambda lines: st.window_key_statuses(st.status_texts(lines)),
         ["window_start", "tag"],
+        "statuses",
+        work_path(spark, "stream-key-counts"),
     )
     order = Window.partitionBy("window_start").orderBy(F.desc("statuses"), "tag")
     return (

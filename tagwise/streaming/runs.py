@@ -4,15 +4,15 @@ Sinks write each micro-batch to its own folder ``<path>/batch_id=<id>`` and
 replace that folder when the batch is replayed. With the query's checkpoint
 this makes every output exactly-once: after a stop, the restarted query
 replays at most the unfinished batch, and its folder is overwritten rather
-than appended to. Aggregations run in update mode; each batch writes the
-rows it changed, and readers keep the newest version of every key.
+than appended to. Aggregations write partial results of each batch, which
+readers add up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -108,14 +108,3 @@ def read_folders(spark: SparkSession, path: str, schema) -> DataFrame:
         + [T.StructField("batch_id", T.IntegerType(), True)]
     )
     return spark.read.schema(with_batch).parquet(path)
-
-
-def read_latest(spark: SparkSession, path: str, schema, keys: list[str]) -> DataFrame:
-    """The newest version of each key among update-mode batches."""
-    rows = read_folders(spark, path, schema)
-    newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return (
-        rows.withColumn("_v", F.row_number().over(newest))
-        .where(F.col("_v") == 1)
-        .drop("_v", "batch_id")
-    )

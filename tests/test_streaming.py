@@ -186,3 +186,21 @@ def test_tag_word_windows_match_brute_force(spark):
     got = {(r["window_start"], r["tag"]): r["words"] for r in jobs.stream_tag_word_windows(spark, path).collect()}
     lines = [(r["line_id"], r["arrived_at"], r["value"]) for r in read_table(spark, path, "status_stream").collect()]
     assert got == _brute_force_windows(lines)
+
+
+def test_window_totals_survive_late_files_and_a_restart(spark):
+    base = tempfile.mkdtemp(prefix="window-totals-")
+    source, staged = os.path.join(base, "source"), os.path.join(base, "staged")
+    lines = read_table(spark, data_dir("sf0.001"), "status_stream")
+    _split_into_files(spark, lines, staged, 3)
+    os.makedirs(source)
+
+    def summarize(rows):
+        return st.window_tag_word_counts(st.status_texts(rows))
+
+    for part in (2, 0, 1):  # the newest lines come first
+        os.rename(os.path.join(staged, f"part-{part}"), os.path.join(source, f"part-{part}"))
+        stream = runs.read_status_stream(spark, source + "/*", max_files_per_trigger=1)
+        keys = ["window_start", "tag", "word"]
+        found = jobs.window_totals(stream, summarize, keys, "n", os.path.join(base, "totals"))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, summarize(lines).collect()))
