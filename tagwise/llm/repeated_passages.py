@@ -79,19 +79,25 @@ def anchors_of(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Names of all rows' texts, and the texts themselves with the first id.
+    """Names of all rows' texts, and each text once, with its first id.
 
     A text is named by its 128-bit hash; copies of it hold nothing new.
     """
     name = F.unhex(F.md5(utf8()))
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
     rows, _ = materialize(docs.select("doc_id", rank.alias("rank"), name.alias("name")), "text-names")
-    copied = rows.groupBy("name").agg(F.min("rank").alias("first_rank"), F.count("*").alias("copies"))
+    copied = rows.groupBy("name", "rank").agg(F.count("*").alias("times")).groupBy("name")
+    copied = copied.agg(F.min("rank").alias("first_rank"), F.sum("times").alias("copies"), F.max("times").alias("times"))
     copied, _ = materialize(copied.where("copies > 1"), "copied-texts")
     texts = docs.select(rank.alias("rank"), name.alias("name"), utf8().alias("text"))
     texts = texts.join(checked_broadcast(copied, limit=BROADCAST_TEXTS), "name", "left")
     texts = texts.where("first_rank is null or rank = first_rank")
-    return join_groups(rows, copied, "name", "copies", rows.count()), texts.select("rank", "name", "text")
+    if not copied.where("times > 1").isEmpty():
+        # Some rows have both their id and their text in common.
+        again, _ = materialize(texts.where("times > 1").dropDuplicates(["name"]), "repeated-rows")
+        texts = texts.where("times is null or times = 1").unionByName(again)
+    rows = join_groups(rows, copied.drop("times"), "name", "copies", rows.count())
+    return rows, texts.select("rank", "name", "text")
 
 
 def _repeated_anchors(texts: DataFrame) -> tuple[bytes, set[int]]:
@@ -196,13 +202,13 @@ def _repeats_in_buckets(stretches: DataFrame) -> DataFrame:
 
     def compare(bucket: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        bucket = bucket.sort_values(["key", "rank", "start"], kind="stable")
+        bucket = bucket.sort_values(["key", "rank", "name", "start"])
         mixed = bucket.groupby("key")["part"].transform("nunique").to_numpy() > 1
         # Anchors whose parts are all equal need no sorting: later ones repeat.
         later = bucket["key"].duplicated().to_numpy() & ~mixed
         for name, start, part in bucket.loc[later, ["name", "start", "part"]].itertuples(index=False):
             rows.append((name, start, start + len(part)))
-        rest = bucket[mixed].sort_values(["rank", "start"], kind="stable")
+        rest = bucket[mixed].sort_values(["rank", "name", "start"])
         flags = repeated_windows(rest["part"].tolist(), list(range(len(rest))))
         for name, start, flag in zip(rest["name"], rest["start"], flags):
             edges = np.flatnonzero(np.diff(flag.astype(np.int8), prepend=0, append=0))
@@ -219,11 +225,11 @@ def _repeats_in_buckets(stretches: DataFrame) -> DataFrame:
 def _repeats_of_windows(windows: DataFrame) -> DataFrame:
     """``name, start, end`` of windows of frequent anchors that start earlier."""
     earliest = windows.groupBy("window").agg(
-        F.min(F.struct("rank", "start")).alias("first"), F.count("*").alias("times")
+        F.min(F.struct("rank", "name", "start")).alias("first"), F.count("*").alias("times")
     )
     earliest, _ = materialize(earliest.where("times > 1"), "repeated-windows")
     found = join_groups(windows, earliest, "window", "times", windows.count())
-    later = F.struct("rank", "start") > F.col("first")
+    later = F.struct("rank", "name", "start") > F.col("first")
     return found.where(later).select("name", "start", (F.col("start") + WINDOW).alias("end"))
 
 
@@ -237,7 +243,8 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``, a row per
     input row, and the remaining bytes as ``kept`` with ``with_text``. Null and
     empty texts are empty. Of equal texts with the same id all stay; a null id
-    counts as the last.
+    counts as the last. Different texts with the same id, or without one, are
+    ordered by their hashes, so one of them keeps what they share.
 
     Every window has an anchor that depends on its content only. Anchors found
     once are passed over; parts of texts around the others are dealt by anchor

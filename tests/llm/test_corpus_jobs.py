@@ -188,6 +188,19 @@ def test_repeated_passages(spark, monkeypatch, frequent):
         assert found[doc_id]["n_removed"] == sum(gone)
 
 
+@pytest.mark.parametrize("frequent", [2_000, 1])
+def test_repeated_rows_keep_their_text(spark, monkeypatch, frequent):
+    monkeypatch.setattr(repeated_passages, "FREQUENT", frequent)
+    same, unnamed, shared = words(1, 60), words(2, 60), words(3, 60)
+    texts = [(1, same), (1, same), (2, same), (None, unnamed), (None, unnamed)]
+    texts += [(None, shared + " one"), (None, shared + " two")]
+    rows = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    found = [(r["doc_id"], bytes(r["kept"]).decode()) for r in repeated_passages.remove_repeats(rows, with_text=True).collect()]
+    assert Counter(found)[1, same] == 2 and Counter(found)[2, ""] == 1
+    assert Counter(found)[None, unnamed] == 2
+    assert sum(shared in kept for _, kept in found) == 1
+
+
 def test_toxicity_is_learned_from_document_labels(spark):
     texts = [(k, ". ".join(words(31 * k + s, 8) for s in range(6)) + (". you grobnik" if k % 4 == 0 else "")) for k in range(400)]
     rows = spark.createDataFrame([*texts, (400, None)], "doc_id long, text string")
