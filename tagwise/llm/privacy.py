@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagwise.llm.documents import text_or_empty
+from tagwise.llm.documents import text_or_empty, utf8
 from tagwise.session import checked_broadcast, materialize
 
 # Identifiers, found from left to right without overlaps. Look-behinds and
@@ -30,6 +30,7 @@ LEAST_CONTEXTS = 3
 GENERALISE = 0.6
 REMOVE = 0.9
 BROADCAST_WORDS = 100_000
+BROADCAST_TEXTS = 200_000
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -91,11 +92,24 @@ def identifier_spans(text: Column) -> dict[str, Column]:
     }
 
 
-def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
+def _shared_texts(found: DataFrame) -> tuple[DataFrame, int]:
+    """``text, identifiers, share`` of each row, and the number of distinct texts.
+
+    Copies of a text have equal shares that add up to one, so a sum of shares
+    counts distinct texts.
+    """
+    name = F.unhex(F.md5(utf8())).alias("name")
+    names, _ = materialize(found.groupBy(name).agg(F.count("*").alias("copies")), "text-copies")
+    copied = checked_broadcast(names.where("copies > 1"), limit=BROADCAST_TEXTS)
+    texts = found.select("text", "identifiers", name).join(copied, "name", "left")
+    return texts.select("text", "identifiers", (1 / F.coalesce("copies", F.lit(1))).alias("share")), names.count()
+
+
+def disclosing_words(found: DataFrame) -> DataFrame:
     """``word, disclosure`` of words that reveal an identifier of the corpus.
 
     Words around an identifier are its context; equal contexts, as in copies,
-    count once. With ``p`` as shares of all documents, a word discloses
+    count once. With ``p`` as shares of all distinct texts, a word discloses
     ``log(p(word, id) / (p(word) p(id))) / -log p(id)`` of the identifier's
     information: 1 for a word that stands nowhere else, 0 for one that is
     independent of it. The largest share over all identifiers counts.
@@ -121,18 +135,19 @@ def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
         .where(F.col("together") >= LEAST_CONTEXTS)
     )
     pairs, _ = materialize(pairs, "identifier-words")
-    documents = docs.count()
-    counts = _words_of(docs, pairs.select("word").distinct()).groupBy("word").agg(F.count("*").alias("word_count"))
+    texts, documents = _shared_texts(found)
+    counts = _words_of(texts, pairs.select("word").distinct(), "share").groupBy("word")
+    counts = counts.agg(F.round(F.sum("share")).alias("word_count"))
     information = F.log(F.lit(float(documents)) / F.col("id_count"))
     shared = F.log(F.col("together") * F.lit(float(documents)) / (F.col("id_count") * F.greatest("word_count", "together")))
     disclosed = pairs.join(counts, "word").groupBy("word").agg(F.max(shared / information).alias("disclosure"))
     return materialize(disclosed.where(F.col("disclosure") >= GENERALISE), "disclosing-words")[0]
 
 
-def _words_of(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """``doc_id, word`` for each document and each of ``words`` in it."""
+def _words_of(docs: DataFrame, words: DataFrame, column: str = "doc_id") -> DataFrame:
+    """``column`` and ``word`` for each document and each of ``words`` in it."""
     own = F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WORD), F.lit(0)))
-    return docs.select("doc_id", F.explode(own).alias("word")).join(
+    return docs.select(column, F.explode(own).alias("word")).join(
         checked_broadcast(words, limit=BROADCAST_WORDS), "word", "left_semi"
     )
 
@@ -149,7 +164,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     plain = docs.withColumn("text", text_or_empty())
     found = plain.withColumn("identifiers", F.concat(*identifier_spans(F.col("text")).values()))
-    words = disclosing_words(plain, found)
+    words = disclosing_words(found)
     if words.isEmpty():
         return found.withColumn("spans", F.col("identifiers"))
     told = _words_of(plain, words.select("word")).distinct().join(words, "word")

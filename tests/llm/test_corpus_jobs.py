@@ -160,6 +160,14 @@ def test_words_that_disclose_an_identifier_are_redacted(spark):
     assert "Zorblatt" not in left[3]["text"] and left[4]["text"] == "nothing of note" and left[4]["spans"] == 1
 
 
+def test_copies_do_not_hide_disclosing_words(spark):
+    texts = [f"write to joe.q@x.org or ask zorblatt {w}" for w in ("today", "now", "soon")] * 100
+    texts += [f"we write or ask today {k}" for k in range(100)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = [r["text"] for r in privacy.redact_documents(rows).collect()]
+    assert not any("zorblatt" in text for text in left) and sum("ask" in text for text in left) == 400
+
+
 def test_suffix_array():
     pick = random.Random(2)
     for _ in range(300):
