@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,8 @@ KINDS = ("email", "ip", "card", "phone")
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 WORD = r"[\p{L}]{3,}"
-# Characters on each side of an identifier whose words count as its context.
-CONTEXT_CHARS = 60
-# A word needs this many different contexts with one identifier to count.
-LEAST_CONTEXTS = 3
+# A word needs this many different texts with one identifier to count.
+LEAST_TEXTS = 3
 # Share of an identifier's information that a word discloses: from the first
 # bound it is replaced by a placeholder, from the second it is removed.
 GENERALISE = 0.6
@@ -108,46 +108,51 @@ def _shared_texts(found: DataFrame) -> tuple[DataFrame, int]:
 def disclosing_words(found: DataFrame) -> DataFrame:
     """``word, disclosure`` of words that reveal an identifier of the corpus.
 
-    Words around an identifier are its context; equal contexts, as in copies,
-    count once. With ``p`` as shares of all distinct texts, a word discloses
-    ``log(p(word, id) / (p(word) p(id))) / -log p(id)`` of the identifier's
-    information: 1 for a word that stands nowhere else, 0 for one that is
-    independent of it. The largest share over all identifiers counts.
+    All words of a text outside its identifiers stand together with each of
+    these; copies of a text count once. With ``p`` as shares of all distinct
+    texts, a word discloses ``log(p(word, id) / (p(word) p(id))) / -log p(id)``
+    of the identifier's information: 1 for a word that stands nowhere else, 0
+    for one that is independent of it. The largest share over all identifiers
+    counts. An identifier that every text holds has no information.
     """
-    spot = F.explode("identifiers").alias("spot")
-    start, end = F.col("spot.start"), F.col("spot.end")
-    before = F.substring("text", F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS)))
-    after = F.substring("text", end + 1, F.lit(CONTEXT_CHARS))
-    contexts = (
-        found.where(F.size("identifiers") > 0)
-        .select("text", spot)
-        .select(F.substring("text", start + 1, end - start).alias("id"), F.lower(F.concat_ws(" | ", before, after)).alias("context"))
-        .distinct()
+    texts, documents = _shared_texts(found)
+    ids = F.transform("identifiers", lambda s: F.substring("text", s["start"] + 1, s["end"] - s["start"]))
+    holders = texts.where(F.size("identifiers") > 0).select(
+        F.array_distinct(ids).alias("ids"), _words(_outside_identifiers()).alias("words"), "share"
     )
-    contexts, _ = materialize(contexts, "identifier-contexts")
-    known = contexts.groupBy("id").agg(F.count("*").alias("id_count")).where(F.col("id_count") >= LEAST_CONTEXTS)
-    words = F.array_distinct(F.regexp_extract_all("context", F.lit(WORD), F.lit(0)))
+    holders, _ = materialize(holders, "texts-with-identifiers")
+    held = holders.select(F.explode("ids").alias("id"), "words", "share")
+    known = held.groupBy("id").agg(F.round(F.sum("share")).alias("id_count"))
+    known, _ = materialize(known.where(F.col("id_count").between(LEAST_TEXTS, documents - 1)), "known-identifiers")
     pairs = (
-        contexts.join(known, "id")
-        .select("id", "id_count", F.explode(words).alias("word"))
+        held.join(checked_broadcast(known, limit=BROADCAST_WORDS), "id")
+        .select("id", "id_count", F.explode("words").alias("word"), "share")
         .groupBy("id", "id_count", "word")
-        .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= LEAST_CONTEXTS)
+        .agg(F.round(F.sum("share")).alias("together"))
+        .where(F.col("together") >= LEAST_TEXTS)
     )
     pairs, _ = materialize(pairs, "identifier-words")
-    texts, documents = _shared_texts(found)
-    counts = _words_of(texts, pairs.select("word").distinct(), "share").groupBy("word")
+    outside = texts.select(_outside_identifiers().alias("text"), "share")
+    counts = _words_of(outside, pairs.select("word").distinct(), "share").groupBy("word")
     counts = counts.agg(F.round(F.sum("share")).alias("word_count"))
     information = F.log(F.lit(float(documents)) / F.col("id_count"))
-    shared = F.log(F.col("together") * F.lit(float(documents)) / (F.col("id_count") * F.greatest("word_count", "together")))
+    shared = F.log(F.col("together") * F.lit(float(documents)) / (F.col("id_count") * F.col("word_count")))
     disclosed = pairs.join(counts, "word").groupBy("word").agg(F.max(shared / information).alias("disclosure"))
     return materialize(disclosed.where(F.col("disclosure") >= GENERALISE), "disclosing-words")[0]
 
 
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+
+
+def _outside_identifiers() -> Column:
+    """The text with a blank for each identifier."""
+    return _replaced(F.col("text"), F.col("identifiers"), lambda span: F.lit(" "))
+
+
 def _words_of(docs: DataFrame, words: DataFrame, column: str = "doc_id") -> DataFrame:
     """``column`` and ``word`` for each document and each of ``words`` in it."""
-    own = F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WORD), F.lit(0)))
-    return docs.select(column, F.explode(own).alias("word")).join(
+    return docs.select(column, F.explode(_words(text_or_empty())).alias("word")).join(
         checked_broadcast(words, limit=BROADCAST_WORDS), "word", "left_semi"
     )
 
@@ -191,17 +196,14 @@ def written_spans(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def redacted(text: str | Column, spans: str | Column) -> Column:
-    """The text with identifiers and clues replaced by placeholders such as
-    ``[email]`` and giveaways removed. Of overlapping spans the first is named."""
-    text = F.col(text) if isinstance(text, str) else text
+def _replaced(text: Column, spans: Column, name: Callable[[Column], Column]) -> Column:
+    """The text with ``name`` of each span in its place; of overlapping spans the first is named."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
     def replace(state: Column, span: Column) -> Column:
-        name = F.when(span["kind"] == "giveaway", F.lit("")).otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
-        name = F.when(span["start"] >= state["at"], name).otherwise("")
+        own = F.when(span["start"] >= state["at"], name(span)).otherwise("")
         gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        return F.struct(F.greatest(span["end"], state["at"]).alias("at"), F.concat(state["out"], gap, name).alias("out"))
+        return F.struct(F.greatest(span["end"], state["at"]).alias("at"), F.concat(state["out"], gap, own).alias("out"))
 
     def finish(state: Column) -> Column:
         return F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
@@ -210,6 +212,17 @@ def redacted(text: str | Column, spans: str | Column) -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(ordered, start, replace, finish)).otherwise(text)
 
 
+def redacted(text: str | Column, spans: str | Column) -> Column:
+    """The text with identifiers and clues replaced by placeholders such as
+    ``[email]`` and giveaways removed. Of overlapping spans the first is named."""
+
+    def name(span: Column) -> Column:
+        return F.when(span["kind"] == "giveaway", F.lit("")).otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
+
+    text, spans = (F.col(x) if isinstance(x, str) else x for x in (text, spans))
+    return _replaced(text, spans, name)
+
+
 def personal_data_report(docs: DataFrame) -> DataFrame:
     """``doc_id``, the count of each kind of identifier (``n_email, n_ip, n_card,
     n_phone``), a digest of the identifiers' spans and all spans as text."""

@@ -168,6 +168,17 @@ def test_copies_do_not_hide_disclosing_words(spark):
     assert not any("zorblatt" in text for text in left) and sum("ask" in text for text in left) == 400
 
 
+@pytest.mark.parametrize("footer", [False, True])
+def test_words_far_from_an_identifier_disclose_it(spark, footer):
+    """Far away in the text, or in a footer that is the same in all texts."""
+    common = "we write about the river and the stone and the light of the house " * 3
+    texts = [f"{k} {common} ask zorblatt or joe.q@x.org {common}" if footer else f"zorblatt {common} {k} joe.q@x.org" for k in range(9)]
+    texts += [f"{common} ask or tell {k}" for k in range(90)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = [r["text"] for r in privacy.redact_documents(rows).collect()]
+    assert not any("zorblatt" in text for text in left) and all(common in text for text in left)
+
+
 def test_suffix_array():
     pick = random.Random(2)
     for _ in range(300):
