@@ -56,9 +56,14 @@ class ToxicityModel:
         return [self.bias + sum(map(weight, set(WORD.findall(s)))) for s in sentences_of(text)]
 
     def score(self, text: bytes) -> float:
-        """Noisy-or: a text is toxic unless each of its sentences is clean."""
-        logits = np.array(self.sentence_logits(text) or [self.bias])
-        return float(-np.expm1(-np.logaddexp(0, logits).sum()))
+        """Noisy-or: a text is toxic unless each of its sentences is clean.
+
+        The bias counts once for the text. A sentence adds what its words put on
+        top of it, so sentences without telling words add nothing, however many.
+        """
+        least = np.logaddexp(0, self.bias)
+        added = np.logaddexp(0, np.array(self.sentence_logits(text))) - least
+        return float(-np.expm1(-least - np.maximum(added, 0).sum()))
 
 
 def telling_words(sample: DataFrame) -> list[bytes]:
@@ -130,23 +135,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUME
     number = {word: at for at, word in enumerate(words)}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sentences without a telling word are only counted."""
+        """Sentences without a telling word are left out."""
         for batch in batches:
-            blank, found = [], []
+            found = []
             for text in batch["text"]:
                 sentences = [
                     [number[f] for w in set(WORD.findall(s)) for f in features_of(w) if f in number]
                     for s in sentences_of(text.as_py())
                 ]
-                told = [s for s in sentences if s]
-                blank.append(len(sentences) - len(told))
-                found.append(told)
+                found.append([s for s in sentences if s])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(blank, pa.int32()), pa.array(found, pa.list_(pa.list_(pa.int32()))), batch["toxic"]],
-                ["blank", "sentences", "toxic"],
+                [pa.array(found, pa.list_(pa.list_(pa.int32()))), batch["toxic"]], ["sentences", "toxic"]
             )
 
-    rows = sample.mapInArrow(encode, "blank int, sentences array<array<int>>, toxic int").toPandas()
+    rows = sample.mapInArrow(encode, "sentences array<array<int>>, toxic int").toPandas()
     bias, weights = fit_noisy_or(rows, len(words))
     return ToxicityModel(bias, dict(zip(words, weights.tolist())))
 
@@ -164,22 +166,22 @@ def fit_noisy_or(rows: pd.DataFrame, words: int, rounds: int = 400, decay: float
     sizes = [len(s) for _, s in sentences]
     sentence_of = np.repeat(np.arange(len(sentences)), sizes)
     word_of = np.concatenate([np.asarray(s, int) for _, s in sentences]) if sentences else np.array([], int)
-    # An empty text counts as one blank sentence, so that it has a score.
-    blank = np.maximum(rows["blank"].to_numpy(float), np.array([not len(s) for s in rows["sentences"]], float))
 
     at = np.zeros(words + 1)
     at[-1] = -3.0
     mean, square = np.zeros_like(at), np.zeros_like(at)
     for step in range(1, rounds + 1):
         bias = at[-1]
-        logits = bias + np.bincount(sentence_of, at[word_of], len(sentences))
-        clean = np.bincount(doc_of, np.logaddexp(0, logits), len(rows)) + blank * np.logaddexp(0, bias)
+        told = np.bincount(sentence_of, at[word_of], len(sentences))
+        least, added = np.logaddexp(0, bias), np.logaddexp(0, bias + told) - np.logaddexp(0, bias)
+        clean = least + np.bincount(doc_of, np.maximum(added, 0), len(rows))
         # Derivative of a document's log likelihood per unit of sentence score.
         pull = np.where(toxic > 0, 1 / np.maximum(np.expm1(clean), 1e-9), -1.0)
-        per_sentence = pull[doc_of] / (1 + np.exp(-logits))
+        share = 1 / (1 + np.exp(-bias))
+        per_sentence = np.where(told >= 0, pull[doc_of] / (1 + np.exp(-bias - told)), 0.0)
         slope = np.empty_like(at)
         slope[:-1] = np.bincount(word_of, per_sentence[sentence_of], words)
-        slope[-1] = per_sentence.sum() + (pull * blank).sum() / (1 + np.exp(-bias))
+        slope[-1] = per_sentence.sum() + share * (pull.sum() - pull[doc_of[told >= 0]].sum())
         slope = slope / len(rows) - decay * np.append(at[:-1], 0)
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         at += 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)

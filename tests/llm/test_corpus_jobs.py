@@ -228,6 +228,8 @@ def test_toxicity_is_learned_from_document_labels(spark):
     assert len(held) > 80 and all(r["predicted"] == (r["doc_id"] % 4 == 0 and r["doc_id"] < 400) for r in held)
     model = toxicity.fit_toxicity(rows, labels)
     assert rows.where("doc_id = 0").select(toxicity.toxic_sentences(model)).first()[0] == ["you grobnik"]
+    long = ". ".join(words(k, 8) for k in range(20_000))
+    assert model.score(long.encode()) < 0.1 and model.score(f"{long}. you grobnik".encode()) > toxicity.TOXIC_SCORE
 
 
 def test_quality(spark, docs):
