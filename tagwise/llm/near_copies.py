@@ -298,7 +298,13 @@ def _bags_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     wanted, _ = materialize(nodes.select("bag", "doc_id"), "candidate-ids")
     ids = checked_broadcast(wanted.select("doc_id"), limit=BROADCAST_IDS)
     texts = docs.select("doc_id", utf8().alias("text")).join(ids, "doc_id", "left_semi")
-    found = texts.select("text").mapInArrow(collect, "bag binary, shingles binary, counts binary")
+    schema = "bag binary, shingles binary, counts binary"
+    found = texts.select("text").mapInArrow(collect, schema)
+    unnamed = wanted.where("doc_id is null").select("bag")
+    if not unnamed.isEmpty():
+        # Texts that only rows without an id hold are found by their bags.
+        others = docs.where("doc_id is null").select(utf8().alias("text")).mapInArrow(collect, schema)
+        found = found.union(others.join(checked_broadcast(unnamed, limit=BROADCAST_IDS), "bag", "left_semi"))
     return materialize(found.dropDuplicates(["bag"]), "candidate-shingles")[0]
 
 

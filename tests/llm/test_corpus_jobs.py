@@ -283,6 +283,14 @@ def test_near_copies(spark):
     assert left.columns == docs.columns and left.count() == 9
 
 
+def test_near_copies_without_an_id(spark):
+    text = " ".join(f"w{k}" for k in range(200))
+    rows = [(7, text), (None, f"{text} more"), (None, f"{text} other"), (None, None), (None, "alone here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r["doc_id"], r["class_id"], r["class_size"]) for r in near_copies.group_near_copies(docs).collect()]
+    assert Counter(found) == {(7, 7, 3): 1, (None, 7, 3): 2, (None, None, 1): 2}
+
+
 def test_near_copies_equal_brute_force(spark):
     draw = random.Random(5)
     texts = []
