@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagwise.llm import (
     exact_copies,
+    licenses,
     near_copies,
     packing,
     pieces,
     privacy,
     quality,
     repeated_passages,
+    source_divergence,
     token_counts,
     toxicity,
     web_archive,
@@ -74,3 +76,13 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates."""
     return near_copies.group_near_copies(read_documents(spark, folder))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document states."""
+    return licenses.scan_licenses(read_documents(spark, folder))
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words."""
+    return source_divergence.compare_sources(read_documents(spark, folder))
