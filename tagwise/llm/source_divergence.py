@@ -46,31 +46,34 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of terms by language and source, and by language (source null)
-    the documents that have them. Each text is split once, whatever its copies."""
-    found: defaultdict[tuple, Counter] = defaultdict(Counter)
+    """Occurrences of each term, and documents that have it, by language and
+    source. Each text is split once, whatever its copies."""
+    found: defaultdict[tuple, tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
 
     def rows() -> pa.RecordBatch:
-        flat = [(lang, source, term, n) for (lang, source), terms in found.items() for term, n in terms.items()]
+        sizes = [len(counts) for counts, _ in found.values()]
+        names = [pa.array(np.repeat([key[i] for key in found], sizes).tolist(), pa.string()) for i in range(2)]
+        terms = pa.array([term for counts, _ in found.values() for term in counts], pa.binary()).cast(pa.string())
+        n = pa.array([n for counts, _ in found.values() for n in counts.values()], pa.int64())
+        docs = pa.array([docs[term] for counts, docs in found.values() for term in counts], pa.int64())
         found.clear()
-        lang, source, term, n = zip(*flat) if flat else [[]] * 4
-        columns = [pa.array(lang, pa.string()), pa.array(source, pa.string())]
-        columns += [pa.array(term, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n"])
+        return pa.RecordBatch.from_arrays([*names, terms, n, docs], ["lang", "source", "term", "n", "docs"])
 
     for batch in batches:
         for lang, text, sources in zip(batch["lang"].to_pylist(), batch["text"], batch["sources"].to_pylist()):
             terms = text.as_py().translate(TERM_BYTES).split()
             if len(sources) == 1 and sources[0]["copies"] == 1:
-                found[lang, sources[0]["source"]].update(terms)
-                found[lang, None].update(set(terms))
+                counts, docs = found[lang, sources[0]["source"]]
+                counts.update(terms)
+                docs.update(set(terms))
                 continue
-            total = sum(s["copies"] for s in sources)
-            for term, n in Counter(terms).items():
-                found[lang, None][term] += total
-                for s in sources:
-                    found[lang, s["source"]][term] += n * s["copies"]
-        if sum(map(len, found.values())) > HELD_COUNTS:
+            once = Counter(terms)
+            for source in sources:
+                counts, docs = found[lang, source["source"]]
+                for term, n in once.items():
+                    counts[term] += n * source["copies"]
+                    docs[term] += source["copies"]
+        if sum(len(counts) for counts, _ in found.values()) > HELD_COUNTS:
             yield rows()
     yield rows()
 
@@ -78,12 +81,16 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def kept_terms(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``lang, term, counts`` of terms in at least ``least_documents`` documents of
     the language; ``counts`` holds ``source, n`` for each source that has the term."""
-    schema = "lang string, source string, term string, n long"
-    counted = distinct_texts(docs).mapInArrow(_count_terms, schema).groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
-    in_source = F.when(F.col("source").isNotNull(), F.struct("source", "n"))
+    schema = "lang string, source string, term string, n long, docs long"
     return (
-        counted.groupBy("lang", "term")
-        .agg(F.collect_list(in_source).alias("counts"), F.sum(F.when(F.col("source").isNull(), F.col("n"))).alias("docs"))
+        distinct_texts(docs)
+        .mapInArrow(_count_terms, schema)
+        # Tasks have added up their own counts, so one shuffle serves both sums.
+        .repartition("lang", "term")
+        .groupBy("lang", "term", "source")
+        .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+        .groupBy("lang", "term")
+        .agg(F.collect_list(F.struct("source", "n")).alias("counts"), F.sum("docs").alias("docs"))
         .where(F.col("docs") >= least_documents)
         .select("lang", "term", "counts")
     )
