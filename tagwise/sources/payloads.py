@@ -23,6 +23,13 @@ def _document(raw: str) -> Column:
     return F.when(alone & F.col(raw).rlike(r"^\s*\{"), F.variant_get(listed, "$[0]", "variant"))
 
 
+def _with_document(rows: DataFrame, raw: str) -> DataFrame:
+    """Add ``doc``, the parsed text. It passes through ``explode``, which the
+    optimizer does not merge with later steps; it would copy the parsing into
+    each field that reads the document."""
+    return rows.select("*", F.explode(F.array(_document(raw))).alias("doc"))
+
+
 def _string(document: Column, path: str) -> Column:
     """A field that holds a JSON string; null for other types."""
     field = F.try_variant_get(document, path, "variant")
@@ -36,7 +43,7 @@ def _present(document: Column, path: str) -> Column:
 
 def parse_timeline_pages(pages: DataFrame) -> DataFrame:
     """Add ``items`` (the body's data array) and ``reject_reason`` (null when usable)."""
-    parsed = pages.withColumn("doc", _document("body"))
+    parsed = _with_document(pages, "body")
     parsed = parsed.withColumn("items", F.try_variant_get("doc", "$.data", "array<variant>"))
     reason = (
         F.when(F.col("doc").isNull(), F.lit("invalid json"))
@@ -76,7 +83,7 @@ def timeline_rejects(pages: DataFrame) -> DataFrame:
 def parse_status_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``status`` (fields of the parsed line) and ``reject_reason`` (null for
     a status with a string text). Works on batch and streaming DataFrames."""
-    parsed = lines.withColumn("doc", _document(value))
+    parsed = _with_document(lines, value)
     doc = F.col("doc")
     user = F.struct(
         _string(doc, "$.user.id_str").alias("id_str"), _string(doc, "$.user.screen_name").alias("screen_name")

@@ -19,53 +19,35 @@ from tagwise.operators import topic_model as tm
 from tagwise.session import work_path
 from tagwise.sources import payloads
 from tagwise.sources.tables import read_table
-from tagwise.streaming import runs
+from tagwise.streaming import runs, totals
 from tagwise.streaming import statuses as st
 
 # A pattern, so that the stream source takes a single file as well as a folder.
 STATUS_FILES = "status_stream.parque[t]"
+TAG_VIEW_COUNTS = "window_start timestamp, tag string, word string, n long"
 # The scheduled refit of the stream's topics.
 REFIT = tm.TopicModelConfig(topics=5, sweeps=5, top_tags=30)
 
 
-def _lines(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    return runs.read_status_stream(spark, f"{data_dir}/{STATUS_FILES}", max_files_per_trigger=max_files)
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.read_status_stream(spark, f"{data_dir}/{STATUS_FILES}")
 
 
-def _run_to_folders(stream: DataFrame, label: str) -> str:
-    spark = stream.sparkSession
-    base = work_path(spark, label)
-    runs.run_to_end(runs.start_folders(stream, f"{base}/out", f"{base}/checkpoint"))
-    return f"{base}/out"
-
-
-def _folders(stream: DataFrame, label: str) -> DataFrame:
-    schema = stream.schema
-    path = _run_to_folders(stream, label)
-    return runs.read_folders(stream.sparkSession, path, schema).drop("batch_id")
+def _folders(stream: DataFrame, folder: str) -> DataFrame:
+    """Everything written to ``folder`` once the stream's new rows are added."""
+    spark, schema = stream.sparkSession, stream.schema
+    runs.run_to_end(runs.start_folders(stream, f"{folder}/out", f"{folder}/checkpoint"))
+    return runs.read_folders(spark, f"{folder}/out", schema).drop("batch_id")
 
 
 def window_totals(
-    lines: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame],
-    keys: list[str],
-    total: str,
-    folder: str,
+    lines: DataFrame, summarize: Callable[[DataFrame], DataFrame], total: str, folder: str
 ) -> DataFrame:
-    """Totals per key over all lines that arrived so far.
-
-    Each batch writes its own partial counts to ``folder`` and reading adds
-    them up, so files may come in any order and batches may be of any size.
-    A later call with the same folder goes on where the last one stopped.
-    """
-    schema = summarize(lines).schema
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        summarize(batch).write.mode("overwrite").parquet(runs.batch_folder(f"{folder}/out", batch_id))
-
-    runs.run_to_end(runs.start_batches(lines, handle, f"{folder}/checkpoint"))
-    parts = runs.read_folders(lines.sparkSession, f"{folder}/out", schema)
-    return parts.groupBy(*keys).agg(F.sum(total).alias(total))
+    """Totals per key over all lines that arrived so far, where ``summarize``
+    gives the keys and ``total`` of a batch. A later call with the same folder
+    goes on where the last one stopped."""
+    runs.run_to_end(totals.start_totals(lines, summarize, total, folder))
+    return totals.read_totals(lines.sparkSession, f"{folder}/table", summarize(lines).schema, total)
 
 
 def ingest(
@@ -76,7 +58,7 @@ def ingest(
     checkpoint: str,
     file_glob: str | None = None,
     live: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = runs.BATCH_FILES,
 ):
     """Parse every line, append statuses to ``archive`` and bad lines (with
     a reason) to ``rejects``, one replaceable folder per batch. Restarting
@@ -118,30 +100,30 @@ def ingest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable 25% sample of the streamed statuses: (line_id, text)."""
     kept = st.sample(st.status_texts(_lines(spark, data_dir))).select("line_id", "text")
-    return _folders(kept, "stream-sample")
+    return _folders(kept, work_path(spark, "stream-sample"))
 
 
 def stream_tag_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """(line_id, key_pos, tag, words) for every key of every status."""
     pairs = st.tag_words(st.status_texts(_lines(spark, data_dir)))
-    return _folders(pairs.select("line_id", "key_pos", "tag", "words"), "stream-tag-words")
+    return _folders(pairs.select("line_id", "key_pos", "tag", "words"), work_path(spark, "stream-tag-words"))
 
 
-def stream_tag_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live tag view: words per one-minute arrival window and key over a
-    25% sample of the stream."""
+def stream_tag_word_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """All words per one-minute arrival window and key over a 25% sample of the
+    stream. A later call with the same ``folder`` resumes."""
     pairs = st.tag_words(st.sample(st.status_texts(_lines(spark, data_dir))))
-    return st.window_tag_words(_folders(pairs, "stream-tag-windows"))
+    return st.window_tag_words(_folders(pairs, folder or work_path(spark, "stream-tag-windows")))
 
 
-def stream_tag_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(window_start, tag, word, n) over the whole stream."""
+def stream_tag_word_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """(window_start, tag, word, n) over the whole stream. A later call with the
+    same ``folder`` resumes."""
     return window_totals(
         _lines(spark, data_dir),
         lambda lines: st.window_tag_word_counts(st.status_texts(lines)),
-        ["window_start", "tag", "word"],
         "n",
-        work_path(spark, "stream-tag-counts"),
+        folder or work_path(spark, "stream-tag-counts"),
     )
 
 
@@ -150,7 +132,6 @@ def stream_split_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_totals(
         _lines(spark, data_dir),
         lambda lines: st.window_split_pieces(st.status_texts(lines)),
-        ["window_start", "piece"],
         "n",
         work_path(spark, "stream-pieces"),
     )
@@ -162,7 +143,6 @@ def top_stream_tags_per_window(spark: SparkSession, data_dir: str, n: int = 10)
     counts = window_totals(
         _lines(spark, data_dir),
         lambda lines: st.window_key_statuses(st.status_texts(lines)),
-        ["window_start", "tag"],
         "statuses",
         work_path(spark, "stream-key-counts"),
     )
@@ -174,12 +154,39 @@ def top_stream_tags_per_window(spark: SparkSession, data_dir: str, n: int = 10)
     )
 
 
-def stream_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words per key in one-minute windows of status creation time, with a
-    60-second watermark: statuses created more than a minute before the
-    newest one seen are dropped, and a window is emitted once closed."""
-    windows = st.event_time_tag_words(st.status_texts(_lines(spark, data_dir)))
-    return _folders(windows, "stream-event-windows")
+def run_tag_view(spark: SparkSession, source: str, folder: str, live: bool = True):
+    """Start the live tag view: a stream that adds each micro-batch to the view's
+    table in ``folder``. Stop it gracefully with ``runs.run_for(query, 3600)``;
+    started again with the same folder, it resumes without loss or duplicates."""
+    lines = runs.read_status_stream(spark, source)
+    return totals.start_totals(lines, _tag_view_counts, "n", folder, live)
+
+
+def read_tag_view(spark: SparkSession, folder: str) -> DataFrame:
+    """(window_start, tag, statuses, top_words) of every window so far, as of the
+    newest finished micro-batch. Can be read while the stream runs."""
+    counts = totals.read_totals(spark, f"{folder}/table", TAG_VIEW_COUNTS, "n")
+    return st.tag_view(counts)
+
+
+def _tag_view_counts(lines: DataFrame) -> DataFrame:
+    return st.tag_view_counts(st.status_texts(lines))
+
+
+def live_tag_view(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The live tag view after all lines there are: per minute and hashtag, how
+    many statuses carried it and the five words seen most with it."""
+    folder = folder or work_path(spark, "tag-view")
+    runs.run_to_end(run_tag_view(spark, f"{data_dir}/{STATUS_FILES}", folder, live=False))
+    return read_tag_view(spark, folder)
+
+
+def stream_event_time_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Words per key in one-minute windows of status creation time, without
+    statuses that came after their window had closed, 60 seconds past its end.
+    A later call with the same ``folder`` resumes."""
+    statuses = st.status_texts(_lines(spark, data_dir)).select("line_id", "arrived_at", "created_at", "text")
+    return st.event_time_tag_words(_folders(statuses, folder or work_path(spark, "stream-event-windows")))
 
 
 def refresh_model(

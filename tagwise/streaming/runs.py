@@ -20,13 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tagwise.sources.tables import SCHEMAS
 
 MICRO_BATCH = "5 seconds"
+# Files that one micro-batch takes in, so that a backlog runs in several.
+BATCH_FILES = 1_000
 
 
 def read_status_stream(
     spark: SparkSession,
     source: str,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = BATCH_FILES,
 ) -> DataFrame:
     """Raw status lines (line_id, arrived_at, value) from Parquet files
     arriving in the folder ``source`` (only names matching ``file_glob`` when
@@ -34,8 +36,7 @@ def read_status_stream(
     reader = spark.readStream.schema(SCHEMAS["status_stream"])
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
 
 
@@ -95,11 +96,16 @@ def start_folders(
     return start_batches(stream, handle, checkpoint, live, output_mode)
 
 
+def file_system(spark: SparkSession, path: str):
+    """A path and the file system it lies on, whatever store that is."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def read_folders(spark: SparkSession, path: str, schema) -> DataFrame:
     """All batches written by ``start_folders`` (empty when none), with the
     batch id as column ``batch_id``."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    jvm_path, fs = file_system(spark, path)
     if not fs.exists(jvm_path):
         empty = spark.createDataFrame([], schema)
         return empty.withColumn("batch_id", F.lit(None).cast("int"))

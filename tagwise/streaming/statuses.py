@@ -6,7 +6,7 @@ stream's result can be checked against the same code run as a batch job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwise.functions.draws import draw_key, uniform
@@ -129,11 +129,78 @@ def split_pieces(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", F.explode(F.split("text", " ", -1)).alias("piece"))
 
 
-def event_time_tag_words(statuses: DataFrame, watermark: str = "60 seconds") -> DataFrame:
-    """Words per key in one-minute windows of status creation time. Statuses
-    created more than ``watermark`` before the newest creation time seen are
-    late and dropped; a window is final once the watermark passes its end."""
-    timed = statuses.where(F.col("created_at").isNotNull())
-    pairs = tag_words(timed.drop("arrived_at").withColumnRenamed("created_at", "arrived_at"))
-    pairs = pairs.withColumnRenamed("arrived_at", "created_at")
-    return window_tag_words(pairs, time_col="created_at", watermark=watermark)
+def tag_view_counts(statuses: DataFrame) -> DataFrame:
+    """(window_start, tag, word, n): per one-minute arrival window and hashtag
+    ('#' kept), occurrences of the tag times occurrences of each long word,
+    summed over the statuses. The row with a null word counts the statuses."""
+    keys = F.transform(hashtags("text"), lambda tag: F.concat(F.lit("#"), tag))
+    counted = F.transform(
+        F.array_distinct("keys"),
+        lambda k: F.struct(k.alias("tag"), F.size(F.filter("keys", lambda x: x == k)).alias("times")),
+    )
+    words = F.concat(F.array(F.lit(None).cast("string")), long_tokens("text"))
+    rows = statuses.select("arrived_at", keys.alias("keys"), words.alias("words"))
+    rows = rows.select("arrived_at", "words", F.explode(counted).alias("key"))
+    rows = rows.select("arrived_at", "key", F.explode("words").alias("word"))
+    times = F.when(F.col("word").isNull(), 1).otherwise(F.col("key.times"))
+    return (
+        rows.groupBy(F.window("arrived_at", WINDOW).alias("w"), F.col("key.tag").alias("tag"), "word")
+        .agg(F.sum(times).alias("n"))
+        .select(F.col("w.start").alias("window_start"), "tag", "word", "n")
+    )
+
+
+def tag_view(counts: DataFrame, top: int = 5) -> DataFrame:
+    """(window_start, tag, statuses, top_words) from ``tag_view_counts``: the up
+    to ``top`` words with the highest count, best first, ties in code-point order."""
+    is_word = F.col("word").isNotNull()
+    order = Window.partitionBy("window_start", "tag").orderBy(is_word, F.desc("n"), "word")
+    words = F.sort_array(F.collect_list(F.when(is_word, F.struct("place", "word"))))
+    return (
+        counts.withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= top + 1)
+        .groupBy("window_start", "tag")
+        .agg(
+            F.max(F.when(~is_word, F.col("n"))).alias("statuses"),
+            F.transform(words, lambda w: w["word"]).alias("top_words"),
+        )
+    )
+
+
+def event_clock(statuses: DataFrame) -> DataFrame:
+    """(second, clock): for each second in which statuses arrived, the newest
+    creation time among statuses that arrived in earlier seconds."""
+    seconds = statuses.groupBy(F.date_trunc("second", "arrived_at").alias("second")).agg(
+        F.max("created_at").alias("newest")
+    )
+    seconds = seconds.withColumn("hour", F.date_trunc("hour", "second"))
+    # Hours are few, so only their maxima are put in order as a whole.
+    past_hours = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    past_seconds = Window.partitionBy("hour").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    hours = seconds.groupBy("hour").agg(F.max("newest").alias("newest"))
+    hours = hours.select("hour", F.max("newest").over(past_hours).alias("before"))
+    return seconds.withColumn("within", F.max("newest").over(past_seconds)).join(hours, "hour").select(
+        "second", F.greatest("before", "within").alias("clock")
+    )
+
+
+def event_time_tag_words(statuses: DataFrame, lateness: str = "60 seconds") -> DataFrame:
+    """Words per key in one-minute windows of status creation time.
+
+    A window closes once a status created ``lateness`` after its end has arrived;
+    a status that arrives in a later second than that one is late and dropped.
+    Late statuses are told by arrival times alone, so the result doesn't depend
+    on batches or file order, and windows that are still open show what they
+    hold so far. A creation time after the arrival counts as the arrival time.
+    """
+    timed = with_keys_and_words(statuses).where("created_at is not null")
+    timed = timed.withColumn("created_at", F.least("created_at", "arrived_at"))
+    window_end = F.window("created_at", WINDOW)["end"]
+    closed = F.coalesce(window_end + F.expr(f"interval {lateness}") <= F.col("clock"), F.lit(False))
+    in_time = (
+        timed.withColumn("second", F.date_trunc("second", "arrived_at"))
+        .join(event_clock(timed), "second")
+        .where(~closed)
+    )
+    pairs = in_time.select("line_id", "created_at", F.posexplode("keys").alias("key_pos", "tag"), "words")
+    return window_tag_words(pairs, time_col="created_at")

@@ -68,3 +68,13 @@ ks AS (SELECT window_start, tag, CAST(count(DISTINCT line_id) AS BIGINT) AS stat
 SELECT window_start, tag_rank, tag, statuses FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY statuses DESC, tag) AS INTEGER)
             AS tag_rank FROM ks) WHERE tag_rank <= 10"""
+
+TAG_VIEW = with_ctes(STATUSES) + f""",
+kv AS (SELECT line_id, date_trunc('minute', arrived_at) AS window_start,
+              unnest({tags_expr('text')}) AS tag, {words_expr('text')} AS words FROM st),
+kc AS (SELECT line_id, window_start, '#' || tag AS tag, words, count(*) AS times FROM kv GROUP BY ALL),
+wn AS (SELECT window_start, tag, word, sum(times) AS n
+       FROM (SELECT window_start, tag, times, unnest(words) AS word FROM kc) GROUP BY ALL),
+tw AS (SELECT window_start, tag, list(word ORDER BY n DESC, word) AS words FROM wn GROUP BY ALL)
+SELECT kc.window_start, kc.tag, CAST(count(*) AS BIGINT) AS statuses, coalesce(any_value(tw.words)[1:5], []) AS top_words
+FROM kc LEFT JOIN tw ON tw.window_start = kc.window_start AND tw.tag = kc.tag GROUP BY ALL"""

@@ -7,16 +7,18 @@ import datetime as dt
 import json
 import math
 import os
+import re
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagwise.sources import payloads
 from tagwise.sources.tables import read_table
-from tagwise.streaming import jobs, runs
+from tagwise.streaming import jobs, runs, stream_sql, totals
 from tagwise.streaming import statuses as st
 
-from conftest import data_dir
+from conftest import assert_same_rows, data_dir, duck
 
 
 def _split_into_files(spark, lines, folder, parts):
@@ -103,7 +105,6 @@ def test_event_time_windows_drop_late_statuses(spark):
         [(30, "#ai arrives late")],
     ]
     base = tempfile.mkdtemp(prefix="event-time-")
-    source = os.path.join(base, "source")
     line = 0
     for b, rows in enumerate(batches):
         data = []
@@ -113,20 +114,44 @@ def test_event_time_windows_drop_late_statuses(spark):
             data.append((line, t0 + dt.timedelta(hours=1, seconds=line), _status(line, created, text)))
         spark.createDataFrame(data, "line_id long, arrived_at timestamp, value string").coalesce(
             1
-        ).write.parquet(os.path.join(source, f"batch-{b}"))
-    lines = runs.read_status_stream(spark, source + "/*", max_files_per_trigger=1)
-    windows = st.event_time_tag_words(st.status_texts(lines))
-    out = os.path.join(base, "out")
-    runs.run_to_end(runs.start_folders(windows, out, os.path.join(base, "cp")))
-    got = {
-        (r["window_start"], r["tag"]): r["words"]
-        for r in runs.read_folders(spark, out, windows.schema).collect()
-    }
-    assert got == {
+        ).write.parquet(os.path.join(base, "status_stream.parquet", f"batch-{b}"))
+    minute = dt.timedelta(minutes=1)
+    want = {
         (t0, "#ai"): ["learns", "quickly", "movie", "great"],
         (t0, "#movie"): ["movie", "great"],
-        (t0 + dt.timedelta(minutes=1), "#ai"): ["second", "window"],
+        (t0 + minute, "#ai"): ["second", "window"],
+        (t0 + 5 * minute, "#ai"): ["clock", "moves", "clock", "again"],
     }
+    lines = spark.read.option("recursiveFileLookup", True).parquet(base)
+    in_one = st.event_time_tag_words(st.status_texts(lines))
+    assert {(r["window_start"], r["tag"]): r["words"] for r in in_one.collect()} == want
+    # File by file, the last ones first and with a stop after each.
+    folder = os.path.join(base, "windows")
+    os.makedirs(os.path.join(base, "moved"))
+    for b in (3, 1, 0, 2):
+        name = f"batch-{b}"
+        os.rename(os.path.join(base, "status_stream.parquet", name), os.path.join(base, "moved", name))
+        stream = runs.read_status_stream(spark, os.path.join(base, "moved") + "/*")
+        stored = jobs._folders(st.status_texts(stream), folder)
+    found = st.event_time_tag_words(stored).collect()
+    assert {(r["window_start"], r["tag"]): r["words"] for r in found} == want
+
+
+def test_event_time_windows_lack_only_late_statuses(spark):
+    path = data_dir("sf0.001")
+    found = {(r["window_start"], r["tag"]) for r in jobs.stream_event_time_windows(spark, path).collect()}
+    statuses = st.status_texts(read_table(spark, path, "status_stream")).where("created_at is not null").collect()
+    newest, expected = {}, set()
+    for row in statuses:
+        second = row["arrived_at"].replace(microsecond=0)
+        newest[second] = max(newest.get(second, row["created_at"]), min(row["created_at"], row["arrived_at"]))
+    for row in statuses:
+        earlier = [clock for second, clock in newest.items() if second < row["arrived_at"].replace(microsecond=0)]
+        start = min(row["created_at"], row["arrived_at"]).replace(second=0, microsecond=0)
+        if not earlier or start + dt.timedelta(minutes=2) > max(earlier):
+            raw = " ".join(re.findall(r"#\w+", row["text"]))
+            expected |= {(start, k) for k in re.sub("[^#_a-z]", " ", raw.lower()).split(" ") if re.fullmatch("#[a-z_]+", k)}
+    assert found == expected
 
 
 def test_window_counts_stream_equals_batch(spark):
@@ -201,6 +226,69 @@ def test_window_totals_survive_late_files_and_a_restart(spark):
     for part in (2, 0, 1):  # the newest lines come first
         os.rename(os.path.join(staged, f"part-{part}"), os.path.join(source, f"part-{part}"))
         stream = runs.read_status_stream(spark, source + "/*", max_files_per_trigger=1)
-        keys = ["window_start", "tag", "word"]
-        found = jobs.window_totals(stream, summarize, keys, "n", os.path.join(base, "totals"))
+        found = jobs.window_totals(stream, summarize, "n", os.path.join(base, "totals"))
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, summarize(lines).collect()))
+
+
+def _forget_last_commit(checkpoint):
+    """Put a checkpoint in the state of a crash before the last batch was noted."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    return last
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_tag_view_matches_result_sql(spark, folder):
+    path = data_dir(folder)
+    assert_same_rows(jobs.live_tag_view(spark, path), duck(path), stream_sql.TAG_VIEW)
+
+
+def test_tag_view_survives_stops_at_any_point(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="tag-view-")
+    source, staged, view = (os.path.join(base, name) for name in ("source", "staged", "view"))
+    path = data_dir("sf0.001")
+    _split_into_files(spark, read_table(spark, path, "status_stream"), staged, 5)
+    os.makedirs(source)
+    monkeypatch.setattr(totals, "FAN_IN", 2)  # merge parts after every other batch
+    publish = totals._publish
+
+    def run(part=None):
+        if part is not None:
+            os.rename(os.path.join(staged, f"part-{part}"), os.path.join(source, f"part-{part}"))
+        runs.run_to_end(jobs.run_tag_view(spark, source + "/*", view, live=False))
+
+    run(3)  # the newest lines do not come last
+    run(0)
+    # A crash after the view was published, before the stream noted the batch.
+    _forget_last_commit(os.path.join(view, "checkpoint"))
+    run(4)
+    # A crash after a part was written, before it was published.
+    before = sorted(jobs.read_tag_view(spark, view).collect())
+
+    def stop(*_):
+        raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(totals, "_publish", stop)
+    with pytest.raises(Exception, match="stopped by the test"):
+        run(1)
+    assert sorted(jobs.read_tag_view(spark, view).collect()) == before
+    monkeypatch.setattr(totals, "_publish", publish)
+    run()
+    run(2)
+    assert_same_rows(jobs.read_tag_view(spark, view), duck(path), stream_sql.TAG_VIEW)
+    # Merging left fewer parts than there were batches.
+    versions = totals._versions(spark, f"{view}/table")
+    assert len(totals._parts(spark, f"{view}/table", versions[-1])) < len(versions) == 5
+
+
+def test_a_live_view_stops_gracefully_and_a_backlog_runs_in_several_batches(spark):
+    base = tempfile.mkdtemp(prefix="live-view-")
+    path = data_dir("sf0.001")
+    _split_into_files(spark, read_table(spark, path, "status_stream"), os.path.join(base, "source"), 3)
+    view = os.path.join(base, "view")
+    runs.run_for(jobs.run_tag_view(spark, base + "/source/*", view), 8)
+    runs.run_to_end(jobs.run_tag_view(spark, base + "/source/*", view, live=False))
+    assert_same_rows(jobs.read_tag_view(spark, view), duck(path), stream_sql.TAG_VIEW)
