@@ -9,9 +9,9 @@ from tagwise.operators.lexicon import topic_tags
 from tagwise.plans.catalog_jobs import recommended_items
 from tagwise.plans.profile_jobs import keyword_rows
 from tagwise.session import record, work_path
-from tagwise.sources import files, payloads
+from tagwise.sources import csv_records, files, payloads
 from tagwise.sources import posts as posts_source
-from tagwise.sources.posts import write_clean_posts
+from tagwise.sources.posts import project_posts, write_clean_posts
 from tagwise.sources.tables import read_table, topic_columns
 
 
@@ -143,3 +143,21 @@ def status_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     reason one of 'invalid json', 'delete notice', 'limit notice',
     'no text'."""
     return payloads.status_rejects(read_table(spark, data_dir, "status_stream"))
+
+
+def import_posts(
+    spark: SparkSession, source: str, target: str, user_column: str = "user_id", text_column: str = "text"
+) -> DataFrame:
+    """Load headed CSV files as a corpus: (post_id, user_id, text) of every record
+    with a user, equal ones included.
+
+    The two columns are found by name and their values stay as written. Ids come
+    from each record's place in the files, so they are the same on every load.
+    All records are written to ``target`` once, those without a user apart from
+    the corpus, under ``has_user=false``.
+    """
+    records = csv_records.read_headed_csv(spark, source, [user_column, text_column])
+    posts = project_posts(records, user_column, text_column, id_col="record_id")
+    posts.withColumn("has_user", F.col("user_id").isNotNull()).write.partitionBy("has_user").parquet(target)
+    schema = posts.withColumn("has_user", F.lit(True)).schema
+    return spark.read.schema(schema).parquet(target).where("has_user").drop("has_user")
