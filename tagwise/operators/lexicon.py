@@ -147,3 +147,29 @@ def board_match(trained: DataFrame, board: DataFrame) -> DataFrame:
         F.col("_b.shared").alias("shared"),
         F.col("_b.jaccard").alias("jaccard"),
     )
+
+
+def topic_of_posts(occurrences: DataFrame, topic_tags: DataFrame) -> DataFrame:
+    """(post_id, topic_id): for each post, the topic whose tags include most of
+    its tag occurrences, the lowest of equals. Posts without such a tag have no
+    row. ``topic_tags`` holds distinct (topic_id, tag) pairs."""
+    shared = occurrences.join(topic_tags, "tag").groupBy("post_id", "topic_id").agg(F.count(F.lit(1)).alias("n"))
+    best = F.max(F.struct("n", (-F.col("topic_id")).alias("negative")))
+    return shared.groupBy("post_id").agg((-best["negative"]).cast("int").alias("topic_id"))
+
+
+def topic_purity(occurrences: DataFrame, trained: DataFrame, published: DataFrame) -> DataFrame:
+    """(topic_id, posts, board_topic, purity) of trained topics with posts.
+
+    Each post is labelled with a trained and with a published topic
+    (``topic_of_posts``). ``board_topic`` is the commonest published topic among
+    a trained topic's posts, the lowest of equals, and ``purity`` its share."""
+    both = topic_of_posts(occurrences, trained).join(
+        topic_of_posts(occurrences, published).withColumnRenamed("topic_id", "board_topic"), "post_id"
+    )
+    pairs = both.groupBy("topic_id", "board_topic").agg(F.count(F.lit(1)).alias("n"))
+    best = F.max(F.struct("n", (-F.col("board_topic")).alias("negative")))
+    return pairs.groupBy("topic_id").agg(F.sum("n").alias("posts"), best.alias("best")).select(
+        "topic_id", "posts", (-F.col("best.negative")).cast("int").alias("board_topic"),
+        (F.col("best.n") / F.col("posts")).alias("purity"),
+    )

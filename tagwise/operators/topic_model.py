@@ -23,10 +23,10 @@ Two sweep forms share those pieces:
   (``post_topic_posterior``, ``token_background_probability``) are exact for
   a given state and sum logarithms, so long posts cannot underflow;
 * ``fit`` runs approximate distributed Gibbs sampling (AD-LDA, Newman et al.,
-  JMLR 2009): posts are hashed into shards, each shard is swept serially
-  (topics, then switches) in ``applyInPandas`` against the previous sweep's
-  global counts, which Spark computes, joins and checkpoints. A serial chain
-  has no built-in expression, which is why this one step runs in pandas.
+  JMLR 2009): posts are hashed into shards, and each shard is swept in small
+  blocks (topics, then switches) against the previous sweep's global counts,
+  which Spark computes and sends once per shard. A chain of draws has no
+  built-in expression, which is why this one step runs in Python, on arrays.
 
 A fit checkpoints its state to the shared checkpoint folder after every
 sweep, which cuts the lineage (the plan does not grow with the number of
@@ -38,7 +38,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -475,7 +476,7 @@ def resample_token_switches(
 # Tag occurrences per fitting shard. Small corpora get shards of SHARD_ROWS, so
 # that they spread over many tasks; beyond MANY_SHARDS shards grow with the
 # corpus up to MOST_ROWS, where each row's two K-vectors make a few hundred MB.
-SHARD_ROWS = 8_000
+SHARD_ROWS = 16_000
 MANY_SHARDS = 1_024
 MOST_ROWS = 1_000_000
 
@@ -492,150 +493,191 @@ def shard_count(cfg: TopicModelConfig, tokens: int) -> int:
 SHARD_STATE_SCHEMA = (
     "post_id long, user_id string, position int, tag string, z int, topical boolean"
 )
-
-
-def _shard_sweeper(cfg: TopicModelConfig, tot: Totals):
-    """A function that runs one serial Gibbs sweep over one shard: every
-    post's topic in post_id order, then every occurrence's switch, each draw
-    against counts that already include the shard's earlier draws. Counts of
-    other shards are those of the previous sweep (AD-LDA, Newman et al.,
-    JMLR 2009)."""
-    # Only plain numbers are captured, so executors need no import of this
-    # package to run the function.
+# Blocks that a shard's posts, and its tag occurrences, are drawn in. Those of one
+# block see each other's counts as they were before it, as shards see those of
+# other shards, so a block must be a small part of the corpus.
+BLOCKS = 100
+
+
+def _count_matrix(rows: pa.Table, topics: int) -> np.ndarray:
+    """One row of counts per topic for each tag or user of a shard."""
+    z, n = rows["z"].combine_chunks(), rows["n"].combine_chunks()
+    matrix = np.zeros((len(rows), topics))
+    matrix[np.repeat(np.arange(len(rows)), pc.list_value_length(z)), z.flatten()] = n.flatten()
+    return matrix
+
+
+def _ranks(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each element, the number of earlier ones in its group, and of all."""
+    order = np.argsort(groups, kind="stable")
+    _, starts, sizes = np.unique(groups[order], return_index=True, return_counts=True)
+    ranks, counts = np.empty((2, len(groups)), int)
+    ranks[order] = np.arange(len(groups)) - np.repeat(starts, sizes)
+    counts[order] = np.repeat(sizes, sizes)
+    return ranks, counts
+
+
+def _shard_sweeper(cfg: TopicModelConfig, width: int):
+    """A function that runs one Gibbs sweep over one shard: every post's topic in
+    post_id order, then every occurrence's switch, block by block, each block
+    against counts that already include the shard's earlier blocks. Counts of
+    other shards are those of the previous sweep (AD-LDA, Newman et al., JMLR
+    2009). Its inputs are the shard's tag occurrences and the counts of its tags
+    and users and of all occurrences."""
     k_topics = int(cfg.topics)
     a, b, bb, g = float(cfg.alpha), float(cfg.beta), float(cfg.beta_b), float(cfg.gamma)
-    v = float(tot.width(cfg))
-    compat = bool(cfg.compat)
-    nk_start = np.asarray(tot.topic_tokens, dtype=float)
-    background, topical_total = float(tot.background), float(tot.topical)
-
-    def sweep(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["post_id", "position"], kind="mergesort")
-        tags = pdf["tag"].to_numpy()
-        users = pdf["user_id"].to_numpy()
-        post_ids = pdf["post_id"].to_numpy()
-        z = pdf["z"].to_numpy().astype(np.int64)
-        x = pdf["topical"].to_numpy().astype(bool)
-        u_z = pdf["u_z"].to_numpy()
-        u_x = pdf["u_x"].to_numpy()
-        nkw, bw, nuk, du = {}, {}, {}, {}
-        for t, vec, c in zip(tags, pdf["nkw"], pdf["b_w"]):
-            if t not in nkw:
-                nkw[t] = np.asarray(vec, dtype=float)
-                bw[t] = float(c)
-        for u, vec, d in zip(users, pdf["nuk"], pdf["d_u"]):
-            if u not in nuk:
-                nuk[u] = np.asarray(vec, dtype=float)
-                du[u] = float(d)
-        nk = nk_start.copy()
-        n_b, n_t = background, topical_total
-
-        starts = np.flatnonzero(np.r_[True, post_ids[1:] != post_ids[:-1]])
-        ends = np.r_[starts[1:], len(pdf)]
-        for s0, e0 in zip(starts, ends):
-            user, k_old = users[s0], z[s0]
-            topical = [i for i in range(s0, e0) if x[i]]
-            nuk[user][k_old] -= 1
-            for i in topical:
-                nkw[tags[i]][k_old] -= 1
-            nk[k_old] -= len(topical)
-            logp = np.log(nuk[user] + a)
-            seen: dict[str, int] = {}
-            for pos, i in enumerate(topical):
-                j = seen.get(tags[i], 0)
-                seen[tags[i]] = j + 1
-                logp += np.log(nkw[tags[i]] + b + j) - np.log(nk + v * b + pos)
-            p = np.exp(logp - logp.max())
-            p /= p.sum()
-            k_new = min(int((np.cumsum(p) < u_z[s0]).sum()), k_topics - 1)
-            z[s0:e0] = k_new
-            nuk[user][k_new] += 1
-            for i in topical:
-                nkw[tags[i]][k_new] += 1
-            nk[k_new] += len(topical)
-
-        for i in range(len(pdf)):
-            w, k = tags[i], z[i]
-            if x[i]:
-                nkw[w][k] -= 1
-                nk[k] -= 1
-                n_t -= 1
-            else:
-                bw[w] -= 1
-                n_b -= 1
-            p_b = (bw[w] + bb) / (n_b + v * bb)
-            p_t = p_b if compat else (nkw[w][k] + b) / (nk[k] + v * b)
-            p0 = (n_b + g) * p_b
-            p1 = (n_t + g) * p_t
-            x[i] = u_x[i] > p0 / (p0 + p1)
-            if x[i]:
-                nkw[w][k] += 1
-                nk[k] += 1
-                n_t += 1
-            else:
-                bw[w] += 1
-                n_b += 1
-        return pd.DataFrame(
-            {
-                "post_id": post_ids,
-                "user_id": users,
-                "position": pdf["position"].to_numpy(),
-                "tag": tags,
-                "z": z.astype(np.int32),
-                "topical": x,
-            }
-        )
+    v = float(width)
+
+    def sweep(state: pa.Table, counts: pa.Table) -> pa.Table:
+        state = state.sort_by([("post_id", "ascending"), ("position", "ascending")])
+        by_tag = counts.filter(pc.equal(counts["kind"], "tag"))
+        by_user = counts.filter(pc.equal(counts["kind"], "user"))
+        every = counts.filter(pc.equal(counts["kind"], "all"))
+        tag = pc.index_in(state["tag"], by_tag["key"].combine_chunks()).to_numpy()
+        user = pc.index_in(state["user_id"], by_user["key"].combine_chunks()).to_numpy()
+        nkw, nuk = _count_matrix(by_tag, k_topics), _count_matrix(by_user, k_topics)
+        bw = by_tag["background"].to_numpy().astype(float)
+        z, topical = state["z"].to_numpy().astype(int), state["topical"].to_numpy()
+        u_z, u_x = state["u_z"].to_numpy(), state["u_x"].to_numpy()
+        nk, n_b = _count_matrix(every, k_topics)[0], float(every["background"][0].as_py())
+        n_t = nk.sum()
+
+        ids = state["post_id"].to_numpy()
+        first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+        post = np.cumsum(np.r_[False, ids[1:] != ids[:-1]])
+        # Topical occurrences: place in the post, and among those of the same tag.
+        at = np.flatnonzero(topical)
+        place, size = _ranks(post[at])
+        same, times = _ranks(post[at] * len(by_tag) + tag[at])
+        posts, tags = -(-len(first) // BLOCKS), -(-len(post) // BLOCKS)
+        bounds = np.searchsorted(post[at], np.arange(0, len(first) + posts, posts))
+        topic = z[first]
+        for block, start in enumerate(range(0, len(first), posts)):
+            old, who = topic[start : start + posts], user[first[start : start + posts]]
+            each = np.arange(len(old))
+            own = nuk[who]
+            own[each, old] -= 1
+            log_p = np.log(own + a)
+            part = slice(bounds[block], bounds[block + 1])
+            word, owner = tag[at[part]], post[at[part]] - start
+            if len(word):
+                row = np.arange(len(word))
+                with_tag, with_any = nkw[word], np.repeat(nk[None], len(word), 0)
+                with_tag[row, old[owner]] -= times[part]
+                with_any[row, old[owner]] -= size[part]
+                terms = np.log(with_tag + b + same[part, None]) - np.log(with_any + v * b + place[part, None])
+                begins = np.flatnonzero(place[part] == 0)
+                log_p[owner[begins]] += np.add.reduceat(terms, begins)
+            p = np.cumsum(np.exp(log_p - log_p.max(axis=1, keepdims=True)), axis=1)
+            drawn = u_z[first[start : start + posts]]
+            new = np.minimum((p < drawn[:, None] * p[:, -1:]).sum(axis=1), k_topics - 1)
+            for change, topics in ((-1, old), (1, new)):
+                np.add.at(nuk, (who, topics), change)
+                np.add.at(nkw, (word, topics[owner]), change)
+                np.add.at(nk, topics[owner], change)
+            topic[start : start + posts] = new
+
+        z = topic[post]
+        topical = topical.astype(int)
+        for start in range(0, len(z), tags):
+            part = slice(start, start + tags)
+            word, k, x = tag[part], z[part], topical[part]
+            p_b = (bw[word] - (1 - x) + bb) / (n_b - (1 - x) + v * bb)
+            p_t = p_b if cfg.compat else (nkw[word, k] - x + b) / (nk[k] - x + v * b)
+            p0, p1 = (n_b - (1 - x) + g) * p_b, (n_t - x + g) * p_t
+            new = (u_x[part] > p0 / (p0 + p1)).astype(int)
+            np.add.at(nkw, (word, k), new - x)
+            np.add.at(nk, k, new - x)
+            np.add.at(bw, word, x - new)
+            n_t, n_b = n_t + (new - x).sum(), n_b - (new - x).sum()
+            topical[part] = new
+        out = state.select(["post_id", "user_id", "position", "tag"])
+        return out.append_column("z", pa.array(z, pa.int32())).append_column("topical", pa.array(topical == 1))
 
     return sweep
 
 
-def sharded_sweep(state: DataFrame, cfg: TopicModelConfig, sweep: int, tot: Totals) -> DataFrame:
-    """One fitting sweep: each occurrence row gets its tag's and its user's
-    count vectors (broadcast when small) and its seeded uniforms, rows are
-    grouped into shards by a hash of post_id, and each shard is swept
-    serially by ``_shard_sweeper``."""
-    k = cfg.topics
-    shards = shard_count(cfg, tot.tokens)
-    tv = _maybe_broadcast(tag_vectors(state, k), tot.vocabulary, k)
-    uv = _maybe_broadcast(user_vectors(state, k), tot.users, k)
-    rows = (
-        state.join(tv, "tag", "inner")
-        .join(uv, "user_id", "inner")
-        .withColumn("u_z", uniform(draw_key(cfg.seed, "z", sweep, F.col("post_id"), 0)))
-        .withColumn(
-            "u_x", uniform(draw_key(cfg.seed, "x", sweep, F.col("post_id"), F.col("position")))
+def _count_rows(state: DataFrame) -> DataFrame:
+    """(kind, key, z, topical, post_id): two rows per tag occurrence, for its tag
+    and for all of them, and one per post for its user."""
+    tag = F.struct(F.lit("tag").alias("kind"), F.col("tag").alias("key"), "topical")
+    every = F.struct(F.lit("all").alias("kind"), F.lit("").alias("key"), "topical")
+    user = F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("key"), F.lit(True).alias("topical"))
+    each = F.explode(F.when(F.col("position") == 0, F.array(tag, every, user)).otherwise(F.array(tag, every)))
+    return state.select("post_id", "z", each.alias("row")).select("post_id", "z", "row.*")
+
+
+def _shard_of(shards: int) -> Column:
+    return F.pmod(F.xxhash64("post_id"), F.lit(shards))
+
+
+def shard_members(state: DataFrame, shards: int) -> DataFrame:
+    """(kind, key, shards): the shards that have each tag and user. It stays the
+    same during a fit."""
+    return _count_rows(state).groupBy("kind", "key").agg(F.collect_set(_shard_of(shards)).alias("shards"))
+
+
+def sharded_sweep(
+    state: DataFrame, cfg: TopicModelConfig, sweep: int, shards: int, width: int, members: DataFrame
+) -> DataFrame:
+    """One fitting sweep: rows are grouped into shards by a hash of post_id and
+    given their seeded uniforms, each shard gets the counts of its tags and users
+    once, as lists of topics and numbers, and ``_shard_sweeper`` sweeps it.
+    ``members`` comes from ``shard_members``, ``width`` from ``Totals.width``."""
+    counts = (
+        _count_rows(state)
+        .groupBy("kind", "key", "z", "topical")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("kind", "key")
+        .agg(
+            F.collect_list(F.when(F.col("topical"), F.struct("z", "n"))).alias("c"),
+            F.coalesce(F.sum(F.when(~F.col("topical"), F.col("n"))), F.lit(0)).alias("background"),
         )
-        .withColumn("shard", F.pmod(F.xxhash64("post_id"), F.lit(shards)))
+        .join(members, ["kind", "key"])
+        .select(F.explode("shards").alias("shard"), "kind", "key", "c.z", "c.n", "background")
+    )
+    rows = state.withColumns(
+        {
+            "shard": _shard_of(shards),
+            "u_z": uniform(draw_key(cfg.seed, "z", sweep, F.col("post_id"), 0)),
+            "u_x": uniform(draw_key(cfg.seed, "x", sweep, F.col("post_id"), F.col("position"))),
+        }
     )
     # An explicit partition count keeps one task per shard: adaptive
     # execution would merge small shards, and each shard's sweep is CPU-bound.
     return (
         rows.repartition(shards, "shard")
         .groupBy("shard")
-        .applyInPandas(_shard_sweeper(cfg, tot), SHARD_STATE_SCHEMA)
+        .cogroup(counts.repartition(shards, "shard").groupBy("shard"))
+        .applyInArrow(_shard_sweeper(cfg, width), SHARD_STATE_SCHEMA)
     )
 
 
-def fit(
-    occurrences: DataFrame, cfg: TopicModelConfig, checkpoint: bool = True
-) -> DataFrame:
-    """Run ``cfg.sweeps`` sweeps from the seeded start and return the final
-    state (post_id, user_id, position, tag, z, topical).
+def resume(state: DataFrame, cfg: TopicModelConfig, sweeps_before: int = 0, checkpoint: bool = True) -> DataFrame:
+    """Run ``cfg.sweeps`` more sweeps from a state and return the new one.
 
-    Each sweep redraws topics, then switches, serially within hash shards of
-    posts against the previous sweep's global counts, and checkpoints the
-    state. Draws are seeded by (seed, purpose, sweep, post, position), so a
-    fit depends only on its input, configuration and shard count."""
-    if checkpoint:
-        checkpoint_root(occurrences.sparkSession)
-    state = init_assignments(occurrences, cfg)
+    Each sweep redraws topics, then switches, within hash shards of posts against
+    the previous sweep's global counts, and checkpoints the state. Draws are
+    seeded by (seed, purpose, sweep, post, position), where sweeps are numbered on
+    from ``sweeps_before``."""
     if checkpoint:
+        checkpoint_root(state.sparkSession)
         state = state.checkpoint(eager=True)
-    vocabulary = state.select("tag").distinct().count()
-    users = state.select("user_id").distinct().count()
-    for sweep in range(1, cfg.sweeps + 1):
-        tot = totals(state, cfg.topics, vocabulary, users)
-        state = sharded_sweep(state, cfg, sweep, tot)
+    tokens = state.count()
+    width = tokens if cfg.compat else state.select("tag").distinct().count()
+    shards = shard_count(cfg, tokens)
+    members = shard_members(state, shards)
+    if checkpoint:
+        members = members.checkpoint(eager=True)
+    for sweep in range(sweeps_before + 1, sweeps_before + cfg.sweeps + 1):
+        state = sharded_sweep(state, cfg, sweep, shards, width, members)
         if checkpoint:
             state = state.checkpoint(eager=True)
     return state
+
+
+def fit(occurrences: DataFrame, cfg: TopicModelConfig, checkpoint: bool = True) -> DataFrame:
+    """Run ``cfg.sweeps`` sweeps from the seeded start and return the final state
+    (post_id, user_id, position, tag, z, topical). It depends only on the input,
+    configuration and shard count."""
+    return resume(init_assignments(occurrences, cfg), cfg, checkpoint=checkpoint)

@@ -11,15 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.operators import corpus as cp
+from tagwise.operators import lexicon as lx
 from tagwise.operators import topic_model as tm
 from tagwise.operators.topic_model import TopicModelConfig
+from tagwise.operators.words import WordResources
 from tagwise.session import checkpoint_root, materialize, work_path
 from tagwise.sources import files
 from tagwise.sources.posts import read_clean_posts
+from tagwise.sources.tables import read_table
 
 DEFAULT = TopicModelConfig()
 # The scheduled refit: a smaller model, refitted often, publishing more tags.
 SMALL = TopicModelConfig(topics=5, sweeps=5, top_tags=30)
+# One post in so many is kept from a fit that is then judged on it.
+HOLD_OUT = 5
 
 
 def occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +74,8 @@ def background_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_topic_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's 15 most probable tags in the starting state."""
-    occ = occurrences(spark, data_dir)
-    return tm.top_topic_tags(tm.init_assignments(occ, DEFAULT), cp.build_vocabulary(occ), DEFAULT)
+    state = start_state(spark, data_dir)
+    return tm.top_topic_tags(state, cp.build_vocabulary(state), DEFAULT)
 
 
 def post_topic_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,14 +106,26 @@ def fit_topic_model(spark: SparkSession, data_dir: str, cfg: TopicModelConfig =
     return tm.fit(occurrences(spark, data_dir), cfg)
 
 
+def fit_top_tags(occ: DataFrame, cfg: TopicModelConfig = DEFAULT) -> DataFrame:
+    """Fit the model and return each topic's top tags (topic_id, tag_rank, tag,
+    phi) as stored. The occurrences are read once: the final state holds them."""
+    state = tm.fit(occ, cfg)
+    return materialize(tm.top_topic_tags(state, cp.build_vocabulary(state), cfg), "topic-top-tags")[0]
+
+
+def topic_board(top: DataFrame, topics: int) -> DataFrame:
+    """Top tags in the form of a published board: pos and a column per topic."""
+    board = files.wide_topic_matrix(top, topics)
+    names = [F.col(f"Topic{k}").alias(f"topic{k}") for k in range(topics)]
+    return board.select(F.col("rank").alias("pos"), *names)
+
+
 def publish_topics(
     spark: SparkSession, occ: DataFrame, cfg: TopicModelConfig, out_path: str | None = None
 ) -> DataFrame:
     """Fit, rank each topic's top tags, write them as the wide topic matrix
     CSV and return (topic_id, tag_rank, tag, phi)."""
-    state = tm.fit(occ, cfg)
-    top = tm.top_topic_tags(state, cp.build_vocabulary(occ), cfg)
-    top, _ = materialize(top, "topic-top-tags")
+    top = fit_top_tags(occ, cfg)
     path = out_path or work_path(spark, "topic-matrix")
     files.write_topic_matrix(top, path, cfg.topics)
     return top
@@ -139,19 +156,10 @@ def train_topics(
     of co-occurring content words. Returns (topic_tags, lexicon) with
     topic_tags (topic_id, tag_rank, tag, phi) and lexicon (topic_id, word,
     frequency)."""
-    from tagwise.operators import lexicon as lx
-    from tagwise.operators.words import WordResources
-
     posts = read_clean_posts(spark, data_dir, ["post_id", "user_id", "text"])
-    occ = cp.tag_occurrences(cp.tagged_posts(posts))
-    state = tm.fit(occ, cfg)
-    top, _ = materialize(tm.top_topic_tags(state, cp.build_vocabulary(occ), cfg), "topic-top-tags")
-    board = files.wide_topic_matrix(top, cfg.topics)
-    board = board.select(
-        F.col("rank").alias("pos"), *[F.col(f"Topic{k}").alias(f"topic{k}") for k in range(cfg.topics)]
-    )
+    top = fit_top_tags(cp.tag_occurrences(cp.tagged_posts(posts)), cfg)
     tag_words = lx.tag_word_counts(posts, WordResources.read(spark, data_dir))
-    return top, lx.topic_lexicon(tag_words, board)
+    return top, lx.topic_lexicon(tag_words, topic_board(top, cfg.topics))
 
 
 def trained_topic_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,10 +172,25 @@ def topic_board_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a fresh fit (30 topics, 20 sweeps, 15 tags each) lies from
     the published board: for each trained topic, the published topic sharing
     most of its top tags (Jaccard)."""
-    from tagwise.operators import lexicon as lx
-    from tagwise.sources.tables import read_table
-
-    posts = read_clean_posts(spark, data_dir, ["post_id", "user_id", "text"])
-    occ = cp.tag_occurrences(cp.tagged_posts(posts))
-    top = tm.top_topic_tags(tm.fit(occ, DEFAULT), cp.build_vocabulary(occ), DEFAULT)
+    top = fit_top_tags(occurrences(spark, data_dir))
     return lx.board_match(top, read_table(spark, data_dir, "topic_board"))
+
+
+def topic_model_quality(spark: SparkSession, data_dir: str, cfg: TopicModelConfig = DEFAULT) -> DataFrame:
+    """How purely each trained topic's posts fall under one published topic.
+
+    Posts with an id divisible by 5 are held out and the model is fitted on the
+    others. Returns (topic_id, tags, posts, board_topic, purity) for every topic;
+    see ``lexicon.topic_purity``."""
+    occ, _ = materialize(occurrences(spark, data_dir), "tag-occurrences")
+    held_out = F.col("post_id") % HOLD_OUT == 0
+    top = fit_top_tags(occ.where(~held_out), cfg)
+    published = lx.topic_tag_sets(read_table(spark, data_dir, "topic_board"))
+    purity = lx.topic_purity(occ.where(held_out), F.broadcast(top.select("topic_id", "tag")), published)
+    tags = F.transform(F.sort_array(F.collect_list(F.struct("tag_rank", "tag"))), lambda t: t["tag"])
+    topics = spark.range(cfg.topics).select(F.col("id").cast("int").alias("topic_id"))
+    return (
+        topics.join(top.groupBy("topic_id").agg(tags.alias("tags")), "topic_id", "left")
+        .join(purity, "topic_id", "left")
+        .select("topic_id", "tags", F.coalesce("posts", F.lit(0).cast("long")).alias("posts"), "board_topic", "purity")
+    )

@@ -36,6 +36,12 @@ def _string(document: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(document, path, "string"))
 
 
+def _integer(document: Column, path: str) -> Column:
+    """A field that holds a JSON integer; null for other types."""
+    field = F.try_variant_get(document, path, "variant")
+    return F.when(F.schema_of_variant(field) == "BIGINT", F.try_variant_get(document, path, "bigint"))
+
+
 def _present(document: Column, path: str) -> Column:
     """Whether a field is there and not JSON null."""
     return F.coalesce(F.schema_of_variant(F.try_variant_get(document, path, "variant")) != "VOID", F.lit(False))
@@ -134,3 +140,35 @@ def status_rejects(lines: DataFrame) -> DataFrame:
         .where(F.col("reject_reason").isNotNull())
         .select("line_id", F.col("reject_reason").alias("reason"))
     )
+
+
+def stream_posts(lines: DataFrame) -> DataFrame:
+    """What raw lines say about posts: line_id, post_id, deleted, and user_id, ts,
+    lang and the whole text of posts that are not deleted.
+
+    A status with a text, a number and an author is a post; a delete notice names
+    a post by its number. Other lines give no row."""
+    doc = F.col("doc")
+    post = F.struct(
+        _integer(doc, "$.id").alias("post_id"),
+        F.lit(False).alias("deleted"),
+        _string(doc, "$.user.id_str").alias("user_id"),
+        status_created_at(_string(doc, "$.created_at")).alias("ts"),
+        _string(doc, "$.lang").alias("lang"),
+        F.when(
+            _string(doc, "$.text").isNotNull(),
+            F.coalesce(_string(doc, "$.extended.full_text"), _string(doc, "$.text")),
+        ).alias("text"),
+    )
+    notice = F.struct(
+        _integer(doc, "$.delete.status.id").alias("post_id"),
+        F.lit(True).alias("deleted"),
+        F.lit(None).cast("string").alias("user_id"),
+        F.lit(None).cast("timestamp").alias("ts"),
+        F.lit(None).cast("string").alias("lang"),
+        F.lit(None).cast("string").alias("text"),
+    )
+    found = _with_document(lines, "value").select("line_id", F.explode(F.array(post, notice)).alias("post"))
+    return found.select("line_id", "post.*").where(
+        "post_id is not null and (deleted or (user_id is not null and text is not null))"
+    )

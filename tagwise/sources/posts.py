@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagwise.sources import payloads
 from tagwise.sources.tables import read_table
 
 POST_COLUMNS = ["post_id", "user_id", "ts", "lang", "text"]
@@ -66,6 +67,25 @@ def write_clean_posts(
     return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
 
 
+def merge_stream(posts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The clean corpus with the posts of a raw status stream.
+
+    Posts of the corpus stay as they are. Of lines that repeat a status the first
+    counts, and posts that a delete notice names are left out, wherever in the
+    stream it stands. So the order of lines doesn't matter, and merging the same
+    stream again changes nothing. Everything known of a post meets in one shuffle.
+    """
+    value = F.struct(*POST_COLUMNS[1:])
+    known = posts.where("user_id is not null").select(
+        "post_id", F.struct(F.lit(1).alias("rank"), F.lit(0).cast("long").alias("line_id"), value.alias("post")).alias("found")
+    )
+    streamed = payloads.stream_posts(lines).select(
+        "post_id", F.struct(F.when(F.col("deleted"), 0).otherwise(2).alias("rank"), "line_id", value.alias("post")).alias("found")
+    )
+    first = known.unionByName(streamed).groupBy("post_id").agg(F.min("found").alias("found"))
+    return first.where("found.rank > 0").select("post_id", "found.post.*")
+
+
 def project_posts(
     df: DataFrame,
     user_col: str = "user_id",

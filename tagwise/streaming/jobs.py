@@ -18,6 +18,7 @@ from tagwise.operators import corpus as cp
 from tagwise.operators import topic_model as tm
 from tagwise.session import work_path
 from tagwise.sources import payloads
+from tagwise.sources.posts import merge_stream
 from tagwise.sources.tables import read_table
 from tagwise.streaming import runs, totals
 from tagwise.streaming import statuses as st
@@ -192,51 +193,64 @@ def stream_event_time_windows(spark: SparkSession, data_dir: str, folder: str |
 def refresh_model(
     spark: SparkSession,
     source: str,
-    archive: str,
-    models: str,
-    checkpoint: str,
-    file_glob: str | None = None,
+    folder: str,
     cfg: tm.TopicModelConfig = REFIT,
     live: bool = False,
     interval: str = "2 minutes",
+    max_files_per_trigger: int = runs.BATCH_FILES,
 ):
-    """On each batch: archive its statuses (replaceable folder per batch),
-    refit the topic model from the whole archive, and publish the top tags
-    as model version ``batch_id``. A live stream refits every ``interval``
-    rather than every few seconds, since each refit reads the whole
-    archive."""
-    lines = runs.read_status_stream(spark, source, file_glob)
+    """On each batch: archive its statuses, refit the topic model on all archived
+    ones, and publish the top tags as model version ``batch_id``.
+
+    Each version also keeps its state, every tag occurrence with its topic. The
+    next refit goes on from there with the new statuses added, so it neither
+    reads the archive again nor starts over. ``folder`` holds the ``archive``,
+    ``states``, ``models`` and the stream's checkpoint; one folder per batch is
+    replaced if the batch is replayed. A live stream refits every ``interval``."""
+    lines = runs.read_status_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stats = payloads.statuses(batch).select("line_id", "status_id", "user_id", "text")
-        stats.write.mode("overwrite").parquet(runs.batch_folder(archive, batch_id))
+        archived = runs.batch_folder(f"{folder}/archive", batch_id)
+        payloads.statuses(batch).select("line_id", "status_id", "user_id", "text").write.mode("overwrite").parquet(archived)
         posts = (
-            spark.read.parquet(archive)
-            .where(F.col("user_id").isNotNull() & F.col("status_id").isNotNull())
+            spark.read.parquet(archived)
+            .where("user_id is not null and status_id is not null")
             .select(F.col("status_id").alias("post_id"), "user_id", "text")
             .dropDuplicates(["post_id"])
         )
-        occ = cp.tag_occurrences(cp.tagged_posts(posts))
-        state = tm.fit(occ, cfg)
-        top = tm.top_topic_tags(state, cp.build_vocabulary(occ), cfg)
-        top.write.mode("overwrite").parquet(runs.batch_folder(models, batch_id))
-
-    return runs.start_batches(lines, handle, checkpoint, live, interval=interval)
-
-
-def stream_refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model versions published by the refresh stream:
-    (model_version, topic_id, tag_rank, tag, phi)."""
-    base = work_path(spark, "stream-refresh")
-    runs.run_to_end(
-        refresh_model(
-            spark, f"{data_dir}/{STATUS_FILES}", f"{base}/archive", f"{base}/models", f"{base}/checkpoint"
-        )
-    )
-    models = spark.read.parquet(f"{base}/models")
-    return models.select(
-        F.col("batch_id").alias("model_version"), "topic_id", "tag_rank", "tag", "phi"
-    )
+        state = tm.init_assignments(cp.tag_occurrences(cp.tagged_posts(posts)), cfg)
+        if batch_id:
+            before = spark.read.parquet(runs.batch_folder(f"{folder}/states", batch_id - 1))
+            state = before.unionByName(state.join(before.select("post_id"), "post_id", "left_anti"))
+        state = tm.resume(state, cfg, sweeps_before=batch_id * cfg.sweeps)
+        state.write.mode("overwrite").parquet(runs.batch_folder(f"{folder}/states", batch_id))
+        top = tm.top_topic_tags(state, cp.build_vocabulary(state), cfg)
+        top.write.mode("overwrite").parquet(runs.batch_folder(f"{folder}/models", batch_id))
+
+    return runs.start_batches(lines, handle, f"{folder}/checkpoint", live, interval=interval)
+
+
+def model_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """(model_version, topic_id, tag_rank, tag, phi) of every published version."""
+    models = spark.read.parquet(f"{folder}/models")
+    return models.select(F.col("batch_id").alias("model_version"), "topic_id", "tag_rank", "tag", "phi")
+
+
+def stream_refresh_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Model versions published by the refresh stream. A later call with the same
+    ``folder`` resumes."""
+    folder = folder or work_path(spark, "stream-refresh")
+    runs.run_to_end(refresh_model(spark, f"{data_dir}/{STATUS_FILES}", folder))
+    return model_versions(spark, folder)
+
+
+def merge_stream_into_corpus(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The clean corpus with the streamed posts and without deleted ones, written
+    to ``target``."""
+    merged = merge_stream(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "status_stream"))
+    target = target or work_path(spark, "merged-corpus")
+    merged.write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def stream_tag_keys(spark: SparkSession, data_dir: str) -> DataFrame:

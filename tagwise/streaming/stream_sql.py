@@ -1,7 +1,7 @@
 """Result SQL (DuckDB): what the status-stream jobs return, run as batch queries
 over the whole ``status_stream`` table."""
 
-from tagwise.plans.sql_common import tags_expr, tokens_expr, with_ctes
+from tagwise.plans.sql_common import POSTS, tags_expr, tokens_expr, with_ctes
 
 # Lines that are JSON objects with a string top-level text.
 STATUSES = """
@@ -78,3 +78,17 @@ wn AS (SELECT window_start, tag, word, sum(times) AS n
 tw AS (SELECT window_start, tag, list(word ORDER BY n DESC, word) AS words FROM wn GROUP BY ALL)
 SELECT kc.window_start, kc.tag, CAST(count(*) AS BIGINT) AS statuses, coalesce(any_value(tw.words)[1:5], []) AS top_words
 FROM kc LEFT JOIN tw ON tw.window_start = kc.window_start AND tw.tag = kc.tag GROUP BY ALL"""
+
+MERGED_CORPUS = with_ctes(POSTS, STATUSES) + """,
+named AS (SELECT CAST(j->>'$.delete.status.id' AS BIGINT) AS post_id FROM js
+          WHERE json_type(j, '$.delete.status.id') IN ('UBIGINT', 'BIGINT')),
+streamed AS (
+  SELECT CAST(j->>'id' AS BIGINT) AS post_id, j->>'$.user.id_str' AS user_id,
+         try_strptime(j->>'created_at', '%a %b %d %H:%M:%S %z %Y') AS ts, j->>'lang' AS lang,
+         CASE WHEN json_type(j, '$.extended.full_text') = 'VARCHAR' THEN j->>'$.extended.full_text'
+              ELSE j->>'text' END AS text
+  FROM js WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.text') = 'VARCHAR'
+    AND json_type(j, '$.id') IN ('UBIGINT', 'BIGINT') AND json_type(j, '$.user.id_str') = 'VARCHAR'
+  QUALIFY row_number() OVER (PARTITION BY j->>'id' ORDER BY line_id) = 1),
+merged AS (SELECT * FROM cp UNION ALL SELECT * FROM streamed WHERE post_id NOT IN (SELECT post_id FROM cp))
+SELECT * FROM merged WHERE post_id NOT IN (SELECT post_id FROM named)"""

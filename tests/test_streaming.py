@@ -13,7 +13,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tagwise.operators import corpus as cp
+from tagwise.operators import topic_model as tm
 from tagwise.sources import payloads
+from tagwise.sources import posts as posts_source
 from tagwise.sources.tables import read_table
 from tagwise.streaming import jobs, runs, stream_sql, totals
 from tagwise.streaming import statuses as st
@@ -292,3 +295,53 @@ def test_a_live_view_stops_gracefully_and_a_backlog_runs_in_several_batches(spar
     runs.run_for(jobs.run_tag_view(spark, base + "/source/*", view), 8)
     runs.run_to_end(jobs.run_tag_view(spark, base + "/source/*", view, live=False))
     assert_same_rows(jobs.read_tag_view(spark, view), duck(path), stream_sql.TAG_VIEW)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_merged_corpus_matches_result_sql(spark, folder):
+    merged = jobs.merge_stream_into_corpus(spark, data_dir(folder))
+    assert_same_rows(merged, duck(data_dir(folder)), stream_sql.MERGED_CORPUS)
+
+
+def test_merging_honours_notices_and_changes_nothing_when_repeated(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    values = [  # made-up lines; statuses 1 to 5 and notices about 2, 7 and nothing
+        (5, _status(1, t0, "second delivery")), (4, _status(1, t0, "first delivery")),
+        (6, _status(2, t0, "withdrawn")), (1, '{"delete": {"status": {"id": 2}}}'), (2, '{"delete": {"status": {"id": 7}}}'),
+        (3, '{"delete": {"status": {"id": "8"}}}'), (7, _status(8, t0, "posted before")), (8, '{"id": 9, "text": "no author"}'),
+        (9, '{"id": "3", "text": "a", "user": {"id_str": "1"}}'), (10, '{"id": 4.5, "text": "a", "user": {"id_str": "1"}}'),
+        (11, '{"id": 5, "text": "cut…", "extended": {"full_text": "cut off"}, "created_at": "today", "user": {"id_str": "1"}}'),
+    ]
+    lines = spark.createDataFrame([(i, t0, v) for i, v in values], "line_id long, arrived_at timestamp, value string")
+    posts = spark.createDataFrame(
+        [(7, "1", t0, "en", "gone"), (8, "1", t0, "en", "kept"), (8, "1", t0, "en", "kept"), (5, None, t0, "en", "no author")],
+        "post_id long, user_id string, ts timestamp, lang string, text string",
+    )
+    merged = posts_source.merge_stream(posts, lines)
+    want = [(1, "1", t0, "en", "first delivery"), (5, "1", None, None, "cut off"), (8, "1", t0, "en", "kept")]
+    assert sorted(map(tuple, merged.collect())) == want
+    again = posts_source.merge_stream(merged, lines.orderBy("value"))
+    assert sorted(map(tuple, again.collect())) == want
+
+
+def test_refits_go_on_from_the_last_version(spark):
+    base = tempfile.mkdtemp(prefix="refits-")
+    lines = read_table(spark, data_dir("sf0.001"), "status_stream")
+    _split_into_files(spark, lines, os.path.join(base, "source"), 3)
+    folder, cfg = os.path.join(base, "refits"), tm.TopicModelConfig(topics=3, sweeps=2, top_tags=4)
+
+    def run():
+        runs.run_to_end(jobs.refresh_model(spark, base + "/source/*", folder, cfg, max_files_per_trigger=1))
+        return sorted(map(tuple, jobs.model_versions(spark, folder).collect()))
+
+    versions = run()
+    assert {row[:3] for row in versions} == {(v, t, r) for v in range(3) for t in range(3) for r in range(1, 5)}
+    # Each state holds every tag of the statuses so far, each status once.
+    statuses = payloads.statuses(lines).select(F.col("status_id").alias("post_id"), "user_id", "text")
+    tags = cp.tag_occurrences(cp.tagged_posts(statuses.dropDuplicates(["post_id"]))).count()
+    states = spark.read.parquet(f"{folder}/states").groupBy("batch_id").count().orderBy("batch_id").collect()
+    sizes = [row["count"] for row in states]
+    assert sizes == sorted(set(sizes)) and sizes[-1] == tags
+    # A replayed refit starts from the version before it and gives the same model.
+    _forget_last_commit(os.path.join(folder, "checkpoint"))
+    assert run() == versions
