@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwise.llm.documents import text_or_empty, utf8
@@ -23,8 +23,16 @@ KINDS = ("email", "ip", "card", "phone")
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 WORD = r"[\p{L}]{3,}"
-# A word needs this many different texts with one identifier to count.
+# A word needs this many texts with one identifier to count, and at least
+# this share of all texts with the word must hold the identifier.
 LEAST_TEXTS = 3
+LEAST_CERTAINTY = 0.5
+# Near copies have this share of their runs of five words in common, judged by up
+# to so many runs. They are looked for among texts with the same mark.
+RUN_WORDS = 5
+SIMILARITY = 0.8
+SKETCH_RUNS = 64
+MARKS = 6
 # Share of an identifier's information that a word discloses: from the first
 # bound it is replaced by a placeholder, from the second it is removed.
 GENERALISE = 0.6
@@ -105,6 +113,31 @@ def _shared_texts(found: DataFrame) -> tuple[DataFrame, int]:
     return texts.select("text", "identifiers", (1 / F.coalesce("copies", F.lit(1))).alias("share")), names.count()
 
 
+def _sketch(text: Column) -> Column:
+    """The least hashes of a text's runs of five words; of all if there are few."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), F.lit(0))
+    last = F.greatest(F.size(words) - RUN_WORDS, F.lit(0))
+    runs = F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(F.slice(words, at + 1, RUN_WORDS)))
+    return F.slice(F.array_sort(F.array_distinct(runs)), 1, SKETCH_RUNS)
+
+
+def _differing_texts(held: DataFrame) -> DataFrame:
+    """``id, texts``: how many texts hold each identifier, near copies aside.
+
+    A text has a mark from each of ``MARKS`` hash functions, which near copies
+    mostly share. Among texts with one mark, each that is a near copy of the one
+    before it is left out. The function that finds most of them counts.
+    """
+    marks = [F.array_min(F.transform("sketch", lambda run: F.xxhash64(run, F.lit(i)))) for i in range(MARKS)]
+    marked = held.select("id", "sketch", F.posexplode(F.array(*marks)).alias("function", "mark")).distinct()
+    before = F.lag("sketch").over(Window.partitionBy("id", "function", "mark").orderBy("sketch"))
+    least = F.slice(F.array_sort(F.array_union("sketch", "before")), 1, SKETCH_RUNS)
+    common = F.size(F.array_intersect(F.array_intersect("sketch", "before"), least))
+    copy = F.coalesce(common >= SIMILARITY * F.size(least), F.lit(False))
+    counts = marked.withColumn("before", before).groupBy("id", "function").agg(F.count_if(~copy).alias("texts"))
+    return counts.groupBy("id").agg(F.min("texts").alias("texts"))
+
+
 def disclosing_words(found: DataFrame) -> DataFrame:
     """``word, disclosure`` of words that reveal an identifier of the corpus.
 
@@ -114,20 +147,28 @@ def disclosing_words(found: DataFrame) -> DataFrame:
     of the identifier's information: 1 for a word that stands nowhere else, 0
     for one that is independent of it. The largest share over all identifiers
     counts. An identifier that every text holds has no information.
+
+    In a large corpus every identifier is rare and nearly any word beside it
+    tells something. So a word counts only if whoever reads it can expect the
+    identifier (``LEAST_CERTAINTY``). Near copies with an identifier share all
+    their words, so they tell nothing about texts without it: a word that such
+    texts have too counts only if ``LEAST_TEXTS`` texts hold the identifier that
+    aren't near copies of each other.
     """
     texts, documents = _shared_texts(found)
     ids = F.transform("identifiers", lambda s: F.substring("text", s["start"] + 1, s["end"] - s["start"]))
     holders = texts.where(F.size("identifiers") > 0).select(
-        F.array_distinct(ids).alias("ids"), _words(_outside_identifiers()).alias("words"), "share"
+        F.array_distinct(ids).alias("ids"), _words(_outside_identifiers()).alias("words"), "share",
+        _sketch(F.col("text")).alias("sketch"),
     )
     holders, _ = materialize(holders, "texts-with-identifiers")
-    held = holders.select(F.explode("ids").alias("id"), "words", "share")
-    known = held.groupBy("id").agg(F.round(F.sum("share")).alias("id_count"))
+    held = holders.select(F.explode("ids").alias("id"), "words", "share", "sketch")
+    known = held.groupBy("id").agg(F.round(F.sum("share")).alias("id_count")).join(_differing_texts(held), "id")
     known, _ = materialize(known.where(F.col("id_count").between(LEAST_TEXTS, documents - 1)), "known-identifiers")
     pairs = (
         held.join(checked_broadcast(known, limit=BROADCAST_WORDS), "id")
-        .select("id", "id_count", F.explode("words").alias("word"), "share")
-        .groupBy("id", "id_count", "word")
+        .select("id", "id_count", "texts", F.explode("words").alias("word"), "share")
+        .groupBy("id", "id_count", "texts", "word")
         .agg(F.round(F.sum("share")).alias("together"))
         .where(F.col("together") >= LEAST_TEXTS)
     )
@@ -137,7 +178,9 @@ def disclosing_words(found: DataFrame) -> DataFrame:
     counts = counts.agg(F.round(F.sum("share")).alias("word_count"))
     information = F.log(F.lit(float(documents)) / F.col("id_count"))
     shared = F.log(F.col("together") * F.lit(float(documents)) / (F.col("id_count") * F.col("word_count")))
-    disclosed = pairs.join(counts, "word").groupBy("word").agg(F.max(shared / information).alias("disclosure"))
+    certain = pairs.join(counts, "word").where(F.col("together") >= LEAST_CERTAINTY * F.col("word_count"))
+    certain = certain.where((F.col("texts") >= LEAST_TEXTS) | (F.col("together") == F.col("word_count")))
+    disclosed = certain.groupBy("word").agg(F.max(shared / information).alias("disclosure"))
     return materialize(disclosed.where(F.col("disclosure") >= GENERALISE), "disclosing-words")[0]
 
 
@@ -150,7 +193,7 @@ def _outside_identifiers() -> Column:
     return _replaced(F.col("text"), F.col("identifiers"), lambda span: F.lit(" "))
 
 
-def _words_of(docs: DataFrame, words: DataFrame, column: str = "doc_id") -> DataFrame:
+def _words_of(docs: DataFrame, words: DataFrame, column: str) -> DataFrame:
     """``column`` and ``word`` for each document and each of ``words`` in it."""
     return docs.select(column, F.explode(_words(text_or_empty())).alias("word")).join(
         checked_broadcast(words, limit=BROADCAST_WORDS), "word", "left_semi"
@@ -164,22 +207,25 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     by kind and place. ``spans`` adds words that corpus co-occurrence shows to
     disclose an identifier: ``clue`` for those to generalise, ``giveaway`` for
     those to remove, wherever they stand outside identifiers. Null texts become
-    empty and have no spans. Repeated rows are treated alike; rows without an
-    id get identifiers only. Columns of these two names are replaced.
+    empty and have no spans. Repeated rows are treated alike. All columns of
+    ``docs`` stay; any of these two names are replaced.
     """
-    plain = docs.withColumn("text", text_or_empty())
-    found = plain.withColumn("identifiers", F.concat(*identifier_spans(F.col("text")).values()))
+    rows = docs.select(F.struct("*").alias("row"), text_or_empty().alias("text"))
+    found = rows.withColumn("identifiers", F.concat(*identifier_spans(F.col("text")).values()))
+    kept = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in ("identifiers", "spans")]
     words = disclosing_words(found)
     if words.isEmpty():
-        return found.withColumn("spans", F.col("identifiers"))
-    told = _words_of(plain, words.select("word")).distinct().join(words, "word")
+        return found.select(*kept, "identifiers", F.col("identifiers").alias("spans"))
+    # Texts are known by their hash, so rows without an id are covered too.
+    found = found.withColumn("name", F.unhex(F.md5(utf8())))
+    told = _words_of(found, words.select("word"), "name").distinct().join(words, "word")
     removed = F.col("disclosure") >= REMOVE
-    told = told.groupBy("doc_id").agg(
+    told = told.groupBy("name").agg(
         F.array_sort(F.collect_set(F.when(~removed, F.col("word")))).alias("clues"),
         F.array_sort(F.collect_set(F.when(removed, F.col("word")))).alias("giveaways"),
     )
     told, _ = materialize(told, "disclosing-documents")
-    joined = found.join(checked_broadcast(told, limit=BROADCAST_WORDS), "doc_id", "left")
+    joined = found.join(checked_broadcast(told, limit=BROADCAST_WORDS), "name", "left")
 
     def spans_of(kind: str, words: str) -> Column:
         pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
@@ -188,7 +234,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         return F.when(F.size(words) > 0, spans).otherwise(F.array().cast(SPANS))
 
     spans = F.concat("identifiers", spans_of("clue", "clues"), spans_of("giveaway", "giveaways"))
-    return joined.withColumn("spans", spans).select(*found.columns, "spans")
+    return joined.select(*kept, "identifiers", spans.alias("spans"))
 
 
 def written_spans(spans: str) -> Column:
@@ -226,7 +272,7 @@ def redacted(text: str | Column, spans: str | Column) -> Column:
 def personal_data_report(docs: DataFrame) -> DataFrame:
     """``doc_id``, the count of each kind of identifier (``n_email, n_ip, n_card,
     n_phone``), a digest of the identifiers' spans and all spans as text."""
-    found = find_personal_data(docs)
+    found = find_personal_data(docs.select("doc_id", "text"))
     count = lambda kind: F.size(F.filter("identifiers", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id",

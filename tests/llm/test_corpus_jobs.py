@@ -179,6 +179,33 @@ def test_words_far_from_an_identifier_disclose_it(spark, footer):
     assert not any("zorblatt" in text for text in left) and all(common in text for text in left)
 
 
+def test_near_copies_with_an_address_cost_other_texts_no_word(spark):
+    """Words of a text and of its near copies are no secret of the address in them."""
+    draw = random.Random(3)
+    vocabulary = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(3000)]
+    rows = [(i, " ".join(draw.choices(vocabulary, k=60))) for i in range(1500)]
+    common = draw.choices(vocabulary, k=80)
+    for i in range(3):
+        rows.append((2000 + i, " ".join([*common[: 70 + i], "made.up@example.org", draw.choice(vocabulary)])))
+    # A name that stands only beside its address, in texts that differ.
+    for i in range(4):
+        beside = draw.choices(vocabulary, k=40)
+        rows.append((3000 + i, " ".join([*beside, "Zebedee zeb@example.org", *draw.choices(vocabulary, k=40)])))
+    rows.append((None, "Nobody knows Zebedee here"))
+    docs = spark.createDataFrame([(*row, "x", "y") for row in rows], "doc_id long, text string, clues string, name string")
+    left = {row["doc_id"]: row["text"] for row in privacy.redact_documents(docs).collect()}
+    for doc_id, text in rows:
+        if doc_id is not None and doc_id < 2000:
+            assert left[doc_id] == text
+        elif doc_id is None or doc_id >= 3000:
+            assert "Zebedee" not in left[doc_id]
+        else:
+            assert left[doc_id] == text.replace("made.up@example.org", "[email]")
+    found = privacy.find_personal_data(docs)
+    assert found.columns == ["doc_id", "text", "clues", "name", "identifiers", "spans"]
+    assert {row["clues"] for row in found.collect()} == {"x"}
+
+
 def test_suffix_array():
     pick = random.Random(2)
     for _ in range(300):
