@@ -113,12 +113,15 @@ def _shared_texts(found: DataFrame) -> tuple[DataFrame, int]:
     return texts.select("text", "identifiers", (1 / F.coalesce("copies", F.lit(1))).alias("share")), names.count()
 
 
-def _sketch(text: Column) -> Column:
-    """The least hashes of a text's runs of five words; of all if there are few."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), F.lit(0))
-    last = F.greatest(F.size(words) - RUN_WORDS, F.lit(0))
-    runs = F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(F.slice(words, at + 1, RUN_WORDS)))
-    return F.slice(F.array_sort(F.array_distinct(runs)), 1, SKETCH_RUNS)
+def _with_sketch(texts: DataFrame) -> DataFrame:
+    """Add ``sketch``, the least hashes of each text's runs of five words; of all
+    if there are few. The words pass through ``explode``, so that they are split
+    once and not anew for each run."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), F.lit(0))
+    last = F.greatest(F.size("split") - RUN_WORDS, F.lit(0))
+    runs = F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(F.slice("split", at + 1, RUN_WORDS)))
+    texts = texts.select("*", F.explode(F.array(words)).alias("split"))
+    return texts.withColumn("sketch", F.slice(F.array_sort(F.array_distinct(runs)), 1, SKETCH_RUNS)).drop("split")
 
 
 def _differing_texts(held: DataFrame) -> DataFrame:
@@ -157,9 +160,8 @@ def disclosing_words(found: DataFrame) -> DataFrame:
     """
     texts, documents = _shared_texts(found)
     ids = F.transform("identifiers", lambda s: F.substring("text", s["start"] + 1, s["end"] - s["start"]))
-    holders = texts.where(F.size("identifiers") > 0).select(
-        F.array_distinct(ids).alias("ids"), _words(_outside_identifiers()).alias("words"), "share",
-        _sketch(F.col("text")).alias("sketch"),
+    holders = _with_sketch(texts.where(F.size("identifiers") > 0)).select(
+        F.array_distinct(ids).alias("ids"), _words(_outside_identifiers()).alias("words"), "share", "sketch"
     )
     holders, _ = materialize(holders, "texts-with-identifiers")
     held = holders.select(F.explode("ids").alias("id"), "words", "share", "sketch")
