@@ -476,7 +476,7 @@ def resample_token_switches(
 # Tag occurrences per fitting shard. Small corpora get shards of SHARD_ROWS, so
 # that they spread over many tasks; beyond MANY_SHARDS shards grow with the
 # corpus up to MOST_ROWS, where each row's two K-vectors make a few hundred MB.
-SHARD_ROWS = 16_000
+SHARD_ROWS = 8_000
 MANY_SHARDS = 1_024
 MOST_ROWS = 1_000_000
 
