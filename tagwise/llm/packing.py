@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import math
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -24,20 +25,49 @@ END_ID = 1
 # at most a few sequences part empty out of thousands.
 SHARD_PIECES = 60_000
 
+MARKS = string.punctuation.encode()
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
 @functools.cache
 def word_ids(tokenizer_path: str) -> Remembered:
-    """Token ids of words as little-endian 32-bit bytes, kept by a worker."""
+    """Token ids of words as little-endian 32-bit bytes, kept by a worker.
+
+    Where the tokenizer ignores case and splits marks from letters, words of
+    plain letters go straight to its model, which gives the same ids sooner, and
+    a full stop or comma after such a word is looked up on its own.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
+    model = tokenizer.model
 
-    def encode(word: bytes) -> bytes:
-        return np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+    def whole(word: str) -> list[int]:
+        return tokenizer.encode(word, add_special_tokens=False).ids
 
-    return Remembered(encode)
+    def plain(word: str) -> list[int]:
+        return [token.id for token in model.tokenize(word.lower())]
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    direct = not any(text.isalpha() for text in added) and all(
+        whole(word + marks) == plain(word) + whole(marks)
+        for word in ("a", "The", "QUICK", "Jumpingly")
+        for marks in ("", ".", ",", "'", "!?", "$%#")
+    )
+
+    def encode(word: bytes) -> bytes:
+        if direct and word.isalpha():
+            ids = plain(word.decode())
+        else:
+            stem = word.rstrip(MARKS)
+            # Letters of up to two bytes are letters to every tokenizer.
+            if direct and b"" != stem != word and max(stem) < 0xE0 and stem.decode().isalpha():
+                return found[stem] + found[word[len(stem) :]]
+            ids = whole(word.decode())
+        return np.array(ids, "<u4").tobytes()
+
+    found = Remembered(encode)
+    return found
 
 
 def cut_documents(

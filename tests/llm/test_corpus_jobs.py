@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -110,6 +111,25 @@ def test_packing_places_every_token_once(docs, rows):
         assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 4096
 
 
+def test_packed_ids_equal_the_library(spark):
+    from tokenizers import Tokenizer
+
+    texts = [None, "", "The dog's, DOGS' day... x", "Élan, É́lan! ǅ. J\u030c, <|endoftext|>. a<|endoftext|> é<|endoftext|>"]
+    texts += ["12,5% of it's-all. 'Sa, 'sa' #tag## \u00a0 naïve's?! 日本。日本, ﬁn.", "ΌΣΟΣ. ΣΑΣ, İstanbul! ß.", words(7, 6000)]
+    alphabet = ["a", "B", "é", "'", "s", ".", ",", " ", "1", "\u0301", "<", "|", "日", "\n", "T", "#"]
+    texts += ["".join(random.Random(seed).choices(alphabet, k=300)) for seed in range(40)]
+    path = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    cut = packing.cut_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    wanted = []
+    for doc_id, text in enumerate(texts):
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        for piece, start in enumerate(range(0, len(ids), 4096)):
+            part = ids[start : start + 4096]
+            wanted.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
+    assert sorted(tuple(r)[:5] for r in cut) == wanted
+
+
 def test_packing_is_close_to_full():
     lengths = np.random.default_rng(1).integers(1, 4097, 20_000)
     sequence, _ = packing.pack_lengths(lengths)
