@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ VALUES = BANDS * BAND_VALUES
 # Shingles that can count as frequent, at most.
 FREQUENT_SHINGLES = 50_000
 BROADCAST_IDS = 500_000
+# Texts are handled together up to about this many bytes.
+PORTION_BYTES = 1_000_000
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -115,14 +118,22 @@ def bag_name(bag: tuple[np.ndarray, np.ndarray]) -> bytes | None:
     return hashlib.blake2b(hashes.tobytes() + counts.tobytes(), digest_size=16).digest() if len(hashes) else None
 
 
+def portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of texts that hold ``PORTION_BYTES`` and the
+    rest of one text at most."""
+    filled = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // PORTION_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)]
+    return ((int(start), int(end - start)) for start, end in zip(cuts, cuts[1:]) if end > start)
+
+
 def sign_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, bag, words, keys``: each document's bag of shingles, how many it
     holds, and its band keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for run in portions(batch["text"]):
+                part = batch.slice(*run)
                 bags = [shingles(text.as_py()) for text in part["text"]]
                 names = [bag_name(b) for b in bags]
                 keys = [k.tolist() if name else [] for k, name in zip(band_keys(bag_signatures(bags)), names)]
@@ -147,8 +158,9 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     held against the rest of the band by their exact shingles. That joins a
     group of copies without expanding it into pairs. Strays, the nodes then in
     another class than the centre of one of their bands, are held against every
-    node of another class with which they share one of their rarest shingles, as
-    any two similar texts do. So no link between candidates is lost.
+    node of another class with which they share one of their rarest shingles,
+    unless too little follows it in either text for the similarity. Any two
+    similar texts pass, so no link between candidates is lost.
 
     Returns ``doc_id, class_id, class_size``, a row per input row. ``class_id``
     is the smallest ``doc_id`` of the class. A text without words, null
@@ -231,20 +243,23 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: float) -> DataFra
     rare, _ = materialize(rare.withColumn("root", F.coalesce("root", "bag")), "rare-shingles")
     near = F.least("words_a", "words_b") >= similarity * F.greatest("words_a", "words_b")
     first = rare.join(checked_broadcast(strays, limit=BROADCAST_IDS), "bag", "left_semi")
-    first = first.selectExpr("shingle", "bag a", "words words_a", "root root_a")
-    pairs = first.join(rare.selectExpr("shingle", "bag b", "words words_b", "root root_b"), "shingle")
-    pairs = pairs.where(near & (F.col("root_a") != F.col("root_b"))).drop("shingle")
+    first = first.selectExpr("shingle", "bag a", "words words_a", "root root_a", "rest rest_a")
+    pairs = first.join(rare.selectExpr("shingle", "bag b", "words words_b", "root root_b", "rest rest_b"), "shingle")
+    # Two texts share no more than what follows their first common shingle.
+    enough = F.least("rest_a", "rest_b") * (1 + similarity) + 1e-6 >= similarity * (F.col("words_a") + F.col("words_b"))
+    pairs = pairs.where(near & enough & (F.col("root_a") != F.col("root_b"))).drop("shingle", "rest_a", "rest_b")
     new, _ = materialize(_similar(pairs, bags, similarity), "new-links")
     return links.union(new)
 
 
 def _rare_shingles(bags: DataFrame, similarity: float) -> DataFrame:
-    """``bag, words, shingle``: the rarest shingles of each multiset, enough that
-    any two with the similarity have one of these in common.
+    """``bag, words, shingle, rest``: the rarest shingles of each multiset, enough
+    that any two with the similarity have one of these in common.
 
     Shingles have one order, frequent ones last. What comes after the first ones
     weighs less than the part that two similar multisets share, so the first
-    shingle that they share is among these in both.
+    shingle that they share is among these in both. ``rest`` is what the
+    multiset holds from this shingle on.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,12 +286,18 @@ def _rare_shingles(bags: DataFrame, similarity: float) -> DataFrame:
                 words = int(weights.sum())
                 enough = np.searchsorted(np.cumsum(weights[order]), (1 - similarity) * words + 1e-6, "right") + 1
                 chosen = own[order[:enough]]
+                rest = words - np.cumsum(weights[order[:enough]]) + weights[order[:enough]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([bag.as_py()] * len(chosen), pa.binary()), pa.array(np.full(len(chosen), words)), pa.array(chosen)],
-                    ["bag", "words", "shingle"],
+                    [
+                        pa.array([bag.as_py()] * len(chosen), pa.binary()),
+                        pa.array(np.full(len(chosen), words)),
+                        pa.array(chosen),
+                        pa.array(rest.astype(np.int64)),
+                    ],
+                    ["bag", "words", "shingle", "rest"],
                 )
 
-    return bags.mapInArrow(choose, "bag binary, words long, shingle long")
+    return bags.mapInArrow(choose, "bag binary, words long, shingle long, rest long")
 
 
 def _bags_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -284,8 +305,8 @@ def _bags_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                bags = [shingles(text.as_py()) for text in batch["text"].slice(at, 500)]
+            for run in portions(batch["text"]):
+                bags = [shingles(text.as_py()) for text in batch["text"].slice(*run)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([bag_name(b) for b in bags], pa.binary()),
