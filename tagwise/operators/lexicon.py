@@ -2,10 +2,9 @@
 
 ``count(t, w)`` is, over posts having both a hashtag and a content word, the
 occurrences of tag ``t`` times the occurrences of content word ``w``, summed.
-Words are first counted per post, so a post contributes one row per tag
-occurrence and distinct word rather than one per pair of occurrences. The
-corpus stays partitioned by ``post_id``; only the final sum by ``(tag, word)``
-shuffles, after map-side partial aggregation.
+A post's tags and words stay arrays until their pairs are counted, so no task
+holds its posts' words in memory; only the count by ``(tag, word)`` shuffles,
+after map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagwise.functions.text import hashtags
-from tagwise.operators.words import WordResources, content_word_rows
+from tagwise.operators.words import WordResources, post_content_words
 from tagwise.session import checked_broadcast
 from tagwise.sources.tables import topic_columns
 
@@ -53,20 +52,15 @@ def tagged_posts(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def tag_word_counts(posts: DataFrame, res: WordResources) -> DataFrame:
     """Tag context table: (tag, word, n = count(tag, word)) with n > 0.
 
-    One pass over the corpus: untagged posts are dropped before any word
-    work; each content-word occurrence carries its post's tag list; words
-    are counted per (post, word) without a shuffle (the corpus is already
-    partitioned by post_id); each count is then spread over the post's tags,
-    repeats included, and summed by (tag, word) after partial aggregation."""
-    tagged = tagged_posts(posts)
-    rows = content_word_rows(tagged, res, keep=["post_id", "tags"])
-    per_post = rows.groupBy("post_id", "tags", F.col("lemma").alias("word")).agg(
-        F.count(F.lit(1)).alias("wc")
-    )
+    One pass over the corpus: untagged posts are dropped before any word work,
+    and each post adds one to a pair for every occurrence of its tag and word,
+    repeats included."""
+    words = post_content_words(tagged_posts(posts), res, keep=["tags"])
     return (
-        per_post.select(F.explode("tags").alias("tag"), "word", "wc")
+        words.select("tags", F.explode("words").alias("word"))
+        .select(F.explode("tags").alias("tag"), "word")
         .groupBy("tag", "word")
-        .agg(F.sum("wc").alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
