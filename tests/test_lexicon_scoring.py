@@ -91,3 +91,16 @@ def test_board_match_against_brute_force(spark):
             j, negk, n = max(scored)
             want[t] = (-negk, n, round(j, 9))
     assert got == want
+
+
+def test_words_stay_with_their_post(inputs, capsys):
+    """No row per token is sorted or held in memory to gather a post again."""
+    posts, res, _ = inputs
+    for found in (pf.post_terms(posts, res), lx.tag_word_counts(posts, res)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "collect_list" not in plan and "post_id" not in "".join(
+            line for line in plan.splitlines() if "Aggregate" in line
+        )
+    terms = {r["post_id"]: r["terms"] for r in pf.post_terms(posts, res).collect()}
+    assert terms[1] == ["jazz", "great", "guitar", "solo"] and terms[6] == []
