@@ -189,14 +189,16 @@ def pack_documents(
     Returns a row per piece: ``doc_id, piece, start, length, ids_crc32,
     sequence_id, offset``, and its token ids as ``ids`` with ``with_ids``.
     Pieces are dealt by hash to shards of about ``SHARD_PIECES``, each packed on
-    its own, so a task's memory does not grow with the corpus. A null or empty
+    its own by their lengths, so a task's memory does not grow with the corpus;
+    token ids are joined to their places afterwards. A null or empty
     text is a piece of one token, the end id. Repeated rows are packed each.
     ``tokenizer_path`` defaults to ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces, _ = materialize(cut_documents(docs, path, size, with_ids), "document-pieces")
+    pieces = cut_documents(docs, path, size, with_ids).withColumn("row", F.monotonically_increasing_id())
+    pieces, _ = materialize(pieces, "document-pieces")
     shards = max(1, math.ceil(pieces.count() / SHARD_PIECES))
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["row"] * with_ids]
 
     def pack(shard: pd.DataFrame) -> pd.DataFrame:
         own, offset = pack_lengths(shard["length"].to_numpy(), size)
@@ -205,4 +207,8 @@ def pack_documents(
     kinds = dict(pieces.dtypes)
     schema = ", ".join(f"{n} {kinds[n]}" for n in names) + ", sequence_id long, offset long"
     shard = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards))
-    return pieces.select(*names, shard.alias("shard")).groupBy("shard").applyInPandas(pack, schema)
+    packed = pieces.select(*names, shard.alias("shard")).groupBy("shard").applyInPandas(pack, schema)
+    if with_ids:
+        columns = [*names[:-1], "ids", "sequence_id", "offset"]
+        packed = packed.join(pieces.select("row", "ids"), "row").select(*columns)
+    return packed

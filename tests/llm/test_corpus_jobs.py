@@ -99,6 +99,12 @@ def test_pieces_equal_the_library_and_decode(docs):
         assert row["ids"] == library.encode(row["text"] or "") and row["restored"]
 
 
+def test_packing_tasks_take_no_token_ids(docs, capsys):
+    packing.pack_documents(docs, with_ids=True).explain()
+    packed = [line for line in capsys.readouterr().out.splitlines() if "FlatMapGroupsInPandas" in line]
+    assert packed and "ids#" not in packed[0]
+
+
 def test_packing_places_every_token_once(docs, rows):
     placed = packing.pack_documents(docs, with_ids=True).collect()
     assert {r["doc_id"] for r in placed} == {i for i, *_ in rows}
