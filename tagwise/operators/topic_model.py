@@ -23,13 +23,15 @@ Two sweep forms share those pieces:
   (``post_topic_posterior``, ``token_background_probability``) are exact for
   a given state and sum logarithms, so long posts cannot underflow;
 * ``fit`` runs approximate distributed Gibbs sampling (AD-LDA, Newman et al.,
-  JMLR 2009): posts are hashed into shards, and each shard is swept in small
-  blocks (topics, then switches) against the previous sweep's global counts,
-  which Spark computes and sends once per shard. A chain of draws has no
+  JMLR 2009): users are hashed into shards with all their posts (very active
+  ones are split), and each shard is swept in small blocks (topics, then
+  switches) against the previous sweep's global counts, which Spark computes
+  and sends once per shard. Only counts of tags and of split users travel
+  between shards. A chain of draws has no
   built-in expression, which is why this one step runs in Python, on arrays.
 
-A fit checkpoints its state to the shared checkpoint folder after every
-sweep, which cuts the lineage (the plan does not grow with the number of
+A fit stores its state as Parquet in the shared checkpoint folder after every
+sweep, which takes a fraction of a checkpoint's disk space, cuts the lineage (the plan does not grow with the number of
 sweeps) and survives the loss of any executor.
 """
 
@@ -45,7 +47,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwise.functions.draws import draw_key, uniform
-from tagwise.session import checkpoint_root
+from tagwise.session import materialize
 
 
 @dataclass(frozen=True)
@@ -58,10 +60,8 @@ class TopicModelConfig:
     gamma: float = 0.01
     seed: int = 42
     top_tags: int = 15
-    # Shards of a fitting sweep (posts hashed by id). None sizes them from the
-    # data: at least two per core of the cluster (so one slow shard does not
-    # hold a sweep back), and enough that none holds more than SHARD_ROWS tag
-    # occurrences.
+    # Shards of a fitting sweep. None sizes them from the number of tag
+    # occurrences, see ``shard_count``.
     shards: int | None = None
     # Compatibility with the original formulas: the switch draw uses the
     # background probability in both branches (so the tag cancels out), the
@@ -474,10 +474,10 @@ def resample_token_switches(
 
 
 # Tag occurrences per fitting shard. Small corpora get shards of SHARD_ROWS, so
-# that they spread over many tasks; beyond MANY_SHARDS shards grow with the
-# corpus up to MOST_ROWS, where each row's two K-vectors make a few hundred MB.
+# that they spread over many tasks. Beyond MANY_SHARDS, shards grow with the
+# corpus up to MOST_ROWS, as every shard needs the counts of all its tags.
 SHARD_ROWS = 8_000
-MANY_SHARDS = 1_024
+MANY_SHARDS = 64
 MOST_ROWS = 1_000_000
 
 
@@ -491,7 +491,7 @@ def shard_count(cfg: TopicModelConfig, tokens: int) -> int:
 
 
 SHARD_STATE_SCHEMA = (
-    "post_id long, user_id string, position int, tag string, z int, topical boolean"
+    "post_id long, user_id string, position int, tag string, z int, topical boolean, shard int, split boolean"
 )
 # Blocks that a shard's posts, and its tag occurrences, are drawn in. Those of one
 # block see each other's counts as they were before it, as shards see those of
@@ -522,8 +522,8 @@ def _shard_sweeper(cfg: TopicModelConfig, width: int):
     post_id order, then every occurrence's switch, block by block, each block
     against counts that already include the shard's earlier blocks. Counts of
     other shards are those of the previous sweep (AD-LDA, Newman et al., JMLR
-    2009). Its inputs are the shard's tag occurrences and the counts of its tags
-    and users and of all occurrences."""
+    2009). Its inputs are the shard's tag occurrences and the counts of its tags,
+    of its users that other shards have too, and of all occurrences."""
     k_topics = int(cfg.topics)
     a, b, bb, g = float(cfg.alpha), float(cfg.beta), float(cfg.beta_b), float(cfg.gamma)
     v = float(width)
@@ -534,8 +534,9 @@ def _shard_sweeper(cfg: TopicModelConfig, width: int):
         by_user = counts.filter(pc.equal(counts["kind"], "user"))
         every = counts.filter(pc.equal(counts["kind"], "all"))
         tag = pc.index_in(state["tag"], by_tag["key"].combine_chunks()).to_numpy()
-        user = pc.index_in(state["user_id"], by_user["key"].combine_chunks()).to_numpy()
-        nkw, nuk = _count_matrix(by_tag, k_topics), _count_matrix(by_user, k_topics)
+        users = state["user_id"].unique()
+        user = pc.index_in(state["user_id"], users).to_numpy()
+        nkw = _count_matrix(by_tag, k_topics)
         bw = by_tag["background"].to_numpy().astype(float)
         z, topical = state["z"].to_numpy().astype(int), state["topical"].to_numpy()
         u_z, u_x = state["u_z"].to_numpy(), state["u_x"].to_numpy()
@@ -552,6 +553,9 @@ def _shard_sweeper(cfg: TopicModelConfig, width: int):
         posts, tags = -(-len(first) // BLOCKS), -(-len(post) // BLOCKS)
         bounds = np.searchsorted(post[at], np.arange(0, len(first) + posts, posts))
         topic = z[first]
+        nuk = np.zeros((len(users), k_topics))
+        np.add.at(nuk, (user[first], topic), 1)
+        nuk[pc.index_in(by_user["key"], users).to_numpy()] = _count_matrix(by_user, k_topics)
         for block, start in enumerate(range(0, len(first), posts)):
             old, who = topic[start : start + posts], user[first[start : start + posts]]
             each = np.arange(len(old))
@@ -592,37 +596,46 @@ def _shard_sweeper(cfg: TopicModelConfig, width: int):
             n_t, n_b = n_t + (new - x).sum(), n_b - (new - x).sum()
             topical[part] = new
         out = state.select(["post_id", "user_id", "position", "tag"])
-        return out.append_column("z", pa.array(z, pa.int32())).append_column("topical", pa.array(topical == 1))
+        out = out.append_column("z", pa.array(z, pa.int32())).append_column("topical", pa.array(topical == 1))
+        return out.append_column("shard", state["shard"]).append_column("split", state["split"])
 
     return sweep
 
 
 def _count_rows(state: DataFrame) -> DataFrame:
-    """(kind, key, z, topical, post_id): two rows per tag occurrence, for its tag
-    and for all of them, and one per post for its user."""
+    """(kind, key, z, topical, shard): two rows per tag occurrence, for its tag
+    and for all of them, and one per post for its user if several shards have it."""
     tag = F.struct(F.lit("tag").alias("kind"), F.col("tag").alias("key"), "topical")
     every = F.struct(F.lit("all").alias("kind"), F.lit("").alias("key"), "topical")
     user = F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("key"), F.lit(True).alias("topical"))
-    each = F.explode(F.when(F.col("position") == 0, F.array(tag, every, user)).otherwise(F.array(tag, every)))
-    return state.select("post_id", "z", each.alias("row")).select("post_id", "z", "row.*")
+    with_user = F.col("split") & (F.col("position") == 0)
+    each = F.explode(F.when(with_user, F.array(tag, every, user)).otherwise(F.array(tag, every)))
+    return state.select("shard", "z", each.alias("row")).select("shard", "z", "row.*")
 
 
-def _shard_of(shards: int) -> Column:
-    return F.pmod(F.xxhash64("post_id"), F.lit(shards))
+def deal_users(state: DataFrame, shards: int, tokens: int) -> DataFrame:
+    """Add ``shard``, the same for all posts of a user, and ``split``: whether the
+    user has so many of the ``tokens`` tag occurrences that the posts are dealt
+    one by one instead. There are fewer than 4 such users per shard."""
+    active = state.groupBy("user_id").count().where(F.col("count") * 4 * shards > tokens)
+    active = active.select("user_id", F.lit(True).alias("split"))
+    dealt = state.join(F.broadcast(active), "user_id", "left").withColumn("split", F.coalesce("split", F.lit(False)))
+    key = F.when(F.col("split"), F.xxhash64("post_id")).otherwise(F.xxhash64("user_id"))
+    return dealt.select(*STATE_COLUMNS, F.pmod(key, F.lit(shards)).cast("int").alias("shard"), "split")
 
 
-def shard_members(state: DataFrame, shards: int) -> DataFrame:
-    """(kind, key, shards): the shards that have each tag and user. It stays the
-    same during a fit."""
-    return _count_rows(state).groupBy("kind", "key").agg(F.collect_set(_shard_of(shards)).alias("shards"))
+def shard_members(state: DataFrame) -> DataFrame:
+    """(kind, key, shards): the shards that have each tag and each split user. It
+    stays the same during a fit."""
+    return _count_rows(state).groupBy("kind", "key").agg(F.collect_set("shard").alias("shards"))
 
 
 def sharded_sweep(
     state: DataFrame, cfg: TopicModelConfig, sweep: int, shards: int, width: int, members: DataFrame
 ) -> DataFrame:
-    """One fitting sweep: rows are grouped into shards by a hash of post_id and
-    given their seeded uniforms, each shard gets the counts of its tags and users
-    once, as lists of topics and numbers, and ``_shard_sweeper`` sweeps it.
+    """One fitting sweep over a state with the columns of ``deal_users``: rows are
+    grouped into shards and given their seeded uniforms, each shard gets the counts
+    it needs once, as lists of topics and numbers, and ``_shard_sweeper`` sweeps it.
     ``members`` comes from ``shard_members``, ``width`` from ``Totals.width``."""
     counts = (
         _count_rows(state)
@@ -636,18 +649,17 @@ def sharded_sweep(
         .join(members, ["kind", "key"])
         .select(F.explode("shards").alias("shard"), "kind", "key", "c.z", "c.n", "background")
     )
-    rows = state.withColumns(
+    # An explicit partition count keeps one task per shard: adaptive
+    # execution would merge small shards, and each shard's sweep is CPU-bound.
+    # Uniforms are drawn after the shuffle, which they would only swell.
+    rows = state.repartition(shards, "shard").withColumns(
         {
-            "shard": _shard_of(shards),
             "u_z": uniform(draw_key(cfg.seed, "z", sweep, F.col("post_id"), 0)),
             "u_x": uniform(draw_key(cfg.seed, "x", sweep, F.col("post_id"), F.col("position"))),
         }
     )
-    # An explicit partition count keeps one task per shard: adaptive
-    # execution would merge small shards, and each shard's sweep is CPU-bound.
     return (
-        rows.repartition(shards, "shard")
-        .groupBy("shard")
+        rows.groupBy("shard")
         .cogroup(counts.repartition(shards, "shard").groupBy("shard"))
         .applyInArrow(_shard_sweeper(cfg, width), SHARD_STATE_SCHEMA)
     )
@@ -656,24 +668,26 @@ def sharded_sweep(
 def resume(state: DataFrame, cfg: TopicModelConfig, sweeps_before: int = 0, checkpoint: bool = True) -> DataFrame:
     """Run ``cfg.sweeps`` more sweeps from a state and return the new one.
 
-    Each sweep redraws topics, then switches, within hash shards of posts against
-    the previous sweep's global counts, and checkpoints the state. Draws are
-    seeded by (seed, purpose, sweep, post, position), where sweeps are numbered on
-    from ``sweeps_before``."""
+    Each sweep redraws topics, then switches, within shards of users against the
+    previous sweep's global counts, and stores the state. Draws are seeded by (seed,
+    purpose, sweep, post, position), where sweeps are numbered on from
+    ``sweeps_before``."""
     if checkpoint:
-        checkpoint_root(state.sparkSession)
-        state = state.checkpoint(eager=True)
+        state, _ = materialize(state, "topic-state")
     tokens = state.count()
     width = tokens if cfg.compat else state.select("tag").distinct().count()
     shards = shard_count(cfg, tokens)
-    members = shard_members(state, shards)
+    state = deal_users(state, shards, tokens)
+    if checkpoint:
+        state, _ = materialize(state, "topic-state")
+    members = shard_members(state)
     if checkpoint:
-        members = members.checkpoint(eager=True)
+        members, _ = materialize(members, "shard-members")
     for sweep in range(sweeps_before + 1, sweeps_before + cfg.sweeps + 1):
         state = sharded_sweep(state, cfg, sweep, shards, width, members)
         if checkpoint:
-            state = state.checkpoint(eager=True)
-    return state
+            state, _ = materialize(state, "topic-state")
+    return state.select(*STATE_COLUMNS)
 
 
 def fit(occurrences: DataFrame, cfg: TopicModelConfig, checkpoint: bool = True) -> DataFrame:

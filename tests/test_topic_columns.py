@@ -24,9 +24,21 @@ def test_shards_follow_the_data():
     assert tm.shard_count(cfg, 0) == 1
     assert tm.shard_count(cfg, 80_000) == 10
     assert tm.shard_count(cfg, 5_000_000_000) == 5_000
+    # Every shard needs the counts of its tags, so shards grow before their number.
+    assert tm.shard_count(cfg, 12_000_000) == 64
     assert tm.shard_count(tm.TopicModelConfig(shards=3), 80_000) == 3
 
 
+def test_a_users_posts_share_a_shard(spark):
+    """Only users with too many posts for a shard are split."""
+    rows = [(n, "busy" if n % 2 else f"u{n % 20}", 0, "tag", 0, True) for n in range(400)]
+    state = spark.createDataFrame(rows, "post_id long, user_id string, position int, tag string, z int, topical boolean")
+    dealt = tm.deal_users(state, 4, 400).select("user_id", "shard", "split").distinct().collect()
+    assert {r["user_id"] for r in dealt if r["split"]} == {"busy"}
+    assert sum(r["user_id"] != "busy" for r in dealt) == 10
+    assert sum(r["user_id"] == "busy" for r in dealt) == 4
+
+
 def test_stream_table_may_be_a_folder(spark, tmp_path):
     source = data_dir("sf0.001")
     lines = read_table(spark, source, "status_stream")
