@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tagwise.llm.documents import utf8
 from tagwise.llm.groups import LARGE_GROUPS, join_groups
-from tagwise.llm.suffixes import suffix_array
+from tagwise.llm.suffixes import ranked_suffixes
 from tagwise.session import checked_broadcast, materialize
 
 # Bytes of a string that may not occur twice.
@@ -22,7 +22,7 @@ WINDOW = 100
 ANCHOR = 16
 # Slots of the fixed-size bitmap (16 MB) that marks anchors found twice.
 SLOTS = 1 << 27
-# Anchors found more often than this are split into single windows.
+# The parts around anchors found more often than this are compared by hashes.
 FREQUENT = 2_000
 # Stretches that one task sorts, on average.
 BUCKET_STRETCHES = 4_000
@@ -126,14 +126,19 @@ def _repeated_anchors(texts: DataFrame) -> tuple[bytes, set[int]]:
     return bytes(bitmap), {row["key"] for row in frequent}
 
 
+def _name(part: bytes) -> bytes:
+    """A 128-bit hash of some bytes."""
+    return hashlib.blake2b(part, digest_size=16).digest()
+
+
 def _stretches(texts: DataFrame, bitmap: bytes, frequent: set[int]) -> DataFrame:
     """Parts of texts that may hold repeated windows.
 
-    ``key`` is the anchor's hash and ``part`` the bytes of all its windows; for
-    frequent anchors each window is a part of its own, named by ``window``.
+    ``key`` is the anchor's hash and ``part`` the bytes of all its windows; at
+    frequent anchors ``whole`` is a 128-bit hash of the part.
     """
     shared = texts.sparkSession.sparkContext.broadcast((np.frombuffer(bitmap, np.uint8), np.array(sorted(frequent), np.int64)))
-    names = ["key", "window", "rank", "name", "start", "part"]
+    names = ["key", "whole", "rank", "name", "start", "part"]
     kinds = [pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.int64(), pa.binary()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,19 +153,15 @@ def _stretches(texts: DataFrame, bitmap: bytes, frequent: set[int]) -> DataFrame
                 split = np.isin(hashes.view(np.int64)[found], often)
                 for at, single in zip(found.tolist(), split.tolist()):
                     key, first, last = int(hashes.view(np.int64)[at]), int(firsts[at]), int(lasts[at])
-                    if single:
-                        for start in range(first, last + 1):
-                            window = hashlib.blake2b(text[start : start + WINDOW], digest_size=16).digest()
-                            rows.append((key, window, rank, name, start, None))
-                    else:
-                        rows.append((key, None, rank, name, first, text[first : last + WINDOW]))
+                    part = text[first : last + WINDOW]
+                    rows.append((key, _name(part) if single else None, rank, name, first, part))
                 if len(rows) > 20_000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
                     rows = []
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    schema = "key long, window binary, rank long, name binary, start long, part binary"
+    schema = "key long, whole binary, rank long, name binary, start long, part binary"
     return texts.mapInArrow(cut, schema)
 
 
@@ -180,19 +181,14 @@ def repeated_windows(parts: list[bytes], order: list[int]) -> list[np.ndarray]:
     if len(own) > 1:
         text = b"".join(parts[at] for at in own)
         sizes = [len(parts[at]) for at in own]
-        part_at = np.repeat(np.arange(len(own)), sizes)
         place = np.arange(len(text)) - np.repeat(np.cumsum([0, *sizes[:-1]]), sizes)
         whole = place <= np.repeat(sizes, sizes) - WINDOW
-        run: list[int] = []  # suffixes that start with the same window
-        for suffix in [*(s for s in suffix_array(text, WINDOW) if whole[s]), -1]:
-            if suffix >= 0 and run and text[suffix : suffix + WINDOW] == text[run[0] : run[0] + WINDOW]:
-                run.append(suffix)
-                continue
-            if len(run) > 1:
-                run.remove(min(run))
-                for other in run:
-                    found[own[part_at[other]]][place[other]] = True
-            run = [suffix]
+        suffixes, rank = ranked_suffixes(text, WINDOW)
+        suffixes = suffixes[whole[suffixes]]
+        again = np.zeros(len(text), bool)  # a window equal to the one sorted before it
+        again[suffixes[1:][rank[suffixes[1:]] == rank[suffixes[:-1]]]] = True
+        for at, end in zip(own, np.cumsum(sizes).tolist()):
+            found[at] = again[end - len(parts[at]) : end - WINDOW + 1]
     return found
 
 
@@ -222,15 +218,46 @@ def _repeats_in_buckets(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _repeats_of_windows(windows: DataFrame) -> DataFrame:
-    """``name, start, end`` of windows of frequent anchors that start earlier."""
-    earliest = windows.groupBy("window").agg(
-        F.min(F.struct("rank", "name", "start")).alias("first"), F.count("*").alias("times")
-    )
-    earliest, _ = materialize(earliest.where("times > 1"), "repeated-windows")
-    found = join_groups(windows, earliest, "window", "times", windows.count())
+def _repeats_by_name(pieces: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``name, start, end`` of pieces of ``size`` bytes that have an earlier equal
+    one. Equal pieces have one ``whole``; ``firsts`` holds the ``first`` of each
+    and their number, ``times``."""
+    repeated = firsts.where("times > 1").select("whole", "times", F.struct("first.rank", "first.name", "first.start").alias("first"))
+    found = join_groups(pieces, repeated, "whole", "times", pieces.count())
     later = F.struct("rank", "name", "start") > F.col("first")
-    return found.where(later).select("name", "start", (F.col("start") + WINDOW).alias("end"))
+    return found.where(later).select("name", "start", (F.col("start") + F.col("size")).alias("end"))
+
+
+def _repeats_at_frequent(parts: DataFrame) -> DataFrame:
+    """``name, start, end`` of repeated bytes in parts with frequent anchors.
+
+    Parts equal to an earlier one are repeated as a whole. Only the first of
+    equal parts are split into windows, which are then compared the same way.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion in range(0, len(batch), 500):
+                own = batch.slice(portion, 500)
+                parts = own["part"].to_pylist()
+                windows = [(at, place) for at, part in enumerate(parts) for place in range(len(part) - WINDOW + 1)]
+                names = [_name(parts[at][place : place + WINDOW]) for at, place in windows]
+                at, place = np.array(windows).T
+                starts = own["start"].to_numpy()[at] + place
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names, pa.binary()), own["rank"].take(pa.array(at)), own["name"].take(pa.array(at)), pa.array(starts)],
+                    ["whole", "rank", "name", "start"],
+                )
+
+    first = F.min(F.struct("rank", "name", "start", "part")).alias("first")
+    firsts, _ = materialize(parts.groupBy("whole").agg(first, F.count("*").alias("times")), "frequent-parts")
+    repeated = _repeats_by_name(parts.select("whole", "rank", "name", "start", F.length("part").alias("size")), firsts)
+    windows = firsts.select("first.*").mapInArrow(split, "whole binary, rank long, name binary, start long")
+    windows, _ = materialize(windows, "frequent-windows")
+    first = F.min(F.struct("rank", "name", "start")).alias("first")
+    firsts = windows.groupBy("whole").agg(first, F.count("*").alias("times")).where("times > 1")
+    firsts, _ = materialize(firsts, "repeated-windows")
+    return repeated.union(_repeats_by_name(windows.withColumn("size", F.lit(WINDOW)), firsts))
 
 
 def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
@@ -248,15 +275,15 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
 
     Every window has an anchor that depends on its content only. Anchors found
     once are passed over; parts of texts around the others are dealt by anchor
-    to tasks, which sort their suffixes. Windows of very frequent anchors are
-    grouped one by one instead, so no group grows with the corpus.
+    to tasks, which sort their suffixes. Parts around very frequent anchors, then
+    the windows of those that differ, are grouped by hashes instead, so no group
+    grows with the corpus.
     """
     rows, texts = _distinct_texts(docs)
     bitmap, frequent = _repeated_anchors(texts)
     stretches, _ = materialize(_stretches(texts, bitmap, frequent), "stretches")
-    spans = _repeats_in_buckets(stretches.where("window is null").drop("window")).union(
-        _repeats_of_windows(stretches.where("window is not null").drop("part", "key"))
-    )
+    spans = _repeats_in_buckets(stretches.where("whole is null").drop("whole"))
+    spans = spans.union(_repeats_at_frequent(stretches.where("whole is not null").drop("key")))
     spans = spans.groupBy("name").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     spans, _ = materialize(spans, "repeated-spans")
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))

@@ -2,54 +2,48 @@
 
 from __future__ import annotations
 
+import numpy as np
 
-def next_smaller_suffixes(text: bytes, longest: int) -> list[int]:
-    """For each suffix, the start of the next one that is smaller.
+# Bytes that one integer holds, nine bits each, so that an end sorts before any byte.
+FIRST = 7
 
-    Suffixes are compared by up to ``longest`` bytes, which must tell any two
-    apart; equal ones count as larger to the right.
+
+def ranked_suffixes(text: bytes, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all suffixes of ``text`` in order of their first ``longest``
+    bytes, and each suffix's rank; those that agree in these bytes share a rank
+    and stand in order of their starts.
+
+    Prefix doubling: suffixes sorted by their first bytes are sorted by twice as
+    many with the rank of the suffix that follows these bytes. Suffixes that no
+    other one equals so far are in place and are left out.
     """
     size = len(text)
-    following = [size] * (size + 1)
-    for at in range(size - 1, -1, -1):
-        other = at + 1
-        own = text[at : at + longest]
-        while other < size and text[other : other + longest] >= own:
-            other = following[other]
-        following[at] = other
-    return following
+    letters = np.zeros(size + FIRST, np.int64)
+    letters[:size] = np.frombuffer(text, np.uint8)
+    letters[:size] += 1
+    head = np.zeros(size, np.int64)
+    for at in range(min(FIRST, longest)):
+        head = (head << 9) | letters[at : at + size]
+    order = np.argsort(head, kind="stable")
+    head = head[order]
+    begins = np.r_[True, head[1:] != head[:-1]][:size]
+    rank = np.zeros(size + 1, np.int64)  # the empty suffix ranks first
+    rank[order] = 1 + np.maximum.accumulate(np.where(begins, np.arange(size), 0))
+    width = FIRST
+    while width < longest:
+        tied = np.flatnonzero(~(begins & np.r_[begins[1:], True]))
+        if not len(tied):
+            break
+        own, step = order[tied], min(width, longest - width)
+        pair = (rank[own] << 32) | rank[np.minimum(own + step, size)]
+        sort = np.argsort(pair, kind="stable")
+        own, pair = own[sort], pair[sort]
+        order[tied], begins[tied] = own, np.r_[True, pair[1:] != pair[:-1]]
+        rank[own] = 1 + np.maximum.accumulate(np.where(begins[tied], tied, 0))
+        width += step
+    return order, rank[:size]
 
 
 def suffix_array(text: bytes, longest: int) -> list[int]:
-    """Starts of all suffixes of ``text`` in order of their first ``longest`` bytes.
-
-    The part of a suffix up to the next smaller one is its longest Lyndon
-    prefix. Suffixes are grouped by that prefix, and the groups ordered. What
-    follows the prefix is a smaller suffix, which is already placed when its
-    turn comes; each placed suffix then puts those that lead to it next in
-    their groups. Every suffix is handled once and no names are built anew.
-    """
-    following = next_smaller_suffixes(text, longest)
-    members: dict[bytes, int] = {}
-    prefixes = [text[at : min(following[at], at + longest)] for at in range(len(text))]
-    for prefix in prefixes:
-        members[prefix] = members.get(prefix, 0) + 1
-    free, total = {}, 0
-    for prefix in sorted(members):
-        free[prefix] = total
-        total += members[prefix]
-    leading: list[int] = [-1] * (len(text) + 1)  # last suffix that leads to this one
-    before: list[int] = [-1] * len(text)  # the one before it that does too
-    for at, to in enumerate(following[:-1]):
-        before[at], leading[to] = leading[to], at
-    order = [-1] * len(text)
-    placed = len(text)  # the empty suffix comes first
-    for turn in range(-1, len(text)):
-        placed = len(text) if turn < 0 else order[turn]
-        at = leading[placed]
-        while at >= 0:
-            prefix = prefixes[at]
-            order[free[prefix]] = at
-            free[prefix] += 1
-            at = before[at]
-    return order
+    """Starts of all suffixes of ``text`` in order of their first ``longest`` bytes."""
+    return ranked_suffixes(text, longest)[0].tolist()

@@ -239,6 +239,30 @@ def test_suffix_array():
         assert suffixes.suffix_array(text, 100) == sorted(range(len(text)), key=lambda at: text[at:])
 
 
+def test_suffixes_with_equal_starts_share_a_rank():
+    order, rank = suffixes.ranked_suffixes(b"abcabcabd", 2)
+    assert order.tolist() == [0, 3, 6, 1, 4, 7, 2, 5, 8]
+    assert rank[0] == rank[3] == rank[6] < rank[1] == rank[4] < rank[7] < rank[2] == rank[5] < rank[8]
+
+
+def test_equal_parts_are_split_into_windows_once(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "FREQUENT", 5)
+    counted, write = {}, repeated_passages.materialize
+
+    def counting(df, label):
+        written = write(df, label)
+        counted[label] = written[0].count()
+        return written
+
+    monkeypatch.setattr(repeated_passages, "materialize", counting)
+    found = []
+    for copies in (20, 60):
+        rows = [(k, f"{words(1, 80)} {k}") for k in range(copies)]
+        repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+        found.append(counted["frequent-windows"])
+    assert found[0] > 0 and found[1] - found[0] < 40 * 100
+
+
 @pytest.mark.parametrize("frequent", [2_000, 5])
 def test_repeated_passages(spark, monkeypatch, frequent):
     monkeypatch.setattr(repeated_passages, "FREQUENT", frequent)
