@@ -8,12 +8,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagwise.llm.components import connect
-from tagwise.llm.documents import utf8
+from tagwise.llm.documents import portions, utf8
 from tagwise.llm.groups import join_groups
 from tagwise.session import checked_broadcast, materialize
 
@@ -24,11 +23,12 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_VALUES = 5
 VALUES = BANDS * BAND_VALUES
+# Cells of a text's outline, which counts its shingles by hash.
+CELLS = 1024
 # Shingles that can count as frequent, at most.
 FREQUENT_SHINGLES = 50_000
 BROADCAST_IDS = 500_000
-# Texts are handled together up to about this many bytes.
-PORTION_BYTES = 1_000_000
+BROADCAST_OUTLINES = 20_000
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -118,14 +118,6 @@ def bag_name(bag: tuple[np.ndarray, np.ndarray]) -> bytes | None:
     return hashlib.blake2b(hashes.tobytes() + counts.tobytes(), digest_size=16).digest() if len(hashes) else None
 
 
-def portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Start and length of runs of texts that hold ``PORTION_BYTES`` and the
-    rest of one text at most."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // PORTION_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)]
-    return ((int(start), int(end - start)) for start, end in zip(cuts, cuts[1:]) if end > start)
-
-
 def sign_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, bag, words, keys``: each document's bag of shingles, how many it
     holds, and its band keys."""
@@ -159,8 +151,9 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     group of copies without expanding it into pairs. Strays, the nodes then in
     another class than the centre of one of their bands, are held against every
     node of another class with which they share one of their rarest shingles,
-    unless too little follows it in either text for the similarity. Any two
-    similar texts pass, so no link between candidates is lost.
+    unless too little follows it in either text for the similarity, or their
+    outlines rule it out. Any two similar texts pass, so no link between
+    candidates is lost.
 
     Returns ``doc_id, class_id, class_size``, a row per input row. ``class_id``
     is the smallest ``doc_id`` of the class. A text without words, null
@@ -248,10 +241,61 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: float) -> DataFra
     # Two texts share no more than what follows their first common shingle.
     enough = F.least("rest_a", "rest_b") * (1 + similarity) + 1e-6 >= similarity * (F.col("words_a") + F.col("words_b"))
     pairs = pairs.where(near & enough & (F.col("root_a") != F.col("root_b"))).drop("shingle", "rest_a", "rest_b")
+    pairs, _ = materialize(_alike_in_outline(pairs, bags, similarity), "alike-in-outline")
     new, _ = materialize(_similar(pairs, bags, similarity), "new-links")
     return links.union(new)
 
 
+def _distinct_pairs(pairs: DataFrame, similarity: float) -> DataFrame:
+    """Each pair ``a, b`` once, with ``words_a`` and ``words_b``, unless these
+    sizes differ too much for the similarity."""
+    near = F.least("words_a", "words_b") >= similarity * F.greatest("words_a", "words_b")
+    first, second = (F.struct(F.col(x).alias("bag"), F.col(f"words_{x}").alias("words")) for x in "ab")
+    pairs = pairs.where(near & (F.col("a") != F.col("b")))
+    pairs = pairs.select(F.least(first, second).alias("a"), F.greatest(first, second).alias("b"))
+    return pairs.selectExpr("a.bag a", "a.words words_a", "b.bag b", "b.words words_b").distinct()
+
+
+def outline(shingles: np.ndarray, counts: np.ndarray) -> bytes:
+    """How many shingles of a multiset fall on each of ``CELLS`` cells, up to 255.
+
+    What two multisets share they share cell by cell, so the smaller numbers of
+    their cells add up to no less than their overlap, unless a cell is full.
+    """
+    cells = np.bincount((shingles % np.uint64(CELLS)).astype(np.int64), counts, CELLS)
+    return np.minimum(cells, 255).astype(np.uint8).tobytes()
+
+
+def may_be_similar(own: bytes, other: bytes, words: int, similarity: float) -> bool:
+    """Whether two multisets of ``words`` shingles together can have the
+    similarity, as far as their outlines tell."""
+    least = np.minimum(np.frombuffer(own, np.uint8), np.frombuffer(other, np.uint8))
+    return bool((least == 255).any() or least.sum(dtype=np.int64) * (1 + similarity) + 1e-6 >= similarity * words)
+
+
+def _alike_in_outline(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Pairs whose outlines, a fraction of the size of their shingles, allow the similarity."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                outline(np.frombuffer(own.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int32))
+                for own, counts in zip(batch["shingles"], batch["counts"])
+            ]
+            yield pa.RecordBatch.from_arrays([batch["bag"], pa.array(found, pa.binary())], ["bag", "outline"])
+
+    def compare(own: pa.Array, other: pa.Array, words: pa.Array) -> pa.Array:
+        rows = zip(own.to_pylist(), other.to_pylist(), words.to_pylist())
+        return pa.array([may_be_similar(*row, similarity) for row in rows], pa.bool_())
+
+    outlines, _ = materialize(bags.mapInArrow(draw, "bag binary, outline binary"), "outlines")
+    outlines = checked_broadcast(outlines, limit=BROADCAST_OUTLINES)
+    pairs = _distinct_pairs(pairs, similarity)
+    pairs = pairs.join(outlines.toDF("a", "outline_a"), "a").join(outlines.toDF("b", "outline_b"), "b")
+    alike = F.arrow_udf(compare, "boolean")("outline_a", "outline_b", F.col("words_a") + F.col("words_b"))
+    return pairs.where(alike).select("a", "words_a", "b", "words_b")
+
+
 def _rare_shingles(bags: DataFrame, similarity: float) -> DataFrame:
     """``bag, words, shingle, rest``: the rarest shingles of each multiset, enough
     that any two with the similarity have one of these in common.
@@ -330,13 +374,9 @@ def _bags_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` whose multisets overlap enough.
-
-    Multisets whose sizes ``words_a`` and ``words_b`` differ too much can't.
-    """
-    near = F.least("words_a", "words_b") >= similarity * F.greatest("words_a", "words_b")
-    pairs = pairs.where(near & (F.col("a") != F.col("b")))
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    """Pairs ``a, b`` whose multisets overlap enough. Only multisets of some pair
+    are sent to be compared."""
+    pairs, _ = materialize(_distinct_pairs(pairs, similarity).select("a", "b"), "compared-pairs")
 
     def overlap(*columns: pa.Array) -> pa.Array:
         found = []
@@ -349,7 +389,10 @@ def _similar(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
             found.append(common / (own_counts.sum() + other_counts.sum() - common))
         return pa.array(found, pa.float64())
 
-    first = bags.toDF("a", "shingles_a", "counts_a")
-    second = bags.toDF("b", "shingles_b", "counts_b")
+    def compared(side: str) -> DataFrame:
+        own = checked_broadcast(pairs.select(side).distinct(), limit=BROADCAST_IDS)
+        return bags.toDF(side, f"shingles_{side}", f"counts_{side}").join(own, side, "left_semi")
+
+    first, second = compared("a"), compared("b")
     alike = F.arrow_udf(overlap, "double")("shingles_a", "counts_a", "shingles_b", "counts_b")
     return pairs.join(second, "b").join(first, "a").where(alike >= similarity).select("a", "b")

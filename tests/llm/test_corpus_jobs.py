@@ -345,6 +345,23 @@ def test_signatures_estimate_weighted_similarity():
     assert abs(np.mean(agreed) - np.minimum(own, other).sum() / np.maximum(own, other).sum()) < 0.03
 
 
+def test_outlines_rule_out_no_similar_texts():
+    draw = np.random.default_rng(4)
+    ruled_out = 0
+    for changed in range(0, 300, 5):
+        own = np.unique(draw.integers(0, 2**63, 300).astype(np.uint64))
+        other = np.r_[own[changed:], draw.integers(0, 2**63, changed).astype(np.uint64)]
+        counts = draw.integers(1, 3, 300)
+        counts[-1] = 400
+        for weights in (counts, np.ones(300, int)):
+            bags = [(own, weights), (other, np.r_[weights[changed:], weights[:changed]])]
+            words, common = 2 * weights.sum(), weights[changed:].sum()
+            alike = near_copies.may_be_similar(*(near_copies.outline(*bag) for bag in bags), words, 0.8)
+            assert alike or common / (words - common) < 0.8
+            ruled_out += not alike
+    assert ruled_out > 40
+
+
 def test_near_copies(spark):
     def edited(seed: int, at: int) -> str:
         text = " ".join(f"{w}{i % 13}" for i, w in enumerate(words(seed, 200).split())).split()
