@@ -15,15 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagwise.llm.documents import utf8
+from tagwise.llm.documents import portions, utf8
 from tagwise.llm.words import Remembered
-from tagwise.session import materialize
+from tagwise.session import checked_broadcast, materialize
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 # Pieces packed together in one task. Larger shards waste no less: each leaves
 # at most a few sequences part empty out of thousands.
 SHARD_PIECES = 60_000
+# Places of up to this many pieces go to the token ids, which then stay where they are.
+BROADCAST_PLACES = 500_000
 
 MARKS = string.punctuation.encode()
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
@@ -84,9 +86,9 @@ def cut_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = word_ids(tokenizer_path)
-        for batch in batches:
+        for part in (batch.slice(*run) for batch in batches for run in portions(batch["text"])):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"]):
                 ids = b"".join(map(ids_of.__getitem__, text.as_py().split())) + end
                 for piece, start in enumerate(range(0, len(ids) // 4, size)):
                     own = ids[4 * start : 4 * (start + size)]
@@ -97,7 +99,7 @@ def cut_documents(
                 ["doc_id", "piece", "start", "length", "ids_crc32", "ids"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), utf8().alias("text")).mapInArrow(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text")).mapInArrow(cut, PIECES)
 
 
 def length_patterns(size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -209,6 +211,7 @@ def pack_documents(
     shard = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards))
     packed = pieces.select(*names, shard.alias("shard")).groupBy("shard").applyInPandas(pack, schema)
     if with_ids:
+        places = checked_broadcast(packed.select("row", "sequence_id", "offset"), pieces, limit=BROADCAST_PLACES)
         columns = [*names[:-1], "ids", "sequence_id", "offset"]
-        packed = packed.join(pieces.select("row", "ids"), "row").select(*columns)
+        packed = pieces.join(places, "row").select(*columns)
     return packed

@@ -105,6 +105,17 @@ def test_packing_tasks_take_no_token_ids(docs, capsys):
     assert packed and "ids#" not in packed[0]
 
 
+def test_packing_leaves_token_ids_in_place(spark, docs, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        packing.pack_documents(docs, with_ids=True).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(row" in line]
+    assert not moved
+
+
 def test_packing_places_every_token_once(docs, rows):
     placed = packing.pack_documents(docs, with_ids=True).collect()
     assert {r["doc_id"] for r in placed} == {i for i, *_ in rows}
