@@ -26,17 +26,20 @@ Two sweep forms share those pieces:
   JMLR 2009): users are hashed into shards with all their posts (very active
   ones are split), and each shard is swept in small blocks (topics, then
   switches) against the previous sweep's global counts, which Spark computes
-  and sends once per shard. Only counts of tags and of split users travel
-  between shards. A chain of draws has no
+  and sends once per shard. Tag occurrences are dealt to their shards once, as a
+  bucketed table; after that only draws, a byte or two each, and counts of tags
+  and of split users travel. A chain of draws has no
   built-in expression, which is why this one step runs in Python, on arrays.
 
-A fit stores its state as Parquet in the shared checkpoint folder after every
-sweep, which takes a fraction of a checkpoint's disk space, cuts the lineage (the plan does not grow with the number of
-sweeps) and survives the loss of any executor.
+A fit stores its draws as Parquet in the shared checkpoint folder after every
+sweep, which cuts the lineage (the plan does not grow with the number of sweeps)
+and survives the loss of any executor.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,7 +50,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwise.functions.draws import draw_key, uniform
-from tagwise.session import materialize
+from tagwise.session import materialize, work_path
 
 
 @dataclass(frozen=True)
@@ -490,9 +493,11 @@ def shard_count(cfg: TopicModelConfig, tokens: int) -> int:
     return max(1, min(-(-tokens // SHARD_ROWS), MANY_SHARDS), -(-tokens // MOST_ROWS))
 
 
-SHARD_STATE_SCHEMA = (
-    "post_id long, user_id string, position int, tag string, z int, topical boolean, shard int, split boolean"
-)
+# What a shard hands on after a sweep: a row (kind 'drawn') with its own topics and
+# switches, and its counts of each tag ('tag'), of all tags ('all') and of each user
+# whose posts are dealt out ('user'), as lists of topics and numbers. Topic -1
+# stands for the background.
+SHARD_SCHEMA = "shard int, kind string, key string, z array<int>, n array<long>, drawn binary"
 # Blocks that a shard's posts, and its tag occurrences, are drawn in. Those of one
 # block see each other's counts as they were before it, as shards see those of
 # other shards, so a block must be a small part of the corpus.
@@ -500,13 +505,60 @@ BLOCKS = 100
 
 
 def _count_matrix(rows: pa.Table, topics: int) -> np.ndarray:
-    """One row of counts per topic for each tag or user of a shard."""
+    """One row of counts for each tag or user of a shard: a column per topic, then
+    one for the background."""
     z, n = rows["z"].combine_chunks(), rows["n"].combine_chunks()
-    matrix = np.zeros((len(rows), topics))
+    matrix = np.zeros((len(rows), topics + 1))
     matrix[np.repeat(np.arange(len(rows)), pc.list_value_length(z)), z.flatten()] = n.flatten()
     return matrix
 
 
+def _count_rows(kind: str, keys: pa.Array, owner: np.ndarray, topic: np.ndarray, topics: int) -> pa.Table:
+    """The rows that ``_count_matrix`` reads, from the owner and topic of each
+    counted element."""
+    cells = np.bincount(owner * (topics + 1) + topic, minlength=len(keys) * (topics + 1))
+    row, column = np.nonzero(cells.reshape(len(keys), topics + 1))
+    ends = pa.array(np.r_[0, np.cumsum(np.bincount(row, minlength=len(keys)))], pa.int32())
+    lists = [np.where(column == topics, -1, column).astype(np.int32), cells[cells > 0]]
+    z, n = (pa.ListArray.from_arrays(ends, pa.array(values)) for values in lists)
+    return pa.table({"kind": pa.array([kind] * len(keys)), "key": keys, "z": z, "n": n})
+
+
+def _in_order(posts: pa.Table) -> pa.Table:
+    """A shard's tag occurrences by their place, which goes from 1."""
+    order = np.empty(len(posts), int)
+    order[posts["place"].to_numpy() - 1] = np.arange(len(posts))
+    return posts.take(pa.array(order)).combine_chunks()
+
+
+def _handed_on(posts: pa.Table, z: np.ndarray, topical: np.ndarray, topics: int) -> pa.Table:
+    """The rows of ``SHARD_SCHEMA`` for a shard with these topics and switches."""
+    tags, dealt = posts["tag"].unique(), posts.filter(pc.and_(posts["split"], pc.equal(posts["position"], 0)))
+    counted = np.where(topical, z, topics)
+    tag = pc.index_in(posts["tag"], tags).to_numpy()
+    users = dealt["user_id"].unique()
+    their = z[posts["split"].to_numpy() & (posts["position"].to_numpy() == 0)]
+    drawn = (2 * z + topical).astype(np.min_scalar_type(2 * topics)).tobytes()
+    rows = pa.concat_tables(
+        [
+            _count_rows("tag", tags, tag, counted, topics),
+            _count_rows("all", pa.array([""]), np.zeros(len(z), int), counted, topics),
+            _count_rows("user", users, pc.index_in(dealt["user_id"], users).to_numpy(), their, topics),
+            pa.table({"kind": ["drawn"], "key": [""]}),
+        ],
+        promote_options="default",
+    )
+    rows = rows.append_column("drawn", pa.array([None] * (len(rows) - 1) + [drawn], pa.binary()))
+    return rows.add_column(0, "shard", pa.array(np.full(len(rows), posts["shard"][0].as_py(), np.int32)))
+
+
+def _drawn(rows: pa.Table, topics: int) -> tuple[np.ndarray, np.ndarray]:
+    """The topics and switches that a shard handed on."""
+    drawn = rows.filter(pc.equal(rows["kind"], "drawn"))["drawn"][0].as_py()
+    both = np.frombuffer(drawn, np.min_scalar_type(2 * topics)).astype(int)
+    return both // 2, both % 2 == 1
+
+
 def _ranks(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each element, the number of earlier ones in its group, and of all."""
     order = np.argsort(groups, kind="stable")
@@ -522,25 +574,26 @@ def _shard_sweeper(cfg: TopicModelConfig, width: int):
     post_id order, then every occurrence's switch, block by block, each block
     against counts that already include the shard's earlier blocks. Counts of
     other shards are those of the previous sweep (AD-LDA, Newman et al., JMLR
-    2009). Its inputs are the shard's tag occurrences and the counts of its tags,
-    of its users that other shards have too, and of all occurrences."""
+    2009). Its inputs are the shard's tag occurrences and, in the form of
+    ``SHARD_SCHEMA``, what it handed on itself and the counts over all shards."""
     k_topics = int(cfg.topics)
     a, b, bb, g = float(cfg.alpha), float(cfg.beta), float(cfg.beta_b), float(cfg.gamma)
     v = float(width)
 
     def sweep(state: pa.Table, counts: pa.Table) -> pa.Table:
-        state = state.sort_by([("post_id", "ascending"), ("position", "ascending")])
+        state = _in_order(state)
         by_tag = counts.filter(pc.equal(counts["kind"], "tag"))
         by_user = counts.filter(pc.equal(counts["kind"], "user"))
         every = counts.filter(pc.equal(counts["kind"], "all"))
         tag = pc.index_in(state["tag"], by_tag["key"].combine_chunks()).to_numpy()
         users = state["user_id"].unique()
         user = pc.index_in(state["user_id"], users).to_numpy()
-        nkw = _count_matrix(by_tag, k_topics)
-        bw = by_tag["background"].to_numpy().astype(float)
-        z, topical = state["z"].to_numpy().astype(int), state["topical"].to_numpy()
+        nkw, bw = np.split(_count_matrix(by_tag, k_topics), [k_topics], axis=1)
+        nkw, bw = nkw.copy(), bw[:, 0].copy()
+        z, topical = _drawn(counts, k_topics)
         u_z, u_x = state["u_z"].to_numpy(), state["u_x"].to_numpy()
-        nk, n_b = _count_matrix(every, k_topics)[0], float(every["background"][0].as_py())
+        *nk, n_b = _count_matrix(every, k_topics)[0]
+        nk = np.array(nk)
         n_t = nk.sum()
 
         ids = state["post_id"].to_numpy()
@@ -555,7 +608,7 @@ def _shard_sweeper(cfg: TopicModelConfig, width: int):
         topic = z[first]
         nuk = np.zeros((len(users), k_topics))
         np.add.at(nuk, (user[first], topic), 1)
-        nuk[pc.index_in(by_user["key"], users).to_numpy()] = _count_matrix(by_user, k_topics)
+        nuk[pc.index_in(by_user["key"], users).to_numpy()] = _count_matrix(by_user, k_topics)[:, :-1]
         for block, start in enumerate(range(0, len(first), posts)):
             old, who = topic[start : start + posts], user[first[start : start + posts]]
             each = np.arange(len(old))
@@ -595,24 +648,11 @@ def _shard_sweeper(cfg: TopicModelConfig, width: int):
             np.add.at(bw, word, x - new)
             n_t, n_b = n_t + (new - x).sum(), n_b - (new - x).sum()
             topical[part] = new
-        out = state.select(["post_id", "user_id", "position", "tag"])
-        out = out.append_column("z", pa.array(z, pa.int32())).append_column("topical", pa.array(topical == 1))
-        return out.append_column("shard", state["shard"]).append_column("split", state["split"])
+        return _handed_on(state, z, topical == 1, k_topics)
 
     return sweep
 
 
-def _count_rows(state: DataFrame) -> DataFrame:
-    """(kind, key, z, topical, shard): two rows per tag occurrence, for its tag
-    and for all of them, and one per post for its user if several shards have it."""
-    tag = F.struct(F.lit("tag").alias("kind"), F.col("tag").alias("key"), "topical")
-    every = F.struct(F.lit("all").alias("kind"), F.lit("").alias("key"), "topical")
-    user = F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("key"), F.lit(True).alias("topical"))
-    with_user = F.col("split") & (F.col("position") == 0)
-    each = F.explode(F.when(with_user, F.array(tag, every, user)).otherwise(F.array(tag, every)))
-    return state.select("shard", "z", each.alias("row")).select("shard", "z", "row.*")
-
-
 def deal_users(state: DataFrame, shards: int, tokens: int) -> DataFrame:
     """Add ``shard``, the same for all posts of a user, and ``split``: whether the
     user has so many of the ``tokens`` tag occurrences that the posts are dealt
@@ -624,74 +664,93 @@ def deal_users(state: DataFrame, shards: int, tokens: int) -> DataFrame:
     return dealt.select(*STATE_COLUMNS, F.pmod(key, F.lit(shards)).cast("int").alias("shard"), "split")
 
 
-def shard_members(state: DataFrame) -> DataFrame:
-    """(kind, key, shards): the shards that have each tag and each split user. It
-    stays the same during a fit."""
-    return _count_rows(state).groupBy("kind", "key").agg(F.collect_set("shard").alias("shards"))
+@contextmanager
+def stored_shards(state: DataFrame, shards: int) -> Iterator[DataFrame]:
+    """A state with the columns of ``deal_users``, stored by shard for as long as the
+    context lasts, with each occurrence's ``place`` in its shard.
+
+    It is a bucketed table, as Spark reads only those back without a shuffle. The
+    table's files stay in the checkpoint folder."""
+    spark = state.sparkSession
+    path = work_path(spark, "topic-shards")
+    name = "topic_shards_" + path[-32:]
+    order = [F.col(c).asc_nulls_last() for c in ("post_id", "position", "user_id", "tag")]
+    placed = state.repartition(shards, "shard").withColumn(
+        "place", F.row_number().over(Window.partitionBy("shard").orderBy(*order))
+    )
+    try:
+        placed.write.bucketBy(shards, "shard").saveAsTable(name, format="parquet", path=path)
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def sharded_sweep(
-    state: DataFrame, cfg: TopicModelConfig, sweep: int, shards: int, width: int, members: DataFrame
+    state: DataFrame, handed_on: DataFrame, members: DataFrame, cfg: TopicModelConfig, sweep: int, shards: int, width: int
 ) -> DataFrame:
-    """One fitting sweep over a state with the columns of ``deal_users``: rows are
-    grouped into shards and given their seeded uniforms, each shard gets the counts
-    it needs once, as lists of topics and numbers, and ``_shard_sweeper`` sweeps it.
-    ``members`` comes from ``shard_members``, ``width`` from ``Totals.width``."""
+    """One fitting sweep over ``stored_shards``. ``handed_on`` has the rows of the
+    previous sweep (``SHARD_SCHEMA``), whose successors are returned; only they
+    travel. ``members`` (kind, key, shards) tells which shards need which counts, and
+    ``width`` comes from ``Totals.width``."""
+    cell = F.explode(F.arrays_zip("z", "n")).alias("cell")
     counts = (
-        _count_rows(state)
-        .groupBy("kind", "key", "z", "topical")
-        .agg(F.count(F.lit(1)).alias("n"))
+        handed_on.where("kind != 'drawn'")
+        .select("kind", "key", cell)
+        .groupBy("kind", "key", "cell.z")
+        .agg(F.sum("cell.n").alias("n"))
         .groupBy("kind", "key")
-        .agg(
-            F.collect_list(F.when(F.col("topical"), F.struct("z", "n"))).alias("c"),
-            F.coalesce(F.sum(F.when(~F.col("topical"), F.col("n"))), F.lit(0)).alias("background"),
-        )
+        .agg(F.collect_list(F.struct("z", "n")).alias("c"))
         .join(members, ["kind", "key"])
-        .select(F.explode("shards").alias("shard"), "kind", "key", "c.z", "c.n", "background")
-    )
-    # An explicit partition count keeps one task per shard: adaptive
-    # execution would merge small shards, and each shard's sweep is CPU-bound.
-    # Uniforms are drawn after the shuffle, which they would only swell.
-    rows = state.repartition(shards, "shard").withColumns(
-        {
-            "u_z": uniform(draw_key(cfg.seed, "z", sweep, F.col("post_id"), 0)),
-            "u_x": uniform(draw_key(cfg.seed, "x", sweep, F.col("post_id"), F.col("position"))),
-        }
+        .select(F.explode("shards").alias("shard"), "kind", "key", "c.z", "c.n", F.lit(None).cast("binary").alias("drawn"))
     )
+    # A post's topic is drawn once, at its first tag.
+    u_z = F.when(F.col("position") == 0, uniform(draw_key(cfg.seed, "z", sweep, F.col("post_id"), 0)))
+    u_x = uniform(draw_key(cfg.seed, "x", sweep, F.col("post_id"), F.col("position")))
+    rows = state.drop("z", "topical").withColumns({"u_z": u_z, "u_x": u_x})
+    needed = counts.unionByName(handed_on.where("kind = 'drawn'")).repartition(shards, "shard")
     return (
         rows.groupBy("shard")
-        .cogroup(counts.repartition(shards, "shard").groupBy("shard"))
-        .applyInArrow(_shard_sweeper(cfg, width), SHARD_STATE_SCHEMA)
+        .cogroup(needed.groupBy("shard"))
+        .applyInArrow(_shard_sweeper(cfg, width), SHARD_SCHEMA)
     )
 
 
-def resume(state: DataFrame, cfg: TopicModelConfig, sweeps_before: int = 0, checkpoint: bool = True) -> DataFrame:
+def resume(state: DataFrame, cfg: TopicModelConfig, sweeps_before: int = 0) -> DataFrame:
     """Run ``cfg.sweeps`` more sweeps from a state and return the new one.
 
     Each sweep redraws topics, then switches, within shards of users against the
-    previous sweep's global counts, and stores the state. Draws are seeded by (seed,
-    purpose, sweep, post, position), where sweeps are numbered on from
-    ``sweeps_before``."""
-    if checkpoint:
-        state, _ = materialize(state, "topic-state")
+    previous sweep's global counts, and stores them. The tag occurrences themselves
+    are dealt to their shards once. Draws are seeded by (seed, purpose, sweep, post,
+    position), where sweeps are numbered on from ``sweeps_before``."""
+    state, _ = materialize(state, "topic-state")
     tokens = state.count()
     width = tokens if cfg.compat else state.select("tag").distinct().count()
-    shards = shard_count(cfg, tokens)
-    state = deal_users(state, shards, tokens)
-    if checkpoint:
-        state, _ = materialize(state, "topic-state")
-    members = shard_members(state)
-    if checkpoint:
+    shards, topics = shard_count(cfg, tokens), int(cfg.topics)
+
+    def begin(posts: pa.Table) -> pa.Table:
+        posts = _in_order(posts)
+        return _handed_on(posts, posts["z"].to_numpy().astype(int), posts["topical"].to_numpy(), topics)
+
+    def end(posts: pa.Table, rows: pa.Table) -> pa.Table:
+        posts, (z, topical) = _in_order(posts), _drawn(rows, topics)
+        posts = posts.select(["post_id", "user_id", "position", "tag"])
+        return posts.append_column("z", pa.array(z, pa.int32())).append_column("topical", pa.array(topical))
+
+    with stored_shards(deal_users(state, shards, tokens), shards) as dealt:
+        handed_on, _ = materialize(dealt.groupBy("shard").applyInArrow(begin, SHARD_SCHEMA), "topic-draws")
+        members = handed_on.where("kind != 'drawn'").groupBy("kind", "key").agg(F.collect_set("shard").alias("shards"))
         members, _ = materialize(members, "shard-members")
-    for sweep in range(sweeps_before + 1, sweeps_before + cfg.sweeps + 1):
-        state = sharded_sweep(state, cfg, sweep, shards, width, members)
-        if checkpoint:
-            state, _ = materialize(state, "topic-state")
-    return state.select(*STATE_COLUMNS)
+        for sweep in range(sweeps_before + 1, sweeps_before + cfg.sweeps + 1):
+            swept = sharded_sweep(dealt, handed_on, members, cfg, sweep, shards, width)
+            handed_on, _ = materialize(swept, "topic-draws")
+        drawn = handed_on.where("kind = 'drawn'").repartition(shards, "shard")
+        schema = "post_id long, user_id string, position int, tag string, z int, topical boolean"
+        final = dealt.drop("z", "topical").groupBy("shard").cogroup(drawn.groupBy("shard")).applyInArrow(end, schema)
+        return materialize(final, "topic-state")[0]
 
 
-def fit(occurrences: DataFrame, cfg: TopicModelConfig, checkpoint: bool = True) -> DataFrame:
+def fit(occurrences: DataFrame, cfg: TopicModelConfig) -> DataFrame:
     """Run ``cfg.sweeps`` sweeps from the seeded start and return the final state
     (post_id, user_id, position, tag, z, topical). It depends only on the input,
     configuration and shard count."""
-    return resume(init_assignments(occurrences, cfg), cfg, checkpoint=checkpoint)
+    return resume(init_assignments(occurrences, cfg), cfg)

@@ -47,3 +47,19 @@ def test_stream_table_may_be_a_folder(spark, tmp_path):
         whole, parts = job(spark, source), job(spark, str(tmp_path))
         assert parts.count() == whole.count() > 0
         assert parts.exceptAll(whole).isEmpty()
+
+
+def test_a_sweep_leaves_tag_occurrences_in_their_shards(spark):
+    cfg = tm.TopicModelConfig(topics=3)
+    occurrences = spark.range(40).selectExpr("id AS post_id", "string(id % 7) AS user_id", "0 AS position", "'tea' AS tag")
+    before = spark.catalog.listTables()
+    with tm.stored_shards(tm.deal_users(tm.init_assignments(occurrences, cfg), 4, 40), 4) as dealt:
+        nothing = spark.createDataFrame([], tm.SHARD_SCHEMA)
+        members = spark.createDataFrame([], "kind string, key string, shards array<int>")
+        sweep = tm.sharded_sweep(dealt, nothing, members, cfg, 1, 4, 1)
+        plan = sweep._jdf.queryExecution().executedPlan().toString()
+        assert "Bucketed: true" in plan
+        # A shuffle of the occurrences would stand between the scan and the sweep.
+        above = plan[: plan.index("Bucketed: true")].splitlines()
+        assert not any("Exchange" in line for line in above)
+    assert spark.catalog.listTables() == before
