@@ -32,12 +32,15 @@ def daily_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """(day, topic_id, posts, users): posts and their authors per UTC day and best
     published topic. A post is scored as a user is, from its own terms alone."""
     day = F.window("ts", "1 day")["start"]
-    # The post takes the user's place in the profile steps and brings along what
-    # the counts need, so that it isn't looked up again.
-    owner = F.struct("post_id", "user_id", day.alias("day"))
-    best = _best_topics(spark, data_dir, _dated_posts(spark, data_dir).select("post_id", owner.alias("user_id"), "text"))
+    # The author brings the day along, so that the post isn't looked up again.
+    author = F.struct("user_id", day.alias("day"))
+    posts = _dated_posts(spark, data_dir).select("post_id", author.alias("user_id"), "text")
+    terms = pf.post_terms(posts, WordResources.read(spark, data_dir))
+    topic = pf.best_topic(F.col("terms"), read_table(spark, data_dir, "published_lexicon"))
     return (
-        best.select(F.to_date(F.date_format("user_id.day", "yyyy-MM-dd")).alias("day"), "topic_id", "user_id.user_id")
+        terms.select("user_id", topic.alias("topic_id"))
+        .where("topic_id is not null")
+        .select(F.to_date(F.date_format("user_id.day", "yyyy-MM-dd")).alias("day"), "topic_id", "user_id.user_id")
         .groupBy("day", "topic_id", "user_id")
         .agg(F.count(F.lit(1)).alias("posts"))
         .groupBy("day", "topic_id")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tagwise.operators import lexicon as lx
+from tagwise.operators import profiles as pf
 from tagwise.operators.topic_model import TopicModelConfig
 from tagwise.plans import catalog_jobs, model_jobs, trend_jobs, trend_sql
 from tagwise.sources import files
@@ -19,6 +22,26 @@ def test_matches_result_sql(spark, name, folder):
     assert_same_rows(getattr(trend_jobs, name)(spark, data_dir(folder)), duck(data_dir(folder)), sql)
 
 
+def test_best_topic_of_terms(spark):
+    posts = spark.createDataFrame(
+        [(1, ["tea", "cup", "tea"]), (2, ["cup"]), (3, ["none"]), (4, []), (5, ["low"])], "post_id long, terms array<string>"
+    )
+    rows = [(4, "tea", 2), (4, "tea", 1), (7, "cup", 5), (2, "cup", 5), (9, "low", -3), (3, None, 8)]
+    lexicon = spark.createDataFrame(rows, "topic_num int, word string, frequency long")
+    found = dict(map(tuple, posts.select("post_id", pf.best_topic(F.col("terms"), lexicon)).collect()))
+    # Tea counts 6 for topic 4; cup ties, which the lower id wins.
+    assert found == {1: 4, 2: 2, 3: None, 4: None, 5: 9}
+    nothing = posts.select(pf.best_topic(F.col("terms"), lexicon.limit(0)).alias("topic"))
+    assert nothing.where("topic is not null").isEmpty()
+
+
+def test_trends_shuffle_posts_once(spark):
+    plan = trend_jobs.daily_topic_trends(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # Posts by id, then only counts: by day, topic and author, and by day and topic.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "Generate" not in plan
+
+
 def test_purity_of_labelled_posts(spark):
     occurrences = spark.createDataFrame(
         [(1, "a"), (1, "a"), (1, "c"), (2, "b"), (3, "c"), (3, "a"), (4, "z"), (5, "d")], "post_id long, tag string"
