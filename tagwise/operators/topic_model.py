@@ -569,6 +569,15 @@ def _ranks(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ranks, counts
 
 
+def _add(counts: np.ndarray, at: np.ndarray | tuple, change: np.ndarray | int) -> None:
+    """Add ``change`` to the counts at these places, as often as they are named.
+
+    Places go as single numbers and changes as an array, for which numpy is several
+    times faster."""
+    flat = np.ravel_multi_index(at, counts.shape) if isinstance(at, tuple) else at
+    np.add.at(counts.reshape(-1), flat, np.broadcast_to(change, flat.shape).astype(counts.dtype))
+
+
 def _shard_sweeper(cfg: TopicModelConfig, width: int):
     """A function that runs one Gibbs sweep over one shard: every post's topic in
     post_id order, then every occurrence's switch, block by block, each block
@@ -607,7 +616,7 @@ def _shard_sweeper(cfg: TopicModelConfig, width: int):
         bounds = np.searchsorted(post[at], np.arange(0, len(first) + posts, posts))
         topic = z[first]
         nuk = np.zeros((len(users), k_topics))
-        np.add.at(nuk, (user[first], topic), 1)
+        _add(nuk, (user[first], topic), 1)
         nuk[pc.index_in(by_user["key"], users).to_numpy()] = _count_matrix(by_user, k_topics)[:, :-1]
         for block, start in enumerate(range(0, len(first), posts)):
             old, who = topic[start : start + posts], user[first[start : start + posts]]
@@ -618,20 +627,22 @@ def _shard_sweeper(cfg: TopicModelConfig, width: int):
             part = slice(bounds[block], bounds[block + 1])
             word, owner = tag[at[part]], post[at[part]] - start
             if len(word):
-                row = np.arange(len(word))
-                with_tag, with_any = nkw[word], np.repeat(nk[None], len(word), 0)
-                with_tag[row, old[owner]] -= times[part]
-                with_any[row, old[owner]] -= size[part]
-                terms = np.log(with_tag + b + same[part, None]) - np.log(with_any + v * b + place[part, None])
+                row, mine = np.arange(len(word)), old[owner]
+                with_tag = nkw[word]
+                with_tag[row, mine] -= times[part]
+                # The totals differ only by place, except for a post's present topic.
+                with_any = np.log(nk + v * b + np.arange(place[part].max() + 1)[:, None])[place[part]]
+                with_any[row, mine] = np.log(nk[mine] - size[part] + v * b + place[part])
+                terms = np.log(with_tag + b + same[part, None]) - with_any
                 begins = np.flatnonzero(place[part] == 0)
                 log_p[owner[begins]] += np.add.reduceat(terms, begins)
             p = np.cumsum(np.exp(log_p - log_p.max(axis=1, keepdims=True)), axis=1)
             drawn = u_z[first[start : start + posts]]
             new = np.minimum((p < drawn[:, None] * p[:, -1:]).sum(axis=1), k_topics - 1)
             for change, topics in ((-1, old), (1, new)):
-                np.add.at(nuk, (who, topics), change)
-                np.add.at(nkw, (word, topics[owner]), change)
-                np.add.at(nk, topics[owner], change)
+                _add(nuk, (who, topics), change)
+                _add(nkw, (word, topics[owner]), change)
+                _add(nk, topics[owner], change)
             topic[start : start + posts] = new
 
         z = topic[post]
@@ -643,9 +654,9 @@ def _shard_sweeper(cfg: TopicModelConfig, width: int):
             p_t = p_b if cfg.compat else (nkw[word, k] - x + b) / (nk[k] - x + v * b)
             p0, p1 = (n_b - (1 - x) + g) * p_b, (n_t - x + g) * p_t
             new = (u_x[part] > p0 / (p0 + p1)).astype(int)
-            np.add.at(nkw, (word, k), new - x)
-            np.add.at(nk, k, new - x)
-            np.add.at(bw, word, x - new)
+            _add(nkw, (word, k), new - x)
+            _add(nk, k, new - x)
+            _add(bw, word, x - new)
             n_t, n_b = n_t + (new - x).sum(), n_b - (new - x).sum()
             topical[part] = new
         return _handed_on(state, z, topical == 1, k_topics)

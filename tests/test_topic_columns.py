@@ -1,5 +1,6 @@
 """Boards of any number of topics, shards that ignore the cluster, folder streams."""
 
+import numpy as np
 import pytest
 
 from tagwise.operators import topic_model as tm
@@ -63,3 +64,10 @@ def test_a_sweep_leaves_tag_occurrences_in_their_shards(spark):
         above = plan[: plan.index("Bucketed: true")].splitlines()
         assert not any("Exchange" in line for line in above)
     assert spark.catalog.listTables() == before
+
+
+def test_counts_change_as_often_as_their_place_is_named():
+    counts, totals = np.zeros((2, 3)), np.ones(2)
+    tm._add(counts, (np.array([1, 1, 0]), np.array([2, 2, 0])), 1)
+    tm._add(totals, np.array([1, 1]), np.array([-1, 3]))
+    assert counts.tolist() == [[1, 0, 0], [0, 0, 2]] and totals.tolist() == [1, 3]
